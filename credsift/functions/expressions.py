@@ -305,7 +305,8 @@ def _valid_matches_sql(t: str, rules: tuple[Rule, ...]) -> str:
 
 FINDING_FIELDS = ("rule_id", "description", "match_redacted", "start_offset", "entropy", "confidence")
 EXTRA_FIELDS = ("match_bytes", "secret_hash", "secret_start", "secret_end", "match_char_start",
-                "match_char_end", "has_end_line", "secret_bytes")
+                "match_char_end", "has_end_line", "secret_bytes", "entropy_raw",
+                "secret_has_letter", "secret_has_digit")
 
 
 def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (),
@@ -376,6 +377,9 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
         "match_char_end": f"{f}.c + {mlen}",
         "has_end_line": f"contains({f}.m, '-----END ')",
         "secret_bytes": f"octet_length({f}.s)",
+        "entropy_raw": f"{f}.h",
+        "secret_has_letter": f"{f}.s RLIKE '[A-Za-z]'",
+        "secret_has_digit": f"{f}.s RLIKE '[0-9]'",
     }
     fields += [f"'{e}', {extra_sql[e]}" for e in extras]
     return (
