@@ -115,3 +115,14 @@ def filter_findings(findings: DataFrame, min_confidence: float | None = None,
     if rule_ids is not None:
         out = out.filter(F.col("rule_id").isin(list(rule_ids)))
     return out
+
+
+def count_secrets(df: DataFrame, col, out: str = "n_findings", rules=None) -> DataFrame:
+    """Add the number of findings in the text (0 for NULL, empty or clean
+    text), without expanding rows."""
+    rules = as_rules(rules)
+    df2, t = _text(df, col)
+    n = (
+        f"CASE WHEN {prefilter_sql(t, rules)} THEN size({findings_sql(t, rules)}) ELSE 0 END"
+    )
+    return df2.withColumn(out, F.expr(n).cast("int")).drop(TEXT_ALIAS)

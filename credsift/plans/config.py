@@ -18,7 +18,9 @@ from credsift.plans.common import REGISTRY_RULES, normalise_environment
 from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
 
-LINE = F.concat(F.col("key_name"), F.lit("="), F.col("value"))
+def entry_line():
+    """The scanned text of an entry: key_name, '=', value (NULL value: NULL)."""
+    return F.concat(F.col("key_name"), F.lit("="), F.col("value"))
 
 
 def _config(spark, base_dir):
@@ -27,7 +29,7 @@ def _config(spark, base_dir):
 
 def config_findings(config: DataFrame, rules=REGISTRY_RULES, extras: tuple[str, ...] = ()) -> DataFrame:
     ids = ["entry_id", "service", "environment", "key_name", "captured_at"]
-    return scan_secrets(config, LINE, ids, rules, extras=extras)
+    return scan_secrets(config, entry_line(), ids, rules, extras=extras)
 
 
 def scan_config_entries_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def mask_config_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redact_config_entries_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _config(spark, base_dir).withColumn("_line", LINE)
+    c = _config(spark, base_dir).withColumn("_line", entry_line())
     red = redact_text(c, "_line", out="_line_redacted", rules=REGISTRY_RULES)
     # The value starts after "key_name=" in the scanned line.
     value_redacted = F.when(F.col("value").isNull(), F.lit(None).cast("string")).otherwise(
@@ -75,7 +77,7 @@ def redact_config_entries(spark: SparkSession, base_dir: str) -> DataFrame:
 def masked_entries(config: DataFrame) -> DataFrame:
     """Entries with normalised environment, masked value and secret flag,
     computed where they are stored; the raw value is dropped."""
-    flagged = flag_secrets(config.withColumn("_line", LINE), "_line", rules=REGISTRY_RULES)
+    flagged = flag_secrets(config.withColumn("_line", entry_line()), "_line", rules=REGISTRY_RULES)
     return flagged.select(
         "service", normalise_environment(F.col("environment")).alias("environment"), "key_name",
         "entry_id", "captured_at", F.expr(mask_sql("value")).alias("value_masked"), "has_secret",

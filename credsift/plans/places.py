@@ -260,3 +260,35 @@ def generic_floor_rejects(spark: SparkSession, base_dir: str, rule_id: str = "ge
     return rejected.groupBy("source", "reason").agg(
         F.count(F.lit(1)).alias("n_candidates"), F.countDistinct("place_id").alias("n_places")
     )
+
+
+class SurvivingSecrets(RuntimeError):
+    """A redacted export still holds a credential."""
+
+
+def redaction_rescan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rescan the redacted file and chat exports; every row is a defect."""
+    from credsift.plans.chat import redact_chat_messages_frame
+    from credsift.plans.repos import redact_source_files_frame
+    from credsift.operators.scan import scan_secrets
+    from credsift.plans.common import REGISTRY_RULES
+
+    files = scan_secrets(redact_source_files_frame(spark, base_dir), "content_redacted", ["file_id"], REGISTRY_RULES)
+    chat = scan_secrets(redact_chat_messages_frame(spark, base_dir), "body_redacted", ["msg_id"], REGISTRY_RULES)
+    return files.select(F.lit("source_files").alias("source"), F.col("file_id").alias("row_id"), "rule_id",
+                        "start_offset").unionByName(
+        chat.select(F.lit("chat_messages").alias("source"), F.col("msg_id").alias("row_id"), "rule_id",
+                    "start_offset"))
+
+
+def redaction_rescan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit the redacted exports and fail the run if a credential survived.
+
+    The surviving findings are written under the work folder first, so a
+    failed audit leaves its evidence (masked) behind."""
+    from credsift.sources.sinks import materialize
+    survivors = materialize(redaction_rescan(spark, base_dir), spark, "redaction_audit")
+    n = survivors.count()
+    if n:
+        raise SurvivingSecrets(f"{n} credential findings survived redaction")
+    return survivors

@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared work folder named by the session; raises when unset."""
+    """The shared work folder named by the session.
+
+    ``spark.checkpoint.dir`` first, then the SparkContext's checkpoint
+    directory, then a folder under the SQL warehouse directory (shared
+    storage on a cluster as well)."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         try:
@@ -23,9 +27,10 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = f"{warehouse.rstrip('/')}/credsift-work"
     return base.rstrip("/")
 
 
