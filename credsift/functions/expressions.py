@@ -265,7 +265,7 @@ def redact_runs_sql(text: str, spans: str) -> str:
     )
 
 
-def _valid_matches_sql(t: str, rules: tuple[Rule, ...]) -> str:
+def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True) -> str:
     """Matches of every rule that pass their floors and are not suppressed.
 
     ARRAY<STRUCT<r, m, s, c, b, sc, sl, h>>: rule index, match, secret,
@@ -290,7 +290,7 @@ def _valid_matches_sql(t: str, rules: tuple[Rule, ...]) -> str:
     if floors:
         scored = f"filter({scored}, {f} -> CASE {' '.join(floors)} ELSE true END)"
     generic = [i for i, r in enumerate(rules) if r.is_generic]
-    if not generic:
+    if not generic or not suppress:
         return scored
     v, k, o = _v("v"), _v("k"), _v("o")
     overlaps = (
@@ -390,8 +390,13 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
 
 def redact_sql(t: str, rules: tuple[Rule, ...]) -> str:
     """STRUCT<text, n>: ``t`` with each maximal run of overlapping secret
-    spans masked, and the number of runs.  NULL text gives NULL and 0."""
-    valid = _valid_matches_sql(t, rules)
+    spans masked, and the number of runs.  NULL text gives NULL and 0.
+
+    Generic candidates that a named finding suppresses are masked along
+    with it: once the named secret is masked, the rest of such a candidate
+    (a key name and the mask's first characters) would otherwise read as a
+    fresh key assignment, and the redacted text would not rescan clean."""
+    valid = _valid_matches_sql(t, rules, suppress=False)
     y = _v("y")
     spans = f"transform({valid}, {y} -> named_struct('s', {y}.sc, 'e', {y}.sc + {y}.sl))"
     return (
