@@ -153,7 +153,7 @@ def prefilter_sql(t: str, rules: tuple[Rule, ...]) -> str:
     Short-circuits rule by rule; used to drop clean rows before the
     extraction, which is much costlier than one ``RLIKE``."""
     lt = _lower(t)
-    parts = [f"({gate_sql(r, t, lt)} AND {t} RLIKE {lit(r.java_pattern())})" for r in rules]
+    parts = [f"({gate_sql(r, t, lt)} AND {t} RLIKE {lit(r.java_hit_pattern())})" for r in rules]
     return "(" + " OR ".join(parts) + ")"
 
 
@@ -179,7 +179,8 @@ def flag_sql(t: str, rules: tuple[Rule, ...]) -> str:
                 if r.secret_group
                 else f"regexp_extract_all({t}, {p}, 0)"
             )
-            floored.append(f"({g} AND {t} RLIKE {p} AND exists({secrets}, {s} -> {floor}))")
+            hp = lit(r.java_hit_pattern())
+            floored.append(f"({g} AND {t} RLIKE {hp} AND exists({secrets}, {s} -> {floor}))")
     body = " OR ".join(plain + floored)
     return f"CASE WHEN {t} IS NULL THEN NULL ELSE ({body}) END"
 
@@ -187,21 +188,40 @@ def flag_sql(t: str, rules: tuple[Rule, ...]) -> str:
 # ---------------------------------------------------------------- matches
 
 
-def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str) -> str:
+def hits_sql(t: str, rules: tuple[Rule, ...]) -> str:
+    """ARRAY<BOOLEAN>: per rule, does its gate pass and its pattern match?
+
+    Computed once per row in a code-generated projection, so each rule's
+    regular expression runs once over the text; only the rules that hit
+    are then expanded into matches."""
+    lt = _lower(t)
+    return "array(" + ", ".join(
+        f"({gate_sql(r, t, lt)} AND {t} RLIKE {lit(r.java_hit_pattern())})" for r in rules
+    ) + ")"
+
+
+def any_hit_sql(hits: str) -> str:
+    return f"coalesce(array_contains({hits}, true), false)"
+
+
+def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str, hits: str | None = None) -> str:
     """All matches of one rule as ARRAY<RAW_TYPE>, with char and byte starts."""
     p = lit(rule.java_pattern())
     g, m, x, s, a = _v("g"), _v("m"), _v("x"), _v("s"), _v("a")
+    if rule.secret_group:
+        # The group is read from each (short) match rather than from a third
+        # pass over the whole text: a match re-matches itself from its start
+        # with the same groups.
+        secret = (
+            f"CASE WHEN regexp_extract({m}, {p}, {rule.secret_group}) = '' THEN {m} "
+            f"ELSE regexp_extract({m}, {p}, {rule.secret_group}) END"
+        )
+    else:
+        secret = m
     pairs = (
         f"zip_with(split({t}, {p}, -1), regexp_extract_all({t}, {p}, 0), "
-        f"({g}, {m}) -> named_struct('g', {g}, 'm', {m}, 's', {m}))"
+        f"({g}, {m}) -> named_struct('g', {g}, 'm', {m}, 's', CASE WHEN {m} IS NULL THEN NULL ELSE {secret} END))"
     )
-    if rule.secret_group:
-        gm = _v("gm")
-        pairs = (
-            f"zip_with({pairs}, regexp_extract_all({t}, {p}, {rule.secret_group}), "
-            f"({gm}, {s}) -> named_struct('g', {gm}.g, 'm', {gm}.m, "
-            f"'s', CASE WHEN {s} IS NULL OR {s} = '' THEN {gm}.m ELSE {s} END))"
-        )
     start_c = f"{a}.c + char_length({x}.g)"
     # The secret's start: it ends where the match ends for every shipped
     # rule; other rules fall back to its first occurrence in the match.
@@ -222,7 +242,8 @@ def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str) -> str:
         f"'out', CASE WHEN {x}.m IS NULL THEN {a}.out ELSE concat({a}.out, array({item})) END), "
         f"{a} -> {a}.out)"
     )
-    return f"CASE WHEN {gate_sql(rule, t, lt)} AND {t} RLIKE {p} THEN {walk} ELSE {empty} END"
+    guard = f"element_at({hits}, {idx + 1})" if hits else f"{gate_sql(rule, t, lt)} AND {t} RLIKE {p}"
+    return f"CASE WHEN {guard} THEN {walk} ELSE {empty} END"
 
 
 def _by_rule(values: list[str], r: str) -> str:
@@ -265,13 +286,13 @@ def redact_runs_sql(text: str, spans: str) -> str:
     )
 
 
-def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True) -> str:
+def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, hits: str | None = None) -> str:
     """Matches of every rule that pass their floors and are not suppressed.
 
     ARRAY<STRUCT<r, m, s, c, b, sc, sl, h>>: rule index, match, secret,
     match start (chars, bytes), secret start and length (chars), entropy."""
     lt = _lower(t)
-    per_rule = [_rule_matches_sql(i, r, t, lt) for i, r in enumerate(rules)]
+    per_rule = [_rule_matches_sql(i, r, t, lt, hits) for i, r in enumerate(rules)]
     raw = per_rule[0] if len(per_rule) == 1 else f"concat({', '.join(per_rule)})"
     f = _v("f")
     scored = (
@@ -310,7 +331,7 @@ EXTRA_FIELDS = ("match_bytes", "secret_hash", "secret_start", "secret_end", "mat
 
 
 def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (),
-                 offsets: str = "true") -> str:
+                 offsets: str = "true", hits: str | None = None) -> str:
     """ARRAY of findings of text ``t``, one struct per finding.
 
     Fields: rule_id, description, match_redacted, start_offset (0-based UTF-8
@@ -323,7 +344,7 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
         raise ValueError(f"unknown extra fields: {sorted(unknown)}")
     if offsets not in ("true", "first"):
         raise ValueError("offsets must be 'true' or 'first'")
-    valid = _valid_matches_sql(t, rules)
+    valid = _valid_matches_sql(t, rules, hits=hits)
     vs, f, o = _v("vs"), _v("f"), _v("o")
     rid = _by_rule([lit(r.rule_id) for r in rules], f + ".r")
     desc = _by_rule([lit(r.description) for r in rules], f + ".r")
@@ -388,7 +409,7 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
     )
 
 
-def redact_sql(t: str, rules: tuple[Rule, ...]) -> str:
+def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
     """STRUCT<text, n>: ``t`` with each maximal run of overlapping secret
     spans masked, and the number of runs.  NULL text gives NULL and 0.
 
@@ -396,11 +417,12 @@ def redact_sql(t: str, rules: tuple[Rule, ...]) -> str:
     with it: once the named secret is masked, the rest of such a candidate
     (a key name and the mask's first characters) would otherwise read as a
     fresh key assignment, and the redacted text would not rescan clean."""
-    valid = _valid_matches_sql(t, rules, suppress=False)
+    valid = _valid_matches_sql(t, rules, suppress=False, hits=hits)
     y = _v("y")
     spans = f"transform({valid}, {y} -> named_struct('s', {y}.sc, 'e', {y}.sc + {y}.sl))"
+    clean = f"NOT {any_hit_sql(hits)}" if hits else f"NOT {prefilter_sql(t, rules)}"
     return (
         f"CASE WHEN {t} IS NULL THEN named_struct('text', CAST(NULL AS STRING), 'n', 0) "
-        f"WHEN NOT {prefilter_sql(t, rules)} THEN named_struct('text', {t}, 'n', 0) "
+        f"WHEN {clean} THEN named_struct('text', {t}, 'n', 0) "
         f"ELSE {redact_runs_sql(t, spans)} END"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credsift.functions.expressions import redact_sql
-from credsift.operators.scan import TEXT_ALIAS, _text
+from credsift.operators.scan import HITS_ALIAS, TEXT_ALIAS, _text_and_hits
 from credsift.rules import as_rules
 
 
@@ -24,9 +24,9 @@ def redact_text(df: DataFrame, col, out: str | None = None, count_col: str = "n_
     rules = as_rules(rules)
     name = col if isinstance(col, str) else "text"
     out = out or f"{name}_redacted"
-    df2, t = _text(df, col)
-    res = df2.withColumn("__redacted", F.expr(redact_sql(t, rules)))
+    df2, t, h = _text_and_hits(df, col, rules)
+    res = df2.withColumn("__redacted", F.expr(redact_sql(t, rules, hits=h)))
     res = res.withColumn(out, F.col("__redacted.text")).withColumn(
         count_col, F.col("__redacted.n").cast("int")
     ).drop("__redacted")
-    return res.drop(TEXT_ALIAS)
+    return res.drop(TEXT_ALIAS, HITS_ALIAS)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credsift.functions.expressions import findings_sql, flag_sql, prefilter_sql
+from credsift.functions.expressions import any_hit_sql, findings_sql, flag_sql, hits_sql
 from credsift.rules import as_rules
 
 TEXT_ALIAS = "__scan_text"
+HITS_ALIAS = "__rule_hits"
 
 
 def _text(df: DataFrame, col) -> tuple[DataFrame, str]:
@@ -28,6 +29,13 @@ def _text(df: DataFrame, col) -> tuple[DataFrame, str]:
     return df.select("*", F.explode(F.array(expr)).alias(TEXT_ALIAS)), f"`{TEXT_ALIAS}`"
 
 
+def _text_and_hits(df: DataFrame, col, rules) -> tuple[DataFrame, str, str]:
+    """The bound text plus, per rule, whether it matches (one regex pass
+    per gated rule, in generated code)."""
+    df2, t = _text(df, col)
+    return df2.withColumn(HITS_ALIAS, F.expr(hits_sql(t, rules))), t, f"`{HITS_ALIAS}`"
+
+
 def secret_flag(col: str | Column, rules=None) -> Column:
     """Column expression: does ``col`` hold at least one finding?
 
@@ -78,15 +86,14 @@ def scan_secrets(
     so the costlier extraction only runs on text that matches something.
     """
     rules = as_rules(rules)
-    df2, t = _text(df, col)
+    gated, t, h = _text_and_hits(df, col, rules)
     ids = [F.col(c) for c in id_cols]
-    # Clean rows stop at the cheap gate: the extraction is only evaluated
-    # when some rule matches, and a NULL array generates no rows.
+    # Clean rows stop at the per-rule hits: the extraction is only evaluated
+    # for rules that match, and a NULL array generates no rows.
     arr = (
-        f"CASE WHEN {prefilter_sql(t, rules)} THEN "
-        f"{findings_sql(t, rules, extras=extras, offsets=offsets)} END"
+        f"CASE WHEN {any_hit_sql(h)} THEN "
+        f"{findings_sql(t, rules, extras=extras, offsets=offsets, hits=h)} END"
     )
-    gated = df2
     if not ordinal:
         return gated.select(*ids, F.inline(F.expr(arr)))
     a, b = "l", "r"
@@ -121,8 +128,6 @@ def count_secrets(df: DataFrame, col, out: str = "n_findings", rules=None) -> Da
     """Add the number of findings in the text (0 for NULL, empty or clean
     text), without expanding rows."""
     rules = as_rules(rules)
-    df2, t = _text(df, col)
-    n = (
-        f"CASE WHEN {prefilter_sql(t, rules)} THEN size({findings_sql(t, rules)}) ELSE 0 END"
-    )
-    return df2.withColumn(out, F.expr(n).cast("int")).drop(TEXT_ALIAS)
+    df2, t, h = _text_and_hits(df, col, rules)
+    n = f"CASE WHEN {any_hit_sql(h)} THEN size({findings_sql(t, rules, hits=h)}) ELSE 0 END"
+    return df2.withColumn(out, F.expr(n).cast("int")).drop(TEXT_ALIAS, HITS_ALIAS)

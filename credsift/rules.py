@@ -44,6 +44,9 @@ class Rule:
     min_entropy: float | None = None
     needs_letter_and_digit: bool = False
     curated: bool = False
+    # A cheaper pattern that matches a text whenever ``pattern`` does (it may
+    # match more).  It only decides whether the exact pattern runs.
+    hit_pattern: str | None = None
 
     @property
     def is_generic(self) -> bool:
@@ -54,40 +57,141 @@ class Rule:
     def java_pattern(self) -> str:
         return to_java(self.pattern)
 
+    def java_hit_pattern(self) -> str:
+        return to_java(self.hit_pattern or self.pattern)
+
+
+WORD = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_")
+QUANTIFIERS = set("*+?{")
+
+
+def _class_end(p: str, i: int) -> int:
+    """Index just past the character class starting at p[i] == '['."""
+    j = i + 1
+    if j < len(p) and p[j] == "^":
+        j += 1
+    if j < len(p) and p[j] == "]":
+        j += 1
+    while j < len(p) and p[j] != "]":
+        j += 2 if p[j] == "\\" else 1
+    return j + 1
+
+
+def _word_only_class(body: str) -> bool:
+    """A class body (between brackets) that can only match ASCII word chars."""
+    if body.startswith("^"):
+        return False
+    i = 0
+    while i < len(body):
+        if body[i] == "\\":
+            if body[i + 1:i + 2] not in ("w", "d"):
+                return False
+            i += 2
+        elif body[i] in WORD:
+            i += 1
+        elif body[i] == "-" and 0 < i < len(body) - 1 and body[i - 1] in WORD and body[i + 1] in WORD:
+            i += 1
+        else:
+            return False
+    return True
+
+
+def _leading_boundary(p: str, i: int) -> str:
+    """Render a \\b at p[i-2:i] that starts the pattern."""
+    if i < len(p) and p[i] in WORD:
+        j = i
+        while j < len(p) and (p[j] in WORD or p[j] == "-"):
+            j += 1
+        if j < len(p) and p[j] in QUANTIFIERS:
+            j -= 1
+        lit = p[i:j]
+        if lit and lit[0] in WORD:
+            # Starting with the literal lets the engine skip ahead to it.
+            return lit + f"(?<!\\w{lit})", j
+    if p.startswith("(?:", i):
+        depth, j, alts, start = 0, i, [], i + 3
+        while j < len(p):
+            if p[j] == "\\":
+                j += 2
+                continue
+            if p[j] == "(":
+                depth += 1
+            elif p[j] == ")":
+                depth -= 1
+                if depth == 0:
+                    alts.append(p[start:j])
+                    break
+            elif p[j] == "|" and depth == 1:
+                alts.append(p[start:j])
+                start = j + 1
+            j += 1
+        if alts and all(a[:1] in WORD for a in alts):
+            return "(?<!\\w)", i
+    if i < len(p) and p[i] == "[" and _word_only_class(p[i + 1:_class_end(p, i) - 1]):
+        return "(?<!\\w)", i
+    return ASCII_BOUNDARY, i
+
+
+def _trailing_boundary_ok(prev: str) -> bool:
+    """Does the pattern text before a final \\b always end in a word char?"""
+    q = prev
+    if q.endswith("}"):
+        k = q.rfind("{")
+        lo = q[k + 1:-1].split(",")[0]
+        if not lo.isdigit() or int(lo) < 1:
+            return False
+        q = q[:k]
+    elif q.endswith("+"):
+        q = q[:-1]
+    if q.endswith("]"):
+        k = q.rfind("[")
+        return k >= 0 and _word_only_class(q[k + 1:-1])
+    return bool(q) and q[-1] in WORD and not q.endswith("\\" + q[-1])
+
 
 def to_java(pattern: str) -> str:
-    """Render a portable pattern for ``java.util.regex``."""
+    """Render a portable pattern for ``java.util.regex``.
+
+    Word boundaries become ASCII look-arounds.  Where the neighbouring
+    element can only be a word character, the cheaper one-sided form is
+    used, and a leading literal is moved in front of its look-behind, which
+    lets the engine search for the literal instead of testing a look-around
+    at every position."""
     out: list[str] = []
     i = 0
-    depth = 0
     n = len(pattern)
+    flags = ""
+    if pattern.startswith("(?") and pattern.find(")") > 0 and pattern[2:pattern.find(")")].isalpha():
+        flags = pattern[:pattern.find(")") + 1]
+        i = len(flags)
+    out.append(flags)
     while i < n:
         ch = pattern[i]
         if ch == "\\" and i + 1 < n:
             nxt = pattern[i + 1]
-            if depth == 0 and nxt == "b":
-                out.append(ASCII_BOUNDARY)
-            elif depth == 0 and nxt == "s":
+            if nxt == "b":
+                at_start = i == len(flags)
+                at_end = i + 2 == n
+                if at_start:
+                    rendered, i = _leading_boundary(pattern, i + 2)
+                    out.append(rendered)
+                    continue
+                if at_end and _trailing_boundary_ok(pattern[len(flags):i]):
+                    out.append("(?!\\w)")
+                else:
+                    out.append(ASCII_BOUNDARY)
+            elif nxt == "s":
                 out.append(ASCII_SPACE)
             else:
                 out.append(ch + nxt)
             i += 2
             continue
-        if ch == "[" and depth == 0:
-            depth = 1
-            out.append(ch)
-            # A leading ']' or '^]' is a literal inside the class.
-            if i + 1 < n and pattern[i + 1] == "^":
-                out.append("^")
-                i += 1
-            if i + 1 < n and pattern[i + 1] == "]":
-                out.append("]")
-                i += 1
-        elif ch == "]" and depth == 1:
-            depth = 0
-            out.append(ch)
-        else:
-            out.append(ch)
+        if ch == "[":
+            j = _class_end(pattern, i)
+            out.append(pattern[i:j])
+            i = j
+            continue
+        out.append(ch)
         i += 1
     return "".join(out)
 
@@ -168,6 +272,13 @@ BUILTIN_RULES: tuple[Rule, ...] = (
         keywords=("key", "secret", "token", "passw", "credential", "auth", "api"),
         separators=("=", ":"), min_entropy=3.0, needs_letter_and_digit=True,
         curated=True,
+        # The same assignment anchored at its ':' or '=', with the key name
+        # checked behind it: the engine tests one character class per
+        # position instead of seven case-insensitive words.
+        hit_pattern=(
+            r"(?i)[:=](?<=(?:key|secret|token|passw(?:or)?d|credential|auth|api)[\w.-]{0,20}[\"']?[ \t]{0,3}[:=])"
+            r"[ \t]{0,3}[\"']?[\w+/=.-]{10}"
+        ),
     ),
     Rule(
         "twilio-api-key", "Twilio", "Telephony Keys",

@@ -30,8 +30,9 @@ def test_scan_is_narrow_and_jvm_side(spark, data_dir):
 def test_generator_holds_the_only_copy_of_each_pattern(spark, data_dir):
     docs = _docs(spark, data_dir)
     plan = _plan(scan_secrets(docs, "text", ["doc_id"]).filter(F.col("confidence") > 0.5))
-    # In the row prefilter, the rule's guard, the gaps (split) and the matches.
-    assert plan.count("glpat-[\\w-]{20,}") == 4
+    gitlab = [r for r in BUILTIN_RULES if r.rule_id == "gitlab-pat"][0].java_pattern()
+    # In the per-rule hit test (RLIKE), the gaps (split) and the matches.
+    assert plan.count(gitlab) == 3
 
 
 def test_derived_text_is_not_substituted_into_filters(spark, data_dir):
