@@ -23,6 +23,24 @@ def entry_line():
     return F.concat(F.col("key_name"), F.lit("="), F.col("value"))
 
 
+# Reference results in DuckDB SQL over the config_entries table.
+MASKED_VALUES_SQL = """
+SELECT entry_id, key_name,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN length(value) <= 8 THEN repeat('*', length(value))
+            ELSE left(value, 4) || '********' || right(value, 4) END AS value_masked
+FROM config_entries
+"""
+
+VALUE_ENTROPY_SQL = """
+SELECT entry_id, key_name, CAST(strlen(value) AS INTEGER) AS n_bytes,
+       CASE WHEN value IS NULL THEN NULL
+            WHEN value = '' THEN 0.0
+            ELSE round(list_aggregate(regexp_extract_all(hex(encode(value)), '..'), 'entropy'), 4) END AS entropy
+FROM config_entries
+"""
+
+
 def _config(spark, base_dir):
     return read_table(spark, base_dir, "config_entries")
 

@@ -189,3 +189,24 @@ def test_quantiles_within_rank_tolerance(spark, sf):
             tol = max(1, math.ceil(0.01 * n))
             window = r.v[max(0, rank - 1 - tol): rank + tol]
             assert val in window
+
+
+def test_decode_finds_encoded_credentials(spark):
+    import base64
+    import urllib.parse
+
+    from credsift.plans.decode import decode_findings
+    from tests.tokens import AWS, SLACK
+    # Made-up log messages carrying encoded credentials.
+    b64 = base64.b64encode(f"aws_key={AWS}".encode()).decode()
+    url = urllib.parse.quote(f"token={SLACK}&x=1", safe="")
+    rows = [(1, f"payload={b64} end"), (2, f"GET /hook?q={url}"), (3, "plain text " + "QUJD" * 3), (4, None)]
+    df = spark.createDataFrame(rows, "id bigint, message string")
+    got = {(r.id, r.encoding, r.rule_id) for r in decode_findings(df, "message", ["id"]).collect()}
+    assert (1, "base64", "aws-access-token") in got
+    assert (2, "url", "slack-bot-token") in got
+    assert not any(i in (3, 4) for i, _, _ in got)
+    out = decode_findings(df, "message", ["id"]).collect()
+    assert all(AWS not in r.match_redacted and SLACK not in r.match_redacted for r in out)
+    first = [r for r in out if r.id == 1][0]
+    assert first.payload_offset == len("payload=") and first.start_offset == len("aws_key=")
