@@ -20,9 +20,12 @@ from credsift.plans.logs import first_arrivals
 from credsift.sources.tables import read_table
 
 # Payload shapes: base64 (standard or URL-safe alphabet) of at least 24
-# characters, and text carrying at least one percent-escape.
+# characters, and a run of URL characters carrying a percent-escape.  The
+# URL run may only start where a run starts and its prefix never gives back
+# characters, so a long run without '%' is rejected in linear time.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{24,}={0,2}"
-URL_RUN = r"[A-Za-z0-9._~+%-]*%[0-9A-Fa-f]{2}[A-Za-z0-9._~+%-]*"
+URL_RUN = r"(?<![A-Za-z0-9._~+%-])[A-Za-z0-9._~+-]*+%[0-9A-Fa-f]{2}[A-Za-z0-9._~+%-]*"
+GATES = {"base64": None, "url": "%"}
 
 
 def _payloads_sql(t: str, pattern: str) -> str:
@@ -60,7 +63,8 @@ def _decoded_findings_sql(t: str, rules) -> str:
             f"'match_redacted', {f}.match_redacted, 'start_offset', {f}.start_offset, "
             f"'entropy', {f}.entropy, 'confidence', {f}.confidence))))"
         )
-        parts.append(f"CASE WHEN {t} RLIKE {lit(pattern)} THEN {per} END")
+        gate = f"contains({t}, {lit(GATES[encoding])}) AND " if GATES[encoding] else ""
+        parts.append(f"CASE WHEN {gate}{t} RLIKE {lit(pattern)} THEN {per} END")
     return f"filter(concat({', '.join(f'coalesce({p}, array())' for p in parts)}), z -> z IS NOT NULL)"
 
 
