@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from credsift.functions.expressions import findings_sql, flag_sql
+from credsift.functions.expressions import any_hit_sql, findings_sql, flag_sql, hits_sql
 from credsift.operators.report import registry_sql
 from credsift.rules import as_rules
 
@@ -35,8 +35,14 @@ def register_sql(spark: SparkSession, rules=None, contains_name: str = "secret_c
         f"RETURN {flag_sql(t, rules)}"
     )
     t = f"{scan_name}.text"
+    # Bind the per-rule hits once; only the rules that hit are expanded.
+    h = "scan_hits"
+    body = (
+        f"element_at(transform(array({hits_sql(t, rules)}), {h} -> "
+        f"CASE WHEN {any_hit_sql(h)} THEN {findings_sql(t, rules, hits=h)} END), 1)"
+    )
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {scan_name}(text STRING) RETURNS TABLE ({SCAN_COLUMNS}) "
-        f"RETURN SELECT inline({findings_sql(t, rules)})"
+        f"RETURN SELECT inline({body})"
     )
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS {registry_sql(rules)}")

@@ -51,7 +51,9 @@ def config_findings(config: DataFrame, rules=REGISTRY_RULES, extras: tuple[str,
 
 
 def scan_config_entries_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return config_findings(_config(spark, base_dir))
+    f = config_findings(_config(spark, base_dir))
+    return f.select("entry_id", "service", "environment", "key_name", "captured_at", "rule_id",
+                    "match_redacted", "start_offset", "entropy", "confidence")
 
 
 def scan_config_entries(spark: SparkSession, base_dir: str) -> DataFrame:

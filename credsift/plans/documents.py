@@ -74,17 +74,16 @@ def corpus_findings_by_provider(docs: DataFrame, id_col: str = "doc_id", text_co
 
 def corpus_summary(docs: DataFrame, by: str = "lang", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Findings per group with the Slack and offset checks."""
-    f = corpus_findings(docs, id_col, text_col)
-    keyed = f.join(docs.select(id_col, by), id_col)
-    return summarize_findings(keyed, [by]).withColumnRenamed("has_slack", "has_slack")
+    keyed = scan_secrets(docs, text_col, [id_col, by], BUILTIN_RULES)
+    return summarize_findings(keyed, [by])
 
 
 def corpus_rule_counts(docs: DataFrame, by: str = "source", rule_ids=("aws-access-token", "generic-api-key"),
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which kinds of credential leak from which source: findings and
     documents per (source, rule) for the given rules."""
-    f = filter_findings(corpus_findings(docs, id_col, text_col), rule_ids=list(rule_ids))
-    keyed = f.join(docs.select(id_col, by), id_col)
+    # The group column rides along with the scan: no join back to the text.
+    keyed = filter_findings(scan_secrets(docs, text_col, [id_col, by], BUILTIN_RULES), rule_ids=list(rule_ids))
     return keyed.groupBy(by, "rule_id").agg(
         F.count(F.lit(1)).alias("n_findings"), F.countDistinct(id_col).alias("n_docs")
     )
