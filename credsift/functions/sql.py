@@ -34,13 +34,15 @@ def register_sql(spark: SparkSession, rules=None, contains_name: str = "secret_c
         f"CREATE OR REPLACE TEMPORARY FUNCTION {contains_name}(text STRING) RETURNS BOOLEAN "
         f"RETURN {flag_sql(t, rules)}"
     )
-    t = f"{scan_name}.text"
-    # Bind the per-rule hits once; only the rules that hit are expanded.
-    h = "scan_hits"
-    body = (
+    # Bind the argument once (it may be an expression, which would otherwise
+    # be substituted into every reference), then the per-rule hits once;
+    # only the rules that hit are expanded.
+    t, h = "scan_text", "scan_hits"
+    inner = (
         f"element_at(transform(array({hits_sql(t, rules)}), {h} -> "
         f"CASE WHEN {any_hit_sql(h)} THEN {findings_sql(t, rules, hits=h)} END), 1)"
     )
+    body = f"element_at(transform(array({scan_name}.text), {t} -> {inner}), 1)"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {scan_name}(text STRING) RETURNS TABLE ({SCAN_COLUMNS}) "
         f"RETURN SELECT inline({body})"
