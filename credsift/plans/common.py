@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credsift.rules import CURATED_RULES
@@ -29,14 +28,6 @@ def normalise_environment(col):
     return F.when(env == "production", F.lit("prod")).otherwise(env)
 
 
-def dedupe_findings(findings: DataFrame, keys: list[str]) -> DataFrame:
-    """Identical copies of a row give identical findings: keep one per key.
-
-    Deduplicating the (small) findings instead of the (large) text rows
-    means raw text is never shuffled."""
-    return findings.dropDuplicates(keys)
-
-
 def test_path(path_col):
     """A path under a 'test' or 'tests' directory, or a file named test_*."""
     p = F.lower(path_col)

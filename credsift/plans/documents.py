@@ -17,9 +17,6 @@ from credsift.plans.common import HIGH_CONFIDENCE, REGISTRY_RULES
 from credsift.rules import BUILTIN_RULES
 from credsift.sources.tables import read_table
 
-SCAN_COLS = ["rule_id", "description", "match_redacted", "start_offset", "entropy", "confidence"]
-
-
 # --------------------------------------------------- frame-level jobs
 
 

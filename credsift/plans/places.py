@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from credsift.operators.report import detectors
-from credsift.plans.chat import chat_findings
+from credsift.operators.scan import scan_secrets
+from credsift.plans.chat import chat_findings, redact_chat_messages_frame
+from credsift.plans.common import REGISTRY_RULES
 from credsift.plans.config import config_findings, latest_config_values_frame, normalise_environment
 from credsift.plans.logs import log_findings
-from credsift.plans.repos import file_findings
+from credsift.plans.repos import file_findings, redact_source_files_frame
 from credsift.rules import Rule, rules_by_id
-from credsift.sources.sinks import new_location
+from credsift.sources.sinks import materialize, new_location
 from credsift.sources.tables import read_table
 
 PLACE_COLS = ["source", "place_id", "edit_seq", "owner", "place_time", "rule_id", "match_redacted",
@@ -59,10 +61,6 @@ def place_findings(spark: SparkSession, base_dir: str, extras: tuple[str, ...] =
     return logs.unionByName(files).unionByName(chat).unionByName(config)
 
 
-def _place_key():
-    return F.struct("source", "place_id")
-
-
 def _with_registry(spark: SparkSession, f: DataFrame) -> DataFrame:
     reg = detectors(spark).select("rule_id", "provider", "category")
     return f.join(F.broadcast(reg), "rule_id", "left")
@@ -268,11 +266,6 @@ class SurvivingSecrets(RuntimeError):
 
 def redaction_rescan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rescan the redacted file and chat exports; every row is a defect."""
-    from credsift.plans.chat import redact_chat_messages_frame
-    from credsift.plans.repos import redact_source_files_frame
-    from credsift.operators.scan import scan_secrets
-    from credsift.plans.common import REGISTRY_RULES
-
     files = scan_secrets(redact_source_files_frame(spark, base_dir), "content_redacted", ["file_id"], REGISTRY_RULES)
     chat = scan_secrets(redact_chat_messages_frame(spark, base_dir), "body_redacted", ["msg_id"], REGISTRY_RULES)
     return files.select(F.lit("source_files").alias("source"), F.col("file_id").alias("row_id"), "rule_id",
@@ -286,7 +279,6 @@ def redaction_rescan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The surviving findings are written under the work folder first, so a
     failed audit leaves its evidence (masked) behind."""
-    from credsift.sources.sinks import materialize
     survivors = materialize(redaction_rescan(spark, base_dir), spark, "redaction_audit")
     n = survivors.count()
     if n:

@@ -8,9 +8,7 @@ filters reach the Parquet scan.  Paths are always passed in by the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 SCHEMAS: dict[str, T.StructType] = {
     "documents": T.StructType([
@@ -113,54 +111,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table from ``base_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
-
-
-# ------------------------------------------------------------ deduplication
-#
-# The exports repeat rows.  Each helper reduces a table to one row per
-# logical key with a single aggregation keyed on that key: Spark combines
-# map-side, so only one row per key and partition crosses the shuffle.
-
-
-def log_lines_once(logs: DataFrame) -> DataFrame:
-    """One row per line_id: the copy with the earliest ingested_at.
-
-    Redeliveries repeat a line with a later ingested_at and otherwise the
-    same content; ``min_by`` keeps the first arrival's columns."""
-    cols = [c for c in logs.columns if c != "line_id"]
-    first = F.min_by(F.struct(*cols), F.col("ingested_at"))
-    return logs.groupBy("line_id").agg(first.alias("_r")).select("line_id", "_r.*")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows count once."""
-    return df.dropDuplicates()
-
-
-def source_files_once(files: DataFrame) -> DataFrame:
-    """One row per file_id; rows sharing a file_id are identical copies."""
-    return files.dropDuplicates(["file_id"])
-
-
-def file_changes_once(changes: DataFrame) -> DataFrame:
-    """One row per change_id; rows sharing a change_id are identical copies."""
-    return changes.dropDuplicates(["change_id"])
-
-
-def chat_versions_once(chat: DataFrame) -> DataFrame:
-    """One row per (msg_id, edit_seq); copies are identical."""
-    return chat.dropDuplicates(["msg_id", "edit_seq"])
-
-
-def chat_current_versions(chat: DataFrame) -> DataFrame:
-    """The current (highest edit_seq) version of every message."""
-    cols = [c for c in chat.columns if c != "msg_id"]
-    cur = F.max_by(F.struct(*cols), F.col("edit_seq"))
-    return chat.groupBy("msg_id").agg(cur.alias("_r")).select("msg_id", "_r.*")
-
-
-def latest_by(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Latest row per key by the given descending order (a window, used only
-    where ties need a multi-column order)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
