@@ -212,10 +212,7 @@ def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str, hits: str | None =
         # The group is read from each (short) match rather than from a third
         # pass over the whole text: a match re-matches itself from its start
         # with the same groups.
-        secret = (
-            f"CASE WHEN regexp_extract({m}, {p}, {rule.secret_group}) = '' THEN {m} "
-            f"ELSE regexp_extract({m}, {p}, {rule.secret_group}) END"
-        )
+        secret = f"coalesce(nullif(regexp_extract({m}, {p}, {rule.secret_group}), ''), {m})"
     else:
         secret = m
     pairs = (

@@ -43,7 +43,8 @@ def change_findings(changes: DataFrame, rules=REGISTRY_RULES, extras: tuple[str,
     return raw.dropDuplicates(["change_id", "start_offset", "rule_id"])
 
 
-def upsert_findings(snapshot_findings: DataFrame, changes: DataFrame, rules=REGISTRY_RULES) -> DataFrame:
+def upsert_findings(snapshot_findings: DataFrame, changes: DataFrame, rules=REGISTRY_RULES,
+                    extras: tuple[str, ...] = ()) -> DataFrame:
     """Apply a change feed to a file findings table.
 
     ``snapshot_findings`` has file_id, repo_id, path and the finding
@@ -52,11 +53,11 @@ def upsert_findings(snapshot_findings: DataFrame, changes: DataFrame, rules=REGI
     content, repo_id and path; other files keep theirs (change_id NULL)."""
     d = deciders(changes)
     kept = snapshot_findings.join(d.select("file_id"), "file_id", "left_anti").select(
-        "file_id", "repo_id", "path", F.lit(None).cast("long").alias("change_id"), *FINDING_COLS
+        "file_id", "repo_id", "path", F.lit(None).cast("long").alias("change_id"), *FINDING_COLS, *extras
     )
     live = d.filter(F.col("op") != "delete").select("file_id", "change_id")
-    fresh = change_findings(changes, rules).join(live, ["file_id", "change_id"], "left_semi").select(
-        "file_id", "repo_id", "path", "change_id", *FINDING_COLS
+    fresh = change_findings(changes, rules, extras).join(live, ["file_id", "change_id"], "left_semi").select(
+        "file_id", "repo_id", "path", "change_id", *FINDING_COLS, *extras
     )
     return kept.unionByName(fresh)
 

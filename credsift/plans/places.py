@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from credsift.operators.report import detectors
 from credsift.operators.scan import scan_secrets
+from credsift.plans.changes import change_findings, upsert_findings
 from credsift.plans.chat import chat_findings, redact_chat_messages_frame
 from credsift.plans.common import REGISTRY_RULES
 from credsift.plans.config import config_findings, latest_config_values_frame, normalise_environment
@@ -284,3 +285,55 @@ def redaction_rescan_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     if n:
         raise SurvivingSecrets(f"{n} credential findings survived redaction")
     return survivors
+
+
+def live_credentials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each credential still lives now: the current configuration
+    value of a key, the current content of a file after the change feed,
+    the current version of a chat message.  Columns: source, place_id,
+    owner, secret_hash, rule_id, confidence."""
+    config = read_table(spark, base_dir, "config_entries")
+    latest_ids = latest_config_values_frame(spark, base_dir).select("entry_id")
+    cfg = config_findings(config, extras=("secret_hash",)).join(latest_ids, "entry_id", "left_semi").select(
+        F.lit("config").alias("source"), F.col("entry_id").alias("place_id"),
+        F.concat(F.lit("service:"), "service").alias("owner"), "secret_hash", "rule_id", "confidence")
+    files = read_table(spark, base_dir, "source_files")
+    changes = read_table(spark, base_dir, "file_changes").dropDuplicates(["change_id"])
+    cur_files = upsert_findings(file_findings(files, extras=("secret_hash",)), changes,
+                                extras=("secret_hash",)).select(
+        F.lit("files").alias("source"), F.col("file_id").alias("place_id"),
+        F.concat(F.lit("repo:"), F.col("repo_id").cast("string")).alias("owner"),
+        "secret_hash", "rule_id", "confidence")
+    chat = read_table(spark, base_dir, "chat_messages")
+    current = chat.groupBy("msg_id").agg(F.max("edit_seq").alias("edit_seq"))
+    cur_chat = chat_findings(chat, extras=("secret_hash",)).join(current, ["msg_id", "edit_seq"], "left_semi").select(
+        F.lit("chat").alias("source"), F.col("msg_id").alias("place_id"),
+        F.concat(F.lit("channel:"), "channel").alias("owner"), "secret_hash", "rule_id", "confidence")
+    return cfg.unionByName(cur_files).unionByName(cur_chat)
+
+
+def secret_rotation_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials to rotate first: every leaked credential that is still
+    live somewhere (configuration, current files, current chat), with how
+    many live places and owners hold it, where it was ever seen, and when it
+    first leaked; ordered by live places, then confidence."""
+    live = live_credentials(spark, base_dir).groupBy("secret_hash", "rule_id").agg(
+        F.countDistinct("source", "place_id").alias("n_live_places"),
+        F.countDistinct("owner").alias("n_live_owners"),
+        F.array_sort(F.collect_set("source")).alias("live_in"),
+        F.max("confidence").alias("confidence"),
+    )
+    changes = read_table(spark, base_dir, "file_changes")
+    changed = change_findings(changes, extras=("secret_hash",)).select(
+        F.lit("files").alias("source"), F.col("file_id").alias("place_id"), "secret_hash", "rule_id",
+        F.col("changed_at").alias("place_time"))
+    every = place_findings(spark, base_dir).select("source", "place_id", "secret_hash", "rule_id", "place_time")
+    seen = every.unionByName(changed).groupBy("secret_hash", "rule_id").agg(
+        F.countDistinct("source", "place_id").alias("n_places_ever"),
+        F.array_sort(F.collect_set("source")).alias("seen_in"),
+        F.min("place_time").alias("first_seen_at"),
+    )
+    out = live.join(seen, ["secret_hash", "rule_id"], "left")
+    return out.select("secret_hash", "rule_id", "confidence", "n_live_places", "n_live_owners", "live_in",
+                      "n_places_ever", "seen_in", "first_seen_at").orderBy(
+        F.col("n_live_places").desc(), F.col("confidence").desc(), "secret_hash", "rule_id")

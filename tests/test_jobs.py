@@ -210,3 +210,10 @@ def test_decode_finds_encoded_credentials(spark):
     assert all(AWS not in r.match_redacted and SLACK not in r.match_redacted for r in out)
     first = [r for r in out if r.id == 1][0]
     assert first.payload_offset == len("payload=") and first.start_offset == len("aws_key=")
+
+
+def test_rotation_queue(spark, sf):
+    q = places.secret_rotation_queue(spark, sf).collect()
+    assert q and all(r.n_live_places >= 1 and r.n_places_ever >= 1 for r in q)
+    assert all(set(r.live_in) <= set(r.seen_in) for r in q)
+    assert [r.n_live_places for r in q] == sorted((r.n_live_places for r in q), reverse=True)
