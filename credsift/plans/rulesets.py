@@ -8,7 +8,7 @@ and publishes the accepted ones as :class:`~credsift.rules.Rule` records.
 Rules become literal patterns inside the compiled scan expression, so the
 accepted ruleset is necessarily brought to the driver; its size is checked
 against ``MAX_RULES`` (a ruleset is configuration, not data).  Patterns are
-checked with the same regular-expression engine the scan runs on.
+checked by Spark with the same regular-expression engine the scan runs on.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from credsift.plans.common import REGISTRY_RULES
 from credsift.plans.logs import log_findings
-from credsift.rules import Rule, to_java
+from credsift.rules import Rule, capture_groups, to_java
 from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
 
@@ -49,30 +49,36 @@ def current_versions(table: DataFrame) -> DataFrame:
     )
 
 
-def check_pattern(spark: SparkSession, pattern: str, group: int) -> str | None:
-    """The first reason a pattern cannot be scanned with, or None."""
-    jvm = spark.sparkContext._jvm
-    try:
-        compiled = jvm.java.util.regex.Pattern.compile(to_java(pattern))
-    except Exception:
-        return "invalid_pattern"
-    matcher = compiled.matcher("")
-    if matcher.find():
-        return "empty_match"
-    if group is None or group < 0 or group > matcher.groupCount():
-        return "bad_group"
-    return None
-
-
 def load_ruleset(spark: SparkSession, table: DataFrame) -> LoadedRuleset:
-    """Validate a ruleset table and publish its accepted rules."""
+    """Validate a ruleset table and publish its accepted rules.
+
+    Patterns are checked by Spark itself, with the engine the scan uses:
+    ``try_reflect`` compiles each rendered pattern (NULL when it is not a
+    valid expression) and only valid ones are tried on the empty string."""
     rows = current_versions(table).limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"ruleset has more than {MAX_RULES} rules")
+    rendered = [(r.rule_id, to_java(r.pattern)) for r in rows]
+    checks = {}
+    if rendered:
+        df = spark.createDataFrame(rendered, "rule_id string, jp string")
+        compiled = F.expr("try_reflect('java.util.regex.Pattern', 'compile', jp)").isNotNull()
+        empty = F.when(compiled, F.expr("'' RLIKE jp"))
+        checks = {r.rule_id: (r.ok, r.empty) for r in df.select("rule_id", compiled.alias("ok"), empty.alias("empty")).collect()}
     accepted: list[Rule] = []
     report = []
     for r in sorted(rows, key=lambda x: x.rule_id):
-        reason = "disabled" if not r.enabled else check_pattern(spark, r.pattern, r.secret_group)
+        ok, empty = checks[r.rule_id]
+        if not r.enabled:
+            reason = "disabled"
+        elif not ok:
+            reason = "invalid_pattern"
+        elif empty:
+            reason = "empty_match"
+        elif r.secret_group is None or r.secret_group < 0 or r.secret_group > capture_groups(r.pattern):
+            reason = "bad_group"
+        else:
+            reason = None
         report.append((r.rule_id, r.version, "accepted" if reason is None else "rejected", reason))
         if reason is None:
             accepted.append(Rule(

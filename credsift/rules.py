@@ -149,6 +149,25 @@ def _trailing_boundary_ok(prev: str) -> bool:
     return bool(q) and q[-1] in WORD and not q.endswith("\\" + q[-1])
 
 
+def capture_groups(pattern: str) -> int:
+    """Number of capturing groups: '(' not escaped, outside a class and
+    not opening a non-capturing or look-around group (named groups count)."""
+    n, i = 0, 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            i += 2
+            continue
+        if ch == "[":
+            i = _class_end(pattern, i)
+            continue
+        if ch == "(" and (not pattern.startswith("(?", i) or pattern.startswith("(?<", i)
+                          and pattern[i + 3:i + 4] not in ("=", "!")):
+            n += 1
+        i += 1
+    return n
+
+
 def to_java(pattern: str) -> str:
     """Render a portable pattern for ``java.util.regex``.
 

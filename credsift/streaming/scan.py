@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from credsift.operators.scan import scan_secrets
@@ -56,22 +57,21 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The batches written under ``path``, or an empty frame before the first."""
+    try:
+        return spark.read.schema(_with_batch(schema)).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        return spark.createDataFrame([], _with_batch(schema))
 
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Rows written by micro-batches before ``batch_id`` (none at first)."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(_with_batch(schema)).parquet(path)
-    return df.filter(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
+    return _read(spark, path, schema).filter(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by micro-batches, without the batch column."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(_with_batch(schema)).parquet(path).drop(BATCH_COL)
+    return _read(spark, path, schema).drop(BATCH_COL)

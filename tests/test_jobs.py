@@ -217,3 +217,28 @@ def test_rotation_queue(spark, sf):
     assert q and all(r.n_live_places >= 1 and r.n_places_ever >= 1 for r in q)
     assert all(set(r.live_in) <= set(r.seen_in) for r in q)
     assert [r.n_live_places for r in q] == sorted((r.n_live_places for r in q), reverse=True)
+
+
+def test_ruleset_validation_reasons(spark):
+    import datetime as dt
+
+    from credsift.rules import capture_groups
+    from credsift.sources.tables import SCHEMAS
+    assert capture_groups(r"a(b)(?:c)(?<n>d)(?=e)[(]\(") == 2
+    t = dt.datetime(2026, 1, 1)
+    rows = [
+        ("ok", 1, "P", "C", "d", r"\bok_[a-z]{8}\b", ["ok_"], 0, None, True, t),
+        ("ok", 2, "P", "C", "d", r"\bok_([a-z]{8})\b", ["ok_"], 1, None, True, t),
+        ("bad-group", 1, "P", "C", "d", r"\bbg_[a-z]{8}", ["bg_"], 1, None, True, t),
+        ("broken", 1, "P", "C", "d", r"\bbr_([a-z]{8}", ["br_"], 1, None, True, t),
+        ("empty", 1, "P", "C", "d", r"x*", ["x"], 0, None, True, t),
+        ("off", 1, "P", "C", "d", r"\boff_[a-z]{8}", ["off_"], 0, None, False, t),
+    ]
+    loaded = rulesets.load_ruleset(spark, spark.createDataFrame(rows, SCHEMAS["scan_rules"]))
+    report = {r.rule_id: (r.version, r.status, r.reason) for r in loaded.report.collect()}
+    assert report == {
+        "ok": (2, "accepted", None), "bad-group": (1, "rejected", "bad_group"),
+        "broken": (1, "rejected", "invalid_pattern"), "empty": (1, "rejected", "empty_match"),
+        "off": (1, "rejected", "disabled"),
+    }
+    assert [r.secret_group for r in loaded.rules] == [1]
