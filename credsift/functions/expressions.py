@@ -83,9 +83,14 @@ def entropy_sql(x: str) -> str:
         f"({a}, {e}) -> named_struct('p', {e}, 's', {a}.s + ({e} - {a}.p) * log2({e} - {a}.p)), "
         f"{a} -> {a}.s)"
     )
+    # ASCII values split into their bytes directly; others go through hex.
+    units = (
+        f"CASE WHEN octet_length({x}) = char_length({x}) THEN split({x}, '') "
+        f"ELSE regexp_extract_all(hex({x}), '..', 0) END"
+    )
     return (
         f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} = '' THEN 0D ELSE "
-        f"element_at(transform(array(array_sort(regexp_extract_all(hex({x}), '..', 0))), "
+        f"element_at(transform(array(array_sort({units})), "
         f"{bb} -> log2(size({bb})) - {sum_clogc} / size({bb})), 1) END"
     )
 

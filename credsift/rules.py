@@ -291,12 +291,13 @@ BUILTIN_RULES: tuple[Rule, ...] = (
         keywords=("key", "secret", "token", "passw", "credential", "auth", "api"),
         separators=("=", ":"), min_entropy=3.0, needs_letter_and_digit=True,
         curated=True,
-        # The same assignment anchored at its ':' or '=', with the key name
-        # checked behind it: the engine tests one character class per
-        # position instead of seven case-insensitive words.
+        # The same assignment anchored at its ':' or '=': the value that must
+        # follow is checked first, then the key name behind it, so most
+        # separators (times, URLs, short values) fail after a few characters.
         hit_pattern=(
-            r"(?i)[:=](?<=(?:key|secret|token|passw(?:or)?d|credential|auth|api)[\w.-]{0,20}[\"']?[ \t]{0,3}[:=])"
-            r"[ \t]{0,3}[\"']?[\w+/=.-]{10}"
+            r"(?i)[:=][ \t]{0,3}[\"']?[\w+/=.-]{10}"
+            r"(?<=(?:key|secret|token|passw(?:or)?d|credential|auth|api)[\w.-]{0,20}[\"']?[ \t]{0,3}[:=]"
+            r"[ \t]{0,3}[\"']?[\w+/=.-]{10})"
         ),
     ),
     Rule(
