@@ -110,9 +110,11 @@ def top_leaking_authors(spark: SparkSession, base_dir: str, k: int = 10) -> Data
         F.count(F.lit(1)).alias("n_leaking_messages"),
         F.countDistinct("channel").alias("n_channels"),
     )
-    w = Window.orderBy(F.col("n_leaking_messages").desc(), F.col("author_id").asc())
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= k).select("rank", "author_id", "n_leaking_messages", "n_channels")
+    order = [F.col("n_leaking_messages").desc(), F.col("author_id").asc()]
+    # Top-k per partition then merged; ranks are numbered on the k survivors.
+    top = per.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "author_id", "n_leaking_messages", "n_channels")
 
 
 def redact_chat_messages_frame(spark: SparkSession, base_dir: str) -> DataFrame:

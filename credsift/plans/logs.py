@@ -117,9 +117,12 @@ def top_leaking_services(spark: SparkSession, base_dir: str, k: int = 5) -> Data
     per = _leaking_line_attrs(spark, base_dir).groupBy("service").agg(
         F.count(F.lit(1)).alias("n_leaking_lines")
     )
-    w = Window.orderBy(F.col("n_leaking_lines").desc(), F.col("service").asc())
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= k).select("rank", "service", "n_leaking_lines")
+    order = [F.col("n_leaking_lines").desc(), F.col("service").asc()]
+    # Top-k per partition then merged (no single-task sort of all groups);
+    # ranks are numbered on the k survivors only.
+    top = per.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "service", "n_leaking_lines")
 
 
 def leaking_hosts(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
