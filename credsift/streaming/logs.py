@@ -93,10 +93,14 @@ class LogFindingsSink:
         self.horizon_days = horizon_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days)
-        f = log_findings(batch, self.rules, lines=fresh).select(*FINDINGS_SCHEMA.fieldNames())
-        write_batch(f, f"{self.path}/findings", batch_id)
-        _remember(fresh, f"{self.path}/seen", batch_id)
+        # The new lines (ids and attributes, no message) are used twice.
+        fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days).persist()
+        try:
+            f = log_findings(batch, self.rules, lines=fresh).select(*FINDINGS_SCHEMA.fieldNames())
+            write_batch(f, f"{self.path}/findings", batch_id)
+            _remember(fresh, f"{self.path}/seen", batch_id)
+        finally:
+            fresh.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, f"{self.path}/findings", FINDINGS_SCHEMA)
@@ -114,7 +118,13 @@ class QuarantineSink:
         self.horizon_days = horizon_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days)
+        fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days).persist()
+        try:
+            self._split(batch, batch_id, fresh)
+        finally:
+            fresh.unpersist()
+
+    def _split(self, batch: DataFrame, batch_id: int, fresh: DataFrame) -> None:
         red = redact_text(batch.select("line_id", "ingested_at", "service", "message"), "message",
                           out="message_redacted", rules=self.rules)
         red = count_secrets(red, "message", rules=self.rules).drop("message")
@@ -124,8 +134,13 @@ class QuarantineSink:
             "line_id", "service", "ingested_at", (F.col("n_findings") > 0).alias("quarantined"),
             "n_findings", "message_redacted",
         )
-        write_batch(rows.filter("quarantined"), f"{self.path}/quarantine", batch_id)
-        write_batch(rows.filter(~F.col("quarantined")), f"{self.path}/clean", batch_id)
+        # Both sinks read the same (masked) rows: scan once.
+        rows = rows.persist()
+        try:
+            write_batch(rows.filter("quarantined"), f"{self.path}/quarantine", batch_id)
+            write_batch(rows.filter(~F.col("quarantined")), f"{self.path}/clean", batch_id)
+        finally:
+            rows.unpersist()
         _remember(fresh, f"{self.path}/seen", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
