@@ -411,14 +411,7 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
     )
 
 
-def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
-    """STRUCT<text, n>: ``t`` with each maximal run of overlapping secret
-    spans masked, and the number of runs.  NULL text gives NULL and 0.
-
-    Generic candidates that a named finding suppresses are masked along
-    with it: once the named secret is masked, the rest of such a candidate
-    (a key name and the mask's first characters) would otherwise read as a
-    fresh key assignment, and the redacted text would not rescan clean."""
+def _redact_once_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
     valid = _valid_matches_sql(t, rules, suppress=False, hits=hits)
     y = _v("y")
     spans = f"transform({valid}, {y} -> named_struct('s', {y}.sc, 'e', {y}.sc + {y}.sl))"
@@ -428,3 +421,26 @@ def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
         f"WHEN {clean} THEN named_struct('text', {t}, 'n', 0) "
         f"ELSE {redact_runs_sql(t, spans)} END"
     )
+
+
+def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None, passes: int = 3) -> str:
+    """STRUCT<text, n>: ``t`` with each maximal run of overlapping secret
+    spans masked, and the number of runs.  NULL text gives NULL and 0.
+
+    Generic candidates that a named finding suppresses are masked along
+    with it: once the named secret is masked, the rest of such a candidate
+    (a key name and the mask's first characters) would otherwise read as a
+    fresh key assignment.  Likewise a token glued to the end of a secret
+    (``...xyzxoxb-...``) only starts at a word boundary once the secret
+    before it is masked, so redacted text is rescanned and masked again, up
+    to ``passes`` times; a text that had nothing to mask is not rescanned."""
+    out = _redact_once_sql(t, rules, hits)
+    for _ in range(passes - 1):
+        p, q = _v("p"), _v("q")
+        again = _redact_once_sql(f"{p}.text", rules)
+        out = (
+            f"element_at(transform(array({out}), {p} -> CASE WHEN {p}.n = 0 THEN {p} ELSE "
+            f"element_at(transform(array({again}), {q} -> named_struct('text', {q}.text, 'n', {p}.n + {q}.n)), 1) "
+            f"END), 1)"
+        )
+    return out

@@ -87,8 +87,19 @@ def findings(text: str | None, rules) -> list[dict]:
     return res
 
 
-def redact(text: str | None, rules) -> tuple[str | None, int]:
-    """Mask every secret span, suppressed generic candidates included."""
+def redact(text: str | None, rules, passes: int = 3) -> tuple[str | None, int]:
+    """Mask every secret span, suppressed generic candidates included, and
+    repeat on the result while something was masked (up to ``passes``)."""
+    total = 0
+    for _ in range(passes):
+        text, n = redact_once(text, rules)
+        total += n
+        if n == 0:
+            break
+    return text, total
+
+
+def redact_once(text: str | None, rules) -> tuple[str | None, int]:
     if text is None:
         return None, 0
     spans = sorted((x["sc"], x["sc"] + len(x["s"])) for x in raw_matches(text, rules))
