@@ -7,14 +7,18 @@ checkpoint, makes the output exactly-once across stops and restarts.
 
 Jobs that must remember earlier batches (a log line redelivered hours
 later, a credential seen before) use ``foreachBatch`` with an idempotent
-write: every micro-batch writes its own ``batch_id=N`` partition with
-overwrite, and reads of earlier state only look at partitions below N, so
-a batch replayed after a failure rewrites exactly what it wrote before.
+write: every attempt at micro-batch N writes a new ``batch_id=N/attempt=..``
+folder, readers keep one committed attempt per batch, and reads of earlier
+state only look at batches below N, so a batch replayed after a failure
+yields the same table without overwriting or deleting anything.
 Only masked text and SHA-256 digests are ever written, to sinks or state.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from credsift.operators.scan import scan_secrets
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 def findings_stream(stream: DataFrame, text_col, id_cols, rules=None) -> DataFrame:
@@ -41,37 +46,48 @@ def start_append(df: DataFrame, sink_path: str, checkpoint: str, name: str | Non
     return w.start(sink_path)
 
 
-def batch_partition(path: str, batch_id: int) -> str:
-    return f"{path}/{BATCH_COL}={batch_id}"
+def _attempt() -> str:
+    """A fresh, time-ordered name for one attempt at writing a batch."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Idempotently write one micro-batch's rows under ``path``."""
-    w = df.write.mode("overwrite")
+    """Write one micro-batch's rows under ``path`` without touching
+    anything already there.
+
+    Each attempt gets its own folder ``batch_id=N/attempt=..``; a batch
+    replayed after a failure writes a new attempt with the same rows, and
+    readers keep one committed attempt per batch, so nothing is ever
+    overwritten or deleted."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(batch_partition(path, batch_id))
+    w.parquet(f"{path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={_attempt()}")
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()),
+                                               T.StructField(ATTEMPT_COL, T.StringType())])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The batches written under ``path``, or an empty frame before the first."""
+    """Rows of the latest committed attempt of every batch under ``path``
+    (an empty frame before the first batch)."""
     try:
-        return spark.read.schema(_with_batch(schema)).parquet(path)
+        rows = spark.read.schema(_with_batch(schema)).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
         return spark.createDataFrame([], _with_batch(schema))
+    latest = rows.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias(ATTEMPT_COL))
+    return rows.join(latest, [BATCH_COL, ATTEMPT_COL], "left_semi")
 
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Rows written by micro-batches before ``batch_id`` (none at first)."""
-    return _read(spark, path, schema).filter(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
+    return _read(spark, path, schema).filter(F.col(BATCH_COL) < batch_id).drop(BATCH_COL, ATTEMPT_COL)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by micro-batches, without the batch column."""
-    return _read(spark, path, schema).drop(BATCH_COL)
+    """All rows written by micro-batches, without the batch columns."""
+    return _read(spark, path, schema).drop(BATCH_COL, ATTEMPT_COL)

@@ -119,6 +119,7 @@ def test_hourly_counts_divert_late_lines_and_emit_final_hours(spark, tmp_dir):
 def test_file_merge_stream_equals_batch_upsert(spark, tmp_dir):
     files_schema, ch_schema = SCHEMAS["source_files"], SCHEMAS["file_changes"]
     t = dt.datetime(2026, 3, 1)
+    # Made-up file snapshot and change feed.
     files = spark.createDataFrame([
         (1, 10, "a.env", "dotenv", "s" * 40, t, 10, f"AWS_KEY={AWS}"),
         (1, 10, "a.env", "dotenv", "s" * 40, t, 10, f"AWS_KEY={AWS}"),
@@ -156,3 +157,22 @@ def test_stateless_stream_scan_restarts(spark, tmp_dir):
     out = spark.read.parquet(f"{tmp_dir}/sink")
     assert sorted((r.doc_id, r.rule_id) for r in out.collect()) == [(1, "aws-access-token"), (2, "slack-bot-token")]
     assert out.filter(F.col("match_redacted").contains(AWS)).count() == 0
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_dir):
+    schema = SCHEMAS["log_lines"]
+    first, second = (spark.createDataFrame(rows, schema) for rows in ARRIVALS)
+    once = LogFindingsSink(f"{tmp_dir}/once")
+    once(first, 0)
+    once(second, 1)
+    twice = LogFindingsSink(f"{tmp_dir}/twice")
+    twice(first, 0)
+    twice(first, 0)      # the same batch replayed after a failure
+    twice(second, 1)
+    twice(second, 1)
+    cols = ["line_id", "ingested_at", "rule_id", "start_offset"]
+    assert _rows(twice.result(spark), cols) == _rows(once.result(spark), cols)
+    merge = FileFindingsMerge(f"{tmp_dir}/merge")
+    merge(spark.createDataFrame([(1, 1, 1, "a", "add", f"k={AWS}", "c" * 40, T0)], SCHEMAS["file_changes"]), 0)
+    merge(spark.createDataFrame([(1, 1, 1, "a", "add", f"k={AWS}", "c" * 40, T0)], SCHEMAS["file_changes"]), 0)
+    assert merge.result(spark).count() == 1
