@@ -70,10 +70,9 @@ def new_lines(batch: DataFrame, batch_id: int, seen_path: str, horizon_days: int
     spark = batch.sparkSession
     lines = first_arrivals(batch)
     lo = batch.agg(F.min("ingested_at")).first()[0]
-    seen = earlier_batches(spark, seen_path, batch_id, SEEN_SCHEMA)
-    if lo is not None:
-        since = (lo - dt.timedelta(days=horizon_days)).date()
-        seen = seen.filter(F.col("ingest_day") >= F.lit(since))
+    # Only days within the redelivery horizon are read (partition pruning).
+    where = None if lo is None else F.col("ingest_day") >= F.lit((lo - dt.timedelta(days=horizon_days)).date())
+    seen = earlier_batches(spark, seen_path, batch_id, SEEN_SCHEMA, where)
     return lines.join(seen.select("line_id"), "line_id", "left_anti")
 
 

@@ -70,22 +70,29 @@ def _with_batch(schema: T.StructType) -> T.StructType:
                                                T.StructField(ATTEMPT_COL, T.StringType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, where=None) -> DataFrame:
     """Rows of the latest committed attempt of every batch under ``path``
-    (an empty frame before the first batch)."""
+    (an empty frame before the first batch).  ``where`` filters rows
+    before attempts are compared, so partition filters prune the scan."""
     try:
         rows = spark.read.schema(_with_batch(schema)).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
         return spark.createDataFrame([], _with_batch(schema))
+    if where is not None:
+        rows = rows.filter(where)
     latest = rows.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias(ATTEMPT_COL))
     return rows.join(latest, [BATCH_COL, ATTEMPT_COL], "left_semi")
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType,
+                    where=None) -> DataFrame:
     """Rows written by micro-batches before ``batch_id`` (none at first)."""
-    return _read(spark, path, schema).filter(F.col(BATCH_COL) < batch_id).drop(BATCH_COL, ATTEMPT_COL)
+    cond = F.col(BATCH_COL) < batch_id
+    if where is not None:
+        cond = cond & where
+    return _read(spark, path, schema, cond).drop(BATCH_COL, ATTEMPT_COL)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
