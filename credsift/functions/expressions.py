@@ -412,18 +412,14 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
 
 
 def _redact_once_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
+    """One redaction pass as STRUCT<text, n>, for text known to be non-NULL."""
     valid = _valid_matches_sql(t, rules, suppress=False, hits=hits)
     y = _v("y")
     spans = f"transform({valid}, {y} -> named_struct('s', {y}.sc, 'e', {y}.sc + {y}.sl))"
-    clean = f"NOT {any_hit_sql(hits)}" if hits else f"NOT {prefilter_sql(t, rules)}"
-    return (
-        f"CASE WHEN {t} IS NULL THEN named_struct('text', CAST(NULL AS STRING), 'n', 0) "
-        f"WHEN {clean} THEN named_struct('text', {t}, 'n', 0) "
-        f"ELSE {redact_runs_sql(t, spans)} END"
-    )
+    return redact_runs_sql(t, spans)
 
 
-def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None, passes: int = 3) -> str:
+def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None, max_passes: int = 8) -> str:
     """STRUCT<text, n>: ``t`` with each maximal run of overlapping secret
     spans masked, and the number of runs.  NULL text gives NULL and 0.
 
@@ -432,15 +428,30 @@ def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None, passes:
     (a key name and the mask's first characters) would otherwise read as a
     fresh key assignment.  Likewise a token glued to the end of a secret
     (``...xyzxoxb-...``) only starts at a word boundary once the secret
-    before it is masked, so redacted text is rescanned and masked again, up
-    to ``passes`` times; a text that had nothing to mask is not rescanned."""
-    out = _redact_once_sql(t, rules, hits)
-    for _ in range(passes - 1):
-        p, q = _v("p"), _v("q")
-        again = _redact_once_sql(f"{p}.text", rules)
-        out = (
-            f"element_at(transform(array({out}), {p} -> CASE WHEN {p}.n = 0 THEN {p} ELSE "
-            f"element_at(transform(array({again}), {q} -> named_struct('text', {q}.text, 'n', {p}.n + {q}.n)), 1) "
-            f"END), 1)"
-        )
-    return out
+    before it is masked, so masked text is rescanned and masked again until
+    a pass finds nothing (at most ``max_passes``).  The passes are one
+    ``aggregate`` whose body appears once, so the expression does not grow
+    with them; clean rows leave at the code-generated hit test and never
+    enter it."""
+    if max_passes < 2:
+        raise ValueError("redaction needs at least two passes to reach a clean rescan")
+    first = _redact_once_sql(t, rules, hits)
+    f, a, i, h, q = _v("f"), _v("a"), _v("i"), _v("h"), _v("q")
+    again = _redact_once_sql(f"{a}.text", rules, hits=h)
+    step = (
+        f"CASE WHEN {a}.last = 0 THEN {a} ELSE element_at(transform(array({hits_sql(a + '.text', rules)}), {h} -> "
+        f"CASE WHEN NOT {any_hit_sql(h)} THEN named_struct('text', {a}.text, 'n', {a}.n, 'last', 0) "
+        f"ELSE element_at(transform(array({again}), {q} -> "
+        f"named_struct('text', {q}.text, 'n', {a}.n + {q}.n, 'last', {q}.n)), 1) END), 1) END"
+    )
+    passes = (
+        f"element_at(transform(array({first}), {f} -> aggregate(sequence(1, {max_passes - 1}), "
+        f"named_struct('text', {f}.text, 'n', {f}.n, 'last', {f}.n), ({a}, {i}) -> {step}, "
+        f"{a} -> named_struct('text', {a}.text, 'n', {a}.n))), 1)"
+    )
+    clean = f"NOT {any_hit_sql(hits)}" if hits else f"NOT {prefilter_sql(t, rules)}"
+    return (
+        f"CASE WHEN {t} IS NULL THEN named_struct('text', CAST(NULL AS STRING), 'n', 0) "
+        f"WHEN {clean} THEN named_struct('text', {t}, 'n', 0) "
+        f"ELSE {passes} END"
+    )

@@ -87,7 +87,7 @@ def findings(text: str | None, rules) -> list[dict]:
     return res
 
 
-def redact(text: str | None, rules, passes: int = 3) -> tuple[str | None, int]:
+def redact(text: str | None, rules, passes: int = 8) -> tuple[str | None, int]:
     """Mask every secret span, suppressed generic candidates included, and
     repeat on the result while something was masked (up to ``passes``)."""
     total = 0
