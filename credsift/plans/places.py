@@ -337,3 +337,25 @@ def secret_rotation_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("secret_hash", "rule_id", "confidence", "n_live_places", "n_live_owners", "live_in",
                       "n_places_ever", "seen_in", "first_seen_at").orderBy(
         F.col("n_live_places").desc(), F.col("confidence").desc(), "secret_hash", "rule_id")
+
+
+def detector_registry(spark: SparkSession, base_dir: str, min_confidence: float | None = None) -> DataFrame:
+    """The curated detectors (rule_id, provider, category, confidence,
+    description) with how often each fired across logs, files, chat and
+    configuration; browsed by confidence, then rule id."""
+    reg = detectors(spark, min_confidence=min_confidence)
+    hits = place_findings(spark, base_dir, extras=()).groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("n_findings"), F.countDistinct("source", "place_id").alias("n_places"))
+    out = reg.join(hits, "rule_id", "left").fillna(0, ["n_findings", "n_places"])
+    return out.orderBy(F.col("confidence").desc(), "rule_id")
+
+
+def detector_coverage(spark: SparkSession, base_dir: str, by: str = "category") -> DataFrame:
+    """Detectors per category (or provider), whether one is high-confidence,
+    and the findings they produced across all sources, with a total row."""
+    reg = detector_registry(spark, base_dir)
+    return reg.rollup(by).agg(
+        F.count(F.lit(1)).alias("n_detectors"),
+        F.bool_or(F.col("confidence") >= F.lit(0.9)).alias("has_high_confidence"),
+        F.sum("n_findings").cast("long").alias("n_findings"),
+    ).orderBy(F.col(by).asc_nulls_last())

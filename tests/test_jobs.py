@@ -242,3 +242,12 @@ def test_ruleset_validation_reasons(spark):
         "off": (1, "rejected", "disabled"),
     }
     assert [r.secret_group for r in loaded.rules] == [1]
+
+
+def test_registry_and_coverage_with_findings(spark, sf):
+    reg = places.detector_registry(spark, sf).collect()
+    assert len(reg) == 11
+    assert [(-r.confidence, r.rule_id) for r in reg] == sorted((-r.confidence, r.rule_id) for r in reg)
+    cov = {r.category: r for r in places.detector_coverage(spark, sf).collect()}
+    assert cov[None].n_detectors == 11 and cov[None].n_findings == sum(r.n_findings for r in reg)
+    assert cov["Entropy"].has_high_confidence is False
