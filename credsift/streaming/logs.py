@@ -65,11 +65,13 @@ def _utc_day(col):
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
 
 
-def new_lines(batch: DataFrame, batch_id: int, seen_path: str, horizon_days: int) -> DataFrame:
-    """First copies of lines not seen by earlier micro-batches."""
+def new_lines(batch: DataFrame, batch_id: int, seen_path: str, horizon_days: int,
+              lines: DataFrame | None = None) -> DataFrame:
+    """First copies of lines not seen by earlier micro-batches.  ``lines``
+    may pass in the batch's first arrivals when the caller has them."""
     spark = batch.sparkSession
-    lines = first_arrivals(batch)
-    lo = batch.agg(F.min("ingested_at")).first()[0]
+    lines = first_arrivals(batch) if lines is None else lines
+    lo = lines.agg(F.min("ingested_at")).first()[0]
     # Only days within the redelivery horizon are read (partition pruning).
     where = None if lo is None else F.col("ingest_day") >= F.lit((lo - dt.timedelta(days=horizon_days)).date())
     seen = earlier_batches(spark, seen_path, batch_id, SEEN_SCHEMA, where)
@@ -92,14 +94,16 @@ class LogFindingsSink:
         self.horizon_days = horizon_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The new lines (ids and attributes, no message) are used twice.
-        fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days).persist()
+        # The batch's lines (ids and attributes, no message) are used three
+        # times: for the horizon, the new lines and their findings.
+        lines = first_arrivals(batch).persist()
         try:
+            fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days, lines)
             f = log_findings(batch, self.rules, lines=fresh).select(*FINDINGS_SCHEMA.fieldNames())
             write_batch(f, f"{self.path}/findings", batch_id)
             _remember(fresh, f"{self.path}/seen", batch_id)
         finally:
-            fresh.unpersist()
+            lines.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, f"{self.path}/findings", FINDINGS_SCHEMA)
@@ -117,11 +121,11 @@ class QuarantineSink:
         self.horizon_days = horizon_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days).persist()
+        lines = first_arrivals(batch).persist()
         try:
-            self._split(batch, batch_id, fresh)
+            self._split(batch, batch_id, new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days, lines))
         finally:
-            fresh.unpersist()
+            lines.unpersist()
 
     def _split(self, batch: DataFrame, batch_id: int, fresh: DataFrame) -> None:
         red = redact_text(batch.select("line_id", "ingested_at", "service", "message"), "message",
