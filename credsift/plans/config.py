@@ -23,7 +23,7 @@ def entry_line():
     return F.concat(F.col("key_name"), F.lit("="), F.col("value"))
 
 
-# Reference results in DuckDB SQL over the config_entries table.
+# The same results stated in DuckDB SQL over the config_entries table, used to test the jobs.
 MASKED_VALUES_SQL = """
 SELECT entry_id, key_name,
        CASE WHEN value IS NULL THEN NULL

@@ -52,7 +52,7 @@ def materialize(df: DataFrame, spark: SparkSession, name: str,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a table in a fresh location and read it back.
 
-    Used where a job's contract is a written table: the returned frame is
+    Used where a job's output is a written table: the returned frame is
     the table as stored, with its lineage cut."""
     path = write_table(df, new_location(spark, name), partition_by)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
