@@ -141,11 +141,32 @@ def holdings(files: DataFrame, changes: DataFrame) -> DataFrame:
     return snap.unionByName(ch).dropDuplicates()
 
 
-def _with_neighbours(v: DataFrame) -> DataFrame:
+def _with_neighbours(v: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each version with the keys of the previous and next version of its
-    file (a window over the file's small version rows, no content)."""
-    w = Window.partitionBy("file_id").orderBy("vkey")
-    return v.withColumn("prev_vkey", F.lag("vkey").over(w)).withColumn("next_vkey", F.lead("vkey").over(w))
+    file, without putting any one file in a single task.
+
+    Versions are range-partitioned on (file_id, vkey), so a file with very
+    many versions is cut into consecutive chunks over several partitions.
+    Neighbours are found within each chunk, and the ends of a chunk take
+    the last key of the file's previous chunk and the first key of its
+    next one, from a small table of chunk bounds."""
+    spark = v.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The chunk of each row is read twice below; it is written once (small
+    # version rows, no content) so that both reads see the same chunks.
+    parts = materialize(
+        v.repartitionByRange(n, "file_id", "vkey").withColumn("_chunk", F.spark_partition_id()),
+        spark, "file_versions",
+    )
+    w = Window.partitionBy("_chunk", "file_id").orderBy("vkey")
+    local = parts.withColumn("_prev", F.lag("vkey").over(w)).withColumn("_next", F.lead("vkey").over(w))
+    bounds = parts.groupBy("file_id", "_chunk").agg(F.min("vkey").alias("_lo"), F.max("vkey").alias("_hi"))
+    cw = Window.partitionBy("file_id").orderBy("_chunk")
+    bounds = bounds.withColumn("_prev_hi", F.lag("_hi").over(cw)).withColumn("_next_lo", F.lead("_lo").over(cw))
+    out = local.join(bounds, ["file_id", "_chunk"])
+    prev = F.when(F.col("vkey") == F.col("_lo"), F.col("_prev_hi")).otherwise(F.col("_prev"))
+    nxt = F.when(F.col("vkey") == F.col("_hi"), F.col("_next_lo")).otherwise(F.col("_next"))
+    return out.select(*v.columns, prev.alias("prev_vkey"), nxt.alias("next_vkey"))
 
 
 def leak_lifetimes(files: DataFrame, changes: DataFrame) -> DataFrame:

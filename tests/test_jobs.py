@@ -251,3 +251,21 @@ def test_registry_and_coverage_with_findings(spark, sf):
     cov = {r.category: r for r in places.detector_coverage(spark, sf).collect()}
     assert cov[None].n_detectors == 11 and cov[None].n_findings == sum(r.n_findings for r in reg)
     assert cov["Entropy"].has_high_confidence is False
+
+
+def test_version_neighbours_split_a_hot_file(spark):
+    import datetime as dt
+
+    from pyspark.sql.window import Window
+
+    from credsift.plans.changes import _with_neighbours
+    t = dt.datetime(2026, 3, 1)
+    # Made-up versions: one file with 500 versions, a few small files.
+    rows = [(1, (1, t + dt.timedelta(minutes=i), 100 + i)) for i in range(500)]
+    rows += [(f, (0, t, -1)) for f in range(2, 12)] + [(5, (1, t, 7))]
+    v = spark.createDataFrame(rows, "file_id long, vkey struct<k:int,t:timestamp,c:long>")
+    got = sorted(tuple(r) for r in _with_neighbours(v, partitions=7).collect())
+    w = Window.partitionBy("file_id").orderBy("vkey")
+    want = sorted(tuple(r) for r in v.select(
+        "*", F.lag("vkey").over(w).alias("p"), F.lead("vkey").over(w).alias("n")).collect())
+    assert got == want
