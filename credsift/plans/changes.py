@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from credsift.operators.scan import scan_secrets
-from credsift.plans.common import REGISTRY_RULES
+from credsift.plans.common import REGISTRY_RULES, exact_median
 from credsift.plans.repos import file_findings
 from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
@@ -237,9 +237,10 @@ def time_to_fix_by_repo(spark: SparkSession, base_dir: str) -> DataFrame:
     files, changes = _inputs(spark, base_dir)
     life = leak_lifetimes(files, changes)
     hours = (F.unix_micros("removed_at") - F.unix_micros("introduced_at")) / F.lit(3_600_000_000.0)
-    return life.groupBy("repo_id").agg(
+    counts = life.groupBy("repo_id").agg(
         F.count(F.lit(1)).alias("n_introduced"),
         F.count("removed_at").alias("n_removed"),
         F.count(F.when(F.col("still_present"), 1)).alias("n_open"),
-        F.median(F.when(F.col("removed_at").isNotNull(), hours)).alias("median_hours_to_fix"),
     )
+    medians = exact_median(life.withColumn("_hours", hours), "repo_id", "_hours", "median_hours_to_fix")
+    return counts.join(medians, "repo_id", "left")

@@ -269,3 +269,19 @@ def test_version_neighbours_split_a_hot_file(spark):
     want = sorted(tuple(r) for r in v.select(
         "*", F.lag("vkey").over(w).alias("p"), F.lead("vkey").over(w).alias("n")).collect())
     assert got == want
+
+
+def test_exact_median_matches_and_splits_hot_groups(spark):
+    import random
+
+    from credsift.plans.common import exact_median
+    rnd = random.Random(5)
+    # Made-up values: one group with 2,001 values, others small, ties included.
+    rows = [(1, float(rnd.randint(0, 50))) for _ in range(2001)]
+    rows += [(k, float(rnd.randint(0, 9))) for k in range(2, 30) for _ in range(rnd.randint(1, 6))]
+    rows += [(99, None)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: r.median for r in exact_median(df, "k", "v", partitions=5).collect()}
+    want = {r.k: r.m for r in df.groupBy("k").agg(F.median("v").alias("m")).collect() if r.m is not None}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
