@@ -20,7 +20,7 @@ from credsift.operators.scan import scan_secrets
 from credsift.plans.changes import change_findings, upsert_findings
 from credsift.plans.chat import chat_findings, redact_chat_messages_frame
 from credsift.plans.common import REGISTRY_RULES
-from credsift.plans.config import config_findings, latest_config_values_frame, normalise_environment
+from credsift.plans.config import config_findings, normalise_environment
 from credsift.plans.logs import log_findings
 from credsift.plans.repos import file_findings, redact_source_files_frame
 from credsift.rules import Rule, rules_by_id
@@ -176,6 +176,14 @@ def secret_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_f.source").alias("source"), F.col("_f.place_id").alias("place_id"), "n_places")
 
 
+def latest_entry_ids(config: DataFrame) -> DataFrame:
+    """entry_id of the latest entry of every (service, environment, key),
+    by (captured_at, entry_id); no value is read."""
+    keys = [F.col("service"), normalise_environment(F.col("environment")).alias("environment"), F.col("key_name")]
+    return config.groupBy(*keys).agg(
+        F.max_by("entry_id", F.struct("captured_at", "entry_id")).alias("entry_id")).select("entry_id")
+
+
 def leaked_and_deployed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credentials leaked in logs or chat that are still configured in
     plain text, per service and environment."""
@@ -188,8 +196,7 @@ def leaked_and_deployed(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.countDistinct("_line").alias("n_log_lines"), F.countDistinct("_msg").alias("n_chat_messages"))
     )
     config = read_table(spark, base_dir, "config_entries")
-    latest_ids = latest_config_values_frame(spark, base_dir).select("entry_id")
-    deployed = config_findings(config, extras=("secret_hash",)).join(latest_ids, "entry_id", "left_semi")
+    deployed = config_findings(config, extras=("secret_hash",)).join(latest_entry_ids(config), "entry_id", "left_semi")
     deployed = deployed.select(
         "secret_hash", "service", normalise_environment(F.col("environment")).alias("environment"), "key_name"
     ).groupBy("secret_hash", "service", "environment").agg(F.min("key_name").alias("key_name"))
@@ -293,8 +300,7 @@ def live_credentials(spark: SparkSession, base_dir: str) -> DataFrame:
     the current version of a chat message.  Columns: source, place_id,
     owner, secret_hash, rule_id, confidence."""
     config = read_table(spark, base_dir, "config_entries")
-    latest_ids = latest_config_values_frame(spark, base_dir).select("entry_id")
-    cfg = config_findings(config, extras=("secret_hash",)).join(latest_ids, "entry_id", "left_semi").select(
+    cfg = config_findings(config, extras=("secret_hash",)).join(latest_entry_ids(config), "entry_id", "left_semi").select(
         F.lit("config").alias("source"), F.col("entry_id").alias("place_id"),
         F.concat(F.lit("service:"), "service").alias("owner"), "secret_hash", "rule_id", "confidence")
     files = read_table(spark, base_dir, "source_files")
