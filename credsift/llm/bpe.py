@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from credsift.llm.rows import keyed
+from credsift.llm.rows import keyed, slices
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -125,7 +125,7 @@ def encode_texts(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", te
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(vocabulary_file)
-        for b in batches:
+        for b in (s for b in batches for s in slices(b, "text")):
             ids = _binary([bpe.encode(t) for t in b.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([b.column("row"), b.column("id"), ids], names=["row", "id", "ids"])
 
@@ -141,7 +141,7 @@ def encode_texts(df: DataFrame, vocabulary_file: str, id_col: str = "doc_id", te
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(vocabulary_file)
-        for b in batches:
+        for b in (s for b in batches for s in slices(b, "text")):
             ids = _binary([bpe.encode(t) for t in b.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in ("row", "id", "part", "glued")), ids],
                                              names=["row", "id", "part", "glued", "ids"])
@@ -169,7 +169,7 @@ def decode_ids(df: DataFrame, vocabulary_file: str, ids_col: str = "ids", out: s
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = vocabulary(vocabulary_file)
-        for b in batches:
+        for b in (s for b in batches for s in slices(b, ids_col)):
             texts = [bpe.decode(np.frombuffer(x or b"", "<u4")) for x in b.column(ids_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=names)
 

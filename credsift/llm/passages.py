@@ -125,9 +125,20 @@ def recurring(docs: DataFrame, units: Units) -> DataFrame:
     return found.groupBy("row").agg(F.collect_set("gram").alias("grams"))
 
 
-#: Text ranges of one bucket: the packed texts, where in each the minimiser
-#: begins (in the text's bytes), and the row and first unit that each was found at.
-RANGES = "bucket int, texts array<binary>, anchors array<int>, rows array<long>, begins array<int>, ends array<int>"
+#: Text ranges of one bucket: the packed texts, compressed together, and their
+#: sizes; where in each the minimiser begins; the row and units that each was found at.
+RANGES = "bucket int, texts binary, sizes array<int>, anchors array<int>, rows array<long>, begins array<int>, ends array<int>"
+
+
+def squeezed(texts: list[bytes]) -> tuple[bytes, list[int]]:
+    """Texts as one compressed string, and their sizes."""
+    return pa.compress(b"".join(texts), codec="zstd", asbytes=True), [len(t) for t in texts]
+
+
+def unsqueezed(data: bytes, sizes: list[int]) -> list[bytes]:
+    whole = pa.decompress(data, sum(sizes), codec="zstd", asbytes=True) if sum(sizes) else b""
+    ends = np.cumsum(sizes).tolist()
+    return [whole[end - size: end] for end, size in zip(ends, sizes, strict=True)]
 
 
 def repeated_spans(docs: DataFrame, units: Units, pack: Callable, compare: Callable) -> DataFrame:
@@ -138,7 +149,7 @@ def repeated_spans(docs: DataFrame, units: Units, pack: Callable, compare: Calla
     Equal ranges that a task meets twice are settled on the spot, and one
     copy stands for them in the bucket with row -1."""
     buckets = task_count(docs.sparkSession)
-    schema = pa.schema([("bucket", pa.int32()), ("texts", pa.list_(pa.binary())), ("anchors", pa.list_(pa.int32())),
+    schema = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("sizes", pa.list_(pa.int32())), ("anchors", pa.list_(pa.int32())),
                         ("rows", pa.list_(pa.int64())), ("begins", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
 
     def flush(held: dict[tuple[int, bytes, int], list[tuple[int, int, int]]]) -> pa.RecordBatch:
@@ -151,9 +162,11 @@ def repeated_spans(docs: DataFrame, units: Units, pack: Callable, compare: Calla
                 settled += [(b"", 0, *p) for p in places]
         if settled:
             homes[buckets + len(held) % buckets] = settled
-        rows = [(b, *(pack(x) if b < buckets else zip(*x))) for b, x in homes.items()]
-        return pa.RecordBatch.from_arrays([pa.array(map(list, c) if i else c, t) for i, (c, t) in enumerate(
-            zip(zip(*rows), schema.types))], schema=schema)
+        rows = []
+        for b, ranges in homes.items():
+            texts, *others = pack(ranges) if b < buckets else zip(*ranges)
+            rows.append((b, *squeezed(texts), *map(list, others)))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
@@ -180,7 +193,8 @@ def repeated_spans(docs: DataFrame, units: Units, pack: Callable, compare: Calla
         if group.column("bucket")[0].as_py() >= buckets:
             spans = [group.column(c).combine_chunks().flatten() for c in ("rows", "begins", "ends")]
         else:
-            found = compare([tuple(group.column(c)[i].as_py() for c in schema.names[1:]) for i in range(group.num_rows)])
+            runs = zip(*(group.column(c).to_pylist() for c in schema.names[1:]))
+            found = compare([(unsqueezed(texts, sizes), *others) for texts, sizes, *others in runs])
             spans = list(zip(*found)) or [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(spans, (pa.int64(), pa.int32(), pa.int32()))], names=["row", "begin", "end"])
 
