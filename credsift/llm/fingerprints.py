@@ -10,6 +10,9 @@ from credsift.llm.rows import keyed, task_count
 #: Samples in a fingerprint.
 BINS = 128
 
+#: Ranges for each task of an ordinary shuffle: counted words take several times the room of text.
+FINER = 8
+
 
 def _uniform(bits: Column, shift: int) -> Column:
     """A number in (0, 1) from 21 of a hash's bits."""
@@ -61,7 +64,7 @@ def in_ranges(docs: DataFrame, order: str) -> tuple[DataFrame, Column]:
 
     Adds ``range`` and ``closes``: a copy of the next range's first row closes
     each range, so ``lead`` over the returned window crosses no border."""
-    parts = task_count(docs.sparkSession)
+    parts = FINER * task_count(docs.sparkSession)
     points = docs.select(F.percentile_approx(order, [i / parts for i in range(parts)], 10_000)).first()[0] or []
     ranges = docs.withColumn("range", F.size(F.filter(
         F.array(*map(F.lit, sorted(set(points)))).cast("array<long>"), lambda p: F.col(order) >= p)))
@@ -69,8 +72,10 @@ def in_ranges(docs: DataFrame, order: str) -> tuple[DataFrame, Column]:
     closing = docs.sparkSession.createDataFrame(
         [(tops[i][0], tops[(i + 1) % len(tops)][1]) for i in range(len(tops))], "range int, top long")
     ends = docs.join(F.broadcast(closing), F.col(order) == F.col("top")).drop("top")
-    return (ranges.withColumn("closes", F.lit(False)).unionByName(ends.withColumn("closes", F.lit(True))),
-            Window.partitionBy("range").orderBy("closes", F.desc(order)))
+    both = ranges.withColumn("closes", F.lit(False)).unionByName(ends.withColumn("closes", F.lit(True)))
+    # The join below needs keys that are not null; asked for here, one shuffle serves both of its sides.
+    dealt = both.filter(F.col("range").isNotNull() & F.col(order).isNotNull()).repartition(parts, "range")
+    return dealt, Window.partitionBy("range").orderBy("closes", F.desc(order))
 
 
 def fingerprint_pairs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
