@@ -413,28 +413,26 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
 
 def _redact_once_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
     """One redaction pass as STRUCT<text, n>, for text known to be non-NULL."""
-    valid = _valid_matches_sql(t, rules, suppress=False, hits=hits)
+    valid = _valid_matches_sql(t, rules, suppress=True, hits=hits)
     y = _v("y")
     spans = f"transform({valid}, {y} -> named_struct('s', {y}.sc, 'e', {y}.sc + {y}.sl))"
     return redact_runs_sql(t, spans)
 
 
-def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None, max_passes: int = 8) -> str:
+def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
     """STRUCT<text, n>: ``t`` with each maximal run of overlapping secret
     spans masked, and the number of runs.  NULL text gives NULL and 0.
 
-    Generic candidates that a named finding suppresses are masked along
-    with it: once the named secret is masked, the rest of such a candidate
-    (a key name and the mask's first characters) would otherwise read as a
-    fresh key assignment.  Likewise a token glued to the end of a secret
-    (``...xyzxoxb-...``) only starts at a word boundary once the secret
-    before it is masked, so masked text is rescanned and masked again until
-    a pass finds nothing (at most ``max_passes``).  The passes are one
-    ``aggregate`` whose body appears once, so the expression does not grow
-    with them; clean rows leave at the code-generated hit test and never
-    enter it."""
-    if max_passes < 2:
-        raise ValueError("redaction needs at least two passes to reach a clean rescan")
+    The first pass masks exactly the spans of the text's findings.  Masking can
+    bring out others: a token glued to the end of a secret
+    (``...xyzxoxb-...``) only starts at a word boundary once the secret before
+    it is masked.  So masked text is scanned and masked again until a scan finds
+    nothing.  Every pass masks at least one secret, so the text's length bounds
+    their number; rules that match masks themselves never end and raise an
+    error, as text that still holds findings is not returned.  The passes are
+    one ``aggregate`` whose body appears once, so the expression does not grow
+    with them; clean rows leave at the code-generated hit test and never enter
+    it."""
     first = _redact_once_sql(t, rules, hits)
     f, a, i, h, q = _v("f"), _v("a"), _v("i"), _v("h"), _v("q")
     again = _redact_once_sql(f"{a}.text", rules, hits=h)
@@ -445,9 +443,10 @@ def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None, max_pas
         f"named_struct('text', {q}.text, 'n', {a}.n + {q}.n, 'last', {q}.n)), 1) END), 1) END"
     )
     passes = (
-        f"element_at(transform(array({first}), {f} -> aggregate(sequence(1, {max_passes - 1}), "
+        f"element_at(transform(array({first}), {f} -> aggregate(sequence(1, char_length({t}) + 1), "
         f"named_struct('text', {f}.text, 'n', {f}.n, 'last', {f}.n), ({a}, {i}) -> {step}, "
-        f"{a} -> named_struct('text', {a}.text, 'n', {a}.n))), 1)"
+        f"{a} -> CASE WHEN {a}.last = 0 THEN named_struct('text', {a}.text, 'n', {a}.n) "
+        f"ELSE raise_error('a rule matches the masks of redacted secrets') END)), 1)"
     )
     clean = f"NOT {any_hit_sql(hits)}" if hits else f"NOT {prefilter_sql(t, rules)}"
     return (

@@ -15,6 +15,7 @@ from credsift.functions.expressions import entropy_sql, mask_sql
 from credsift.operators.redact import redact_text
 from credsift.operators.scan import flag_secrets, scan_secrets
 from credsift.plans.common import REGISTRY_RULES, normalise_environment
+from credsift.rules import rules_by_id
 from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def config_findings(config: DataFrame, rules=REGISTRY_RULES, extras: tuple[str,
 
 
 def scan_config_entries_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    f = config_findings(_config(spark, base_dir))
+    f = config_findings(_config(spark, base_dir), REGISTRY_RULES + (rules_by_id()["twilio-api-key"],))
     return f.select("entry_id", "service", "environment", "key_name", "captured_at", "rule_id",
                     "match_redacted", "start_offset", "entropy", "confidence")
 
@@ -77,15 +78,27 @@ def mask_config_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.select("entry_id", "key_name", F.expr(mask_sql("value")).alias("value_masked"))
 
 
+def redacted_values(config: DataFrame) -> DataFrame:
+    """Adds ``value_redacted`` and ``n_redactions`` to configuration entries.
+
+    An entry is scanned as its ``key=value`` line.  A credential in the key's
+    name is masked there, so what the key becomes alone tells where the value
+    begins.  Should a secret reach from the key into the value, the whole value
+    is masked."""
+    lines = config.withColumn("_line", entry_line()).withColumn("_key", F.concat("key_name", F.lit("=")))
+    red = redact_text(lines, "_line", out="_line_redacted", rules=REGISTRY_RULES)
+    red = redact_text(red, "_key", out="_key_redacted", count_col="_key_redactions", rules=REGISTRY_RULES)
+    apart = F.col("_line_redacted").startswith(F.col("_key_redacted"))
+    value = F.when(apart, F.expr("substring(_line_redacted, char_length(_key_redacted) + 1)")).otherwise(F.expr(mask_sql("value")))
+    return red.withColumn("value_redacted", F.when(F.col("value").isNotNull(), value)).withColumn(
+        "n_redactions", F.when(F.col("value").isNull(), 0).when(
+            apart, F.col("n_redactions") - F.col("_key_redactions")).otherwise(1)).drop(
+        "_line", "_key", "_line_redacted", "_key_redacted", "_key_redactions")
+
+
 def redact_config_entries_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _config(spark, base_dir).withColumn("_line", entry_line())
-    red = redact_text(c, "_line", out="_line_redacted", rules=REGISTRY_RULES)
-    # The value starts after "key_name=" in the scanned line.
-    value_redacted = F.when(F.col("value").isNull(), F.lit(None).cast("string")).otherwise(
-        F.expr("substring(_line_redacted, char_length(key_name) + 2)")
-    )
-    return red.select("entry_id", "service", "environment", "key_name",
-                      value_redacted.alias("value_redacted"), "n_redactions")
+    return redacted_values(_config(spark, base_dir)).select(
+        "entry_id", "service", "environment", "key_name", "value_redacted", "n_redactions")
 
 
 def redact_config_entries(spark: SparkSession, base_dir: str) -> DataFrame:

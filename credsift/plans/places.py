@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from credsift.operators.components import connected_components
 from credsift.operators.report import detectors
 from credsift.operators.scan import scan_secrets
 from credsift.plans.changes import change_findings, upsert_findings
@@ -24,7 +25,7 @@ from credsift.plans.config import config_findings, normalise_environment
 from credsift.plans.logs import log_findings
 from credsift.plans.repos import file_findings, redact_source_files_frame
 from credsift.rules import Rule, rules_by_id
-from credsift.sources.sinks import materialize, new_location
+from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
 
 PLACE_COLS = ["source", "place_id", "edit_seq", "owner", "place_time", "rule_id", "match_redacted",
@@ -205,40 +206,19 @@ def leaked_and_deployed(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def owner_components(edges: DataFrame, spark: SparkSession, max_iterations: int = 100) -> DataFrame:
-    """Connected components of owners linked through shared credentials.
-
-    ``edges`` holds (owner, secret_hash) pairs: a bipartite graph.  Every
-    owner starts labelled with itself; each round a credential takes the
-    least label of its owners and each owner the least label of its
-    credentials.  Both steps are combinable aggregates, so a credential
-    shared by very many owners is reduced in parallel.  The loop stops when
-    no label changes (at most the graph's diameter in rounds).  The edges
-    and every round's labels are written under the shared work folder, which
-    cuts lineage and lets a lost executor recompute only one round."""
-    loc = new_location(spark, "components")
-    edges.select("owner", "secret_hash").distinct().write.parquet(f"{loc}/edges")
-    edges = spark.read.parquet(f"{loc}/edges")
-    labels = edges.select("owner").distinct().withColumn("label", F.col("owner"))
-    for i in range(max_iterations):
-        hash_label = edges.join(labels, "owner").groupBy("secret_hash").agg(F.min("label").alias("hl"))
-        new = edges.join(hash_label, "secret_hash").groupBy("owner").agg(F.min("hl").alias("label"))
-        path = f"{loc}/round-{i}"
-        new.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "owner").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+def owner_components(edges: DataFrame) -> DataFrame:
+    """``(owner, label)``: owners linked, also through others, by sharing a credential."""
+    mark = "\U0010FFFF"  # keeps credentials apart from owners, and after them in order
+    graph = edges.select("owner", F.concat(F.lit(mark), F.col("secret_hash")).alias("secret"))
+    return connected_components(graph).filter(~F.col("node").startswith(mark)).select(
+        F.col("node").alias("owner"), F.col("component").alias("label"))
 
 
 def secret_spread_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Owners (services, repositories, channels) grouped into clusters that
     share leaked credentials directly or transitively."""
     f = place_findings(spark, base_dir)
-    labels = owner_components(f.select("owner", "secret_hash"), spark)
+    labels = owner_components(f.select("owner", "secret_hash"))
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(size, "label").select("owner", F.col("label").alias("component"), "component_size")
 

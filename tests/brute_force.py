@@ -87,22 +87,17 @@ def findings(text: str | None, rules) -> list[dict]:
     return res
 
 
-def redact(text: str | None, rules, passes: int = 8) -> tuple[str | None, int]:
-    """Mask every secret span, suppressed generic candidates included, and
-    repeat on the result while something was masked (up to ``passes``)."""
+def redact(text: str | None, rules) -> tuple[str | None, int]:
+    """Mask the findings' secrets, and again on the result while it has any."""
     total = 0
-    for _ in range(passes):
+    while findings(text, rules):
         text, n = redact_once(text, rules)
         total += n
-        if n == 0:
-            break
     return text, total
 
 
-def redact_once(text: str | None, rules) -> tuple[str | None, int]:
-    if text is None:
-        return None, 0
-    spans = sorted((x["sc"], x["sc"] + len(x["s"])) for x in raw_matches(text, rules))
+def redact_once(text: str, rules) -> tuple[str, int]:
+    spans = sorted(f["span"] for f in findings(text, rules))
     runs: list[list[int]] = []
     for s, e in spans:
         if runs and s < runs[-1][1]:

@@ -174,7 +174,7 @@ def test_components_on_a_small_graph(spark):
         [("a", "h1"), ("b", "h1"), ("b", "h2"), ("c", "h2"), ("d", "h3"), ("e", "h4"), ("e", "h3")],
         "owner string, secret_hash string",
     )
-    labels = {r.owner: r.label for r in places.owner_components(edges, spark).collect()}
+    labels = {r.owner: r.label for r in places.owner_components(edges).collect()}
     assert labels == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d"}
 
 
