@@ -45,7 +45,8 @@ def exact_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     likely = stored(split(heads.drop("text_sha256"), ["size", "digit"]).drop("digit"), "split")
     settled, done = [likely.filter(F.col("size") <= FIRST_DIGIT)], FIRST_DIGIT
     rest = likely.filter(F.col("size") > FIRST_DIGIT).withColumn("group", F.col("keep.row")).drop("n", "keep")
-    rest = rest.join(body.select("row", F.expr(f"substring(body, {done + 1})").alias("body")), "row")
+    # The rows in question grow with the table: texts meet them by a merge at every size.
+    rest = rest.hint("merge").join(body.select("row", F.expr(f"substring(body, {done + 1})").alias("body")), "row")
     width = FIRST_DIGIT * WIDEN
     while not (settled and likely.filter(F.col("size") > done).isEmpty()):
         digits = stored(rest.withColumn("digit", F.substring("body", 1, width)).withColumn(
