@@ -36,7 +36,6 @@ HIGH_CONFIDENCE_MARKERS = (
 GENERIC_MARKERS = ("generic", "entropy")
 
 RAW_TYPE = "STRUCT<r: INT, m: STRING, s: STRING, c: INT, b: INT, sc: INT>"
-SPAN_TYPE = "STRUCT<s: INT, e: INT>"
 
 
 def _v(prefix: str) -> str:
@@ -209,41 +208,60 @@ def any_hit_sql(hits: str) -> str:
     return f"coalesce(array_contains({hits}, true), false)"
 
 
+def _packed(x: str) -> str:
+    """A whole number as four bytes.
+
+    ``aggregate`` copies arrays in its state at every step, but not bytes, so
+    running values are gathered in a BINARY and read with ``_unpacked``."""
+    return f"unhex(lpad(hex({x}), 8, '0'))"
+
+
+def _unpacked(values: str, i: str) -> str:
+    return f"CAST(conv(hex(substring({values}, 4 * ({i}) + 1, 4)), 16, 10) AS INT)"
+
+
 def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str, hits: str | None = None) -> str:
     """All matches of one rule as ARRAY<RAW_TYPE>, with char and byte starts."""
     p = lit(rule.java_pattern())
     g, m, x, s, a = _v("g"), _v("m"), _v("x"), _v("s"), _v("a")
+    ps, w, i = _v("ps"), _v("w"), _v("i")
+    matches = f"regexp_extract_all({t}, {p}, 0)"
     if rule.secret_group:
-        # The group is read from each (short) match rather than from a third
-        # pass over the whole text: a match re-matches itself from its start
-        # with the same groups.
-        secret = f"coalesce(nullif(regexp_extract({m}, {p}, {rule.secret_group}), ''), {m})"
+        # Groups are taken from the whole text, as a pattern may look at what
+        # follows the match.
+        found = (
+            f"zip_with({matches}, regexp_extract_all({t}, {p}, {rule.secret_group}), "
+            f"({m}, {s}) -> named_struct('m', {m}, 's', coalesce(nullif({s}, ''), {m})))"
+        )
     else:
-        secret = m
-    pairs = (
-        f"zip_with(split({t}, {p}, -1), regexp_extract_all({t}, {p}, 0), "
-        f"({g}, {m}) -> named_struct('g', {g}, 'm', {m}, 's', CASE WHEN {m} IS NULL THEN NULL ELSE {secret} END))"
-    )
+        found = f"transform({matches}, {m} -> named_struct('m', {m}, 's', {m}))"
+    pairs = f"zip_with(split({t}, {p}, -1), {found}, ({g}, {s}) -> named_struct('g', {g}, 'm', {s}.m, 's', {s}.s))"
     start_c = f"{a}.c + char_length({x}.g)"
+    at_c, at_b = _unpacked(w, f"2 * {i}"), _unpacked(w, f"2 * {i} + 1")
     # The secret's start: it ends where the match ends for every shipped
     # rule; other rules fall back to its first occurrence in the match.
-    secret_start = (
-        f"{start_c} + CASE WHEN endswith({x}.m, {x}.s) THEN char_length({x}.m) - char_length({x}.s) "
+    inside = (
+        f"CASE WHEN endswith({x}.m, {x}.s) THEN char_length({x}.m) - char_length({x}.s) "
         f"ELSE greatest(locate({x}.s, {x}.m) - 1, 0) END"
     )
     item = (
-        f"named_struct('r', {idx}, 'm', {x}.m, 's', {x}.s, 'c', {start_c}, "
-        f"'b', {a}.b + octet_length({x}.g), 'sc', {secret_start})"
+        f"named_struct('r', {idx}, 'm', {x}.m, 's', {x}.s, 'c', {at_c}, "
+        f"'b', {at_b}, 'sc', {at_c} + {inside})"
     )
     empty = f"CAST(array() AS ARRAY<{RAW_TYPE}>)"
     walk = (
-        f"aggregate({pairs}, named_struct('c', 0, 'b', 0, 'out', {empty}), "
+        f"aggregate({ps}, named_struct('c', 0, 'b', 0, 'out', X''), "
         f"({a}, {x}) -> named_struct("
         f"'c', {a}.c + char_length({x}.g) + coalesce(char_length({x}.m), 0), "
         f"'b', {a}.b + octet_length({x}.g) + coalesce(octet_length({x}.m), 0), "
-        f"'out', CASE WHEN {x}.m IS NULL THEN {a}.out ELSE concat({a}.out, array({item})) END), "
+        f"'out', concat({a}.out, {_packed(start_c)}, {_packed(f'{a}.b + octet_length({x}.g)')})), "
         f"{a} -> {a}.out)"
     )
+    # The last gap has no match after it.
+    walk = (
+        f"element_at(transform(array({pairs}), {ps} -> element_at(transform(array({walk}), {w} -> "
+        f"transform(slice({ps}, 1, size({ps}) - 1), ({x}, {i}) -> {item})), 1)), 1)"
+    )
     guard = f"element_at({hits}, {idx + 1})" if hits else f"{gate_sql(rule, t, lt)} AND {t} RLIKE {p}"
     return f"CASE WHEN {guard} THEN {walk} ELSE {empty} END"
 
@@ -259,28 +277,47 @@ def _in(idx: list[int], r: str) -> str:
     return f"{r} IN ({', '.join(str(i) for i in idx)})"
 
 
+def _ends_before_sql(v: str, end: str) -> str:
+    """Packed: for each element of ``v``, the greatest ``end`` of those before it."""
+    a, x = _v("a"), _v("x")
+    return (
+        f"aggregate({v}, named_struct('top', 0, 'out', X''), ({a}, {x}) -> named_struct("
+        f"'top', greatest({a}.top, {end.format(x=x)}), 'out', concat({a}.out, {_packed(a + '.top')})), {a} -> {a}.out)"
+    )
+
+
+def _starts_after_sql(v: str, counts: str) -> str:
+    """Packed, last element first: where the next secret that ``counts`` starts."""
+    a, x = _v("a"), _v("x")
+    start = f"CASE WHEN {counts.format(x=x)} THEN {x}.sc ELSE {a}.next END"
+    return (
+        f"aggregate(reverse({v}), named_struct('next', {2**31 - 1}, 'out', X''), ({a}, {x}) -> "
+        f"named_struct('next', {start}, 'out', concat({a}.out, {_packed(a + '.next')})), {a} -> {a}.out)"
+    )
+
+
 def redact_runs_sql(text: str, spans: str) -> str:
     """Replace each maximal run of overlapping [s, e) character spans of
     ``text`` by the mask of the text it covers.
 
     Returns STRUCT<text: STRING, n: INT>, n being the number of runs."""
-    a, x, rr, b, q = _v("a"), _v("x"), _v("rr"), _v("b"), _v("q")
-    empty = f"CAST(array() AS ARRAY<{SPAN_TYPE}>)"
-    close = f"concat({a}.runs, array(named_struct('s', {a}.cs, 'e', {a}.ce)))"
+    x, rr, i, q, sp, ends, heads = (_v(n) for n in ("x", "rr", "i", "q", "sp", "ends", "heads"))
+    # A run starts at a span that none before it reaches into, and ends where
+    # the spans before the next run's start end.
+    starts = f"filter(transform({sp}, ({x}, {i}) -> named_struct('s', {x}.s, 'e', {_unpacked(ends, i)})), {x} -> {x}.e <= {x}.s)"
+    last = f"array_max(transform({sp}, {x} -> {x}.e))"
     runs = (
-        f"aggregate(array_sort({spans}), named_struct('runs', {empty}, 'cs', -1, 'ce', -1), "
-        f"({a}, {x}) -> CASE "
-        f"WHEN {a}.cs < 0 THEN named_struct('runs', {a}.runs, 'cs', {x}.s, 'ce', {x}.e) "
-        f"WHEN {x}.s < {a}.ce THEN named_struct('runs', {a}.runs, 'cs', {a}.cs, 'ce', greatest({a}.ce, {x}.e)) "
-        f"ELSE named_struct('runs', {close}, 'cs', {x}.s, 'ce', {x}.e) END, "
-        f"{a} -> CASE WHEN {a}.cs < 0 THEN {a}.runs ELSE {close} END)"
+        f"element_at(transform(array(array_sort({spans})), {sp} -> "
+        f"element_at(transform(array({_ends_before_sql(sp, '{x}.e')}), {ends} -> "
+        f"element_at(transform(array({starts}), {heads} -> transform({heads}, ({x}, {i}) -> named_struct('s', {x}.s, "
+        f"'e', CASE WHEN {i} + 1 < size({heads}) THEN {heads}[{i} + 1].e ELSE {last} END))), 1)), 1)), 1)"
     )
     piece = f"substring({text}, {q}.s + 1, {q}.e - {q}.s)"
+    after = f"CASE WHEN {i} = 0 THEN 0 ELSE {rr}[{i} - 1].e END"
     build = (
-        f"aggregate({rr}, named_struct('p', 0, 'out', ''), "
-        f"({b}, {q}) -> named_struct('p', {q}.e, 'out', concat({b}.out, "
-        f"substring({text}, {b}.p + 1, {q}.s - {b}.p), {mask_sql(piece)})), "
-        f"{b} -> concat({b}.out, substring({text}, {b}.p + 1)))"
+        f"concat(array_join(transform({rr}, ({q}, {i}) -> "
+        f"concat(substring({text}, {after} + 1, {q}.s - {after}), {mask_sql(piece)})), ''), "
+        f"substring({text}, element_at({rr}, -1).e + 1))"
     )
     return (
         f"element_at(transform(array({runs}), {rr} -> "
@@ -289,7 +326,12 @@ def redact_runs_sql(text: str, spans: str) -> str:
 
 
 def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, hits: str | None = None) -> str:
-    """Matches of every rule that pass their floors and are not suppressed.
+    """Matches of every rule that pass their floors and are not suppressed,
+    in the order of their secrets.
+
+    Once sorted, a secret overlaps another one exactly if an earlier one
+    reaches into it or the next one starts inside it, so matches are never
+    compared pair by pair.
 
     ARRAY<STRUCT<r, m, s, c, b, sc, sl, h>>: rule index, match, secret,
     match start (chars, bytes), secret start and length (chars), entropy."""
@@ -312,24 +354,30 @@ def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, h
             floors.append(f"WHEN {f}.r = {i} THEN {' AND '.join(cond)}")
     if floors:
         scored = f"filter({scored}, {f} -> CASE {' '.join(floors)} ELSE true END)"
+    left, right = _v("l"), _v("r")
+    scored = f"array_sort({scored}, ({left}, {right}) -> {left}.sc - {right}.sc)"
     generic = [i for i, r in enumerate(rules) if r.is_generic]
     if not generic or not suppress:
         return scored
-    v, k, o = _v("v"), _v("k"), _v("o")
+    v, k, i, near = _v("v"), _v("k"), _v("i"), _v("n")
+    named = "NOT " + _in(generic, "{x}.r")
+    reach = f"CASE WHEN {named} THEN {{x}}.sc + {{x}}.sl ELSE 0 END"
     overlaps = (
-        f"exists({v}, {o} -> NOT {_in(generic, o + '.r')} "
-        f"AND {o}.sc < {k}.sc + {k}.sl AND {k}.sc < {o}.sc + {o}.sl)"
+        f"({_unpacked(near + '.ends', i)} > {k}.sc "
+        f"OR {_unpacked(near + '.starts', f'size({v}) - 1 - {i}')} < {k}.sc + {k}.sl)"
     )
+    neighbours = f"named_struct('ends', {_ends_before_sql(v, reach)}, 'starts', {_starts_after_sql(v, named)})"
     return (
-        f"element_at(transform(array({scored}), {v} -> "
-        f"filter({v}, {k} -> NOT {_in(generic, k + '.r')} OR NOT {overlaps})), 1)"
+        f"element_at(transform(array({scored}), {v} -> CASE WHEN size({v}) < 2 THEN {v} ELSE "
+        f"element_at(transform(array({neighbours}), {near} -> "
+        f"filter({v}, ({k}, {i}) -> NOT {_in(generic, k + '.r')} OR NOT {overlaps})), 1) END), 1)"
     )
 
 
 FINDING_FIELDS = ("rule_id", "description", "match_redacted", "start_offset", "entropy", "confidence")
 EXTRA_FIELDS = ("match_bytes", "secret_hash", "secret_start", "secret_end", "match_char_start",
                 "match_char_end", "has_end_line", "secret_bytes", "entropy_raw",
-                "secret_has_letter", "secret_has_digit")
+                "secret_has_letter", "secret_has_digit", "line", "column_no")
 
 
 def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (),
@@ -347,7 +395,7 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
     if offsets not in ("true", "first"):
         raise ValueError("offsets must be 'true' or 'first'")
     valid = _valid_matches_sql(t, rules, hits=hits)
-    vs, f, o = _v("vs"), _v("f"), _v("o")
+    vs, f, o, i, ends = _v("vs"), _v("f"), _v("o"), _v("i"), _v("ends")
     rid = _by_rule([lit(r.rule_id) for r in rules], f + ".r")
     desc = _by_rule([lit(r.description) for r in rules], f + ".r")
     tiers = [confidence_tier(r.rule_id) for r in rules]
@@ -376,8 +424,8 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
     own = f"replace({f}.m, {f}.s, {mask_sql(f + '.s')})"
     crowded = f"replace(({redact_runs_sql(f + '.m', spans)}).text, {f}.s, {mask_sql(f + '.s')})"
     match_redacted = (
-        f"CASE WHEN size({vs}) = 1 OR NOT exists({vs}, {o} -> NOT ({o}.r = {f}.r AND {o}.c = {f}.c) "
-        f"AND {o}.sc < {f}.c + {mlen} AND {f}.c < {o}.sc + {o}.sl) THEN {own} ELSE {crowded} END"
+        f"CASE WHEN {_unpacked(ends, i)} > {f}.c OR (CASE WHEN {i} + 1 < size({vs}) THEN {vs}[{i} + 1].sc < {f}.c + {mlen} "
+        f"ELSE false END) THEN {crowded} ELSE {own} END"
     )
     if offsets == "true":
         start = f"{f}.b"
@@ -403,11 +451,13 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
         "entropy_raw": f"{f}.h",
         "secret_has_letter": f"{f}.s RLIKE '[A-Za-z]'",
         "secret_has_digit": f"{f}.s RLIKE '[0-9]'",
+        "line": f"char_length(left({t}, {f}.c)) - char_length(replace(left({t}, {f}.c), '\\n', '')) + 1",
+        "column_no": f"char_length(substring_index(left({t}, {f}.c), '\\n', -1)) + 1",
     }
     fields += [f"'{e}', {extra_sql[e]}" for e in extras]
     return (
-        f"element_at(transform(array({valid}), {vs} -> "
-        f"transform({vs}, {f} -> named_struct({', '.join(fields)}))), 1)"
+        f"element_at(transform(array({valid}), {vs} -> element_at(transform(array({_ends_before_sql(vs, '{x}.sc + {x}.sl')}), {ends} -> "
+        f"transform({vs}, ({f}, {i}) -> named_struct({', '.join(fields)}))), 1)), 1)"
     )
 
 
