@@ -7,9 +7,9 @@ feed, and never shuffled: every job below works on findings (keyed by
 file, version and credential digest) and on small per-version rows.
 
 Merging the feed is order-independent: per file the change with the
-greatest (changed_at, change_id) decides, which is an associative,
-idempotent reduction.  Applying the feed in batches, late changes
-included, or applying a batch twice gives the same result.
+greatest (changed_at, change_id) decides.  ``merge_findings`` keeps that
+change beside the findings, deletes included, so applying the feed in
+batches, late changes included, or a batch twice gives the same result.
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ from credsift.sources.tables import read_table
 FINDING_COLS = ["rule_id", "match_redacted", "start_offset", "entropy", "confidence"]
 
 
+DECIDED = ["file_id", "change_id", "op", "changed_at"]
+
+
 def deciders(changes: DataFrame) -> DataFrame:
-    """Per file_id, the deciding change: (file_id, change_id, op, repo_id,
-    path, changed_at) of the greatest (changed_at, change_id)."""
-    order = F.struct("changed_at", "change_id")
-    pick = F.max_by(F.struct("change_id", "op", "repo_id", "path", "changed_at"), order)
+    """Per file_id, its change with the greatest (changed_at, change_id)."""
+    pick = F.max_by(F.struct(*DECIDED[1:]), F.struct("changed_at", "change_id"))
     return changes.groupBy("file_id").agg(pick.alias("_d")).select("file_id", "_d.*")
 
 
@@ -43,29 +44,35 @@ def change_findings(changes: DataFrame, rules=REGISTRY_RULES, extras: tuple[str,
     return raw.dropDuplicates(["change_id", "start_offset", "rule_id"])
 
 
+def merge_findings(findings: DataFrame, decided: DataFrame | None, changes: DataFrame, rules=REGISTRY_RULES,
+                   extras: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch of changes into a file findings table.
+
+    ``findings`` has file_id, repo_id, path, change_id (NULL for the snapshot)
+    and the finding columns; ``decided`` is the deciding change of each file
+    changed so far (None at first).  Returns both as they are after the batch.
+    Files whose deciding change is a delete have no findings; others have those
+    of the deciding change's content, and unchanged files keep theirs."""
+    news = changes.select(*DECIDED)
+    decided = deciders(news if decided is None else decided.unionByName(news))
+    columns = ["file_id", "repo_id", "path", "change_id", *FINDING_COLS, *extras]
+    by = decided.select("file_id", F.col("change_id").alias("_by"))
+    kept = findings.join(by, "file_id", "left").filter("_by IS NULL OR _by = change_id")
+    live = decided.filter(F.col("op") != "delete").select("file_id", "change_id")
+    fresh = change_findings(changes, rules, extras).join(live, ["file_id", "change_id"], "left_semi")
+    merged = kept.select(*columns).unionByName(fresh.select(*columns))
+    return merged.dropDuplicates(["file_id", "start_offset", "rule_id"]), decided
+
+
 def upsert_findings(snapshot_findings: DataFrame, changes: DataFrame, rules=REGISTRY_RULES,
                     extras: tuple[str, ...] = ()) -> DataFrame:
-    """Apply a change feed to a file findings table.
-
-    ``snapshot_findings`` has file_id, repo_id, path and the finding
-    columns.  Files whose deciding change is a delete lose their findings;
-    added or modified files take the findings of the deciding change's
-    content, repo_id and path; other files keep theirs (change_id NULL)."""
-    d = deciders(changes)
-    kept = snapshot_findings.join(d.select("file_id"), "file_id", "left_anti").select(
-        "file_id", "repo_id", "path", F.lit(None).cast("long").alias("change_id"), *FINDING_COLS, *extras
-    )
-    live = d.filter(F.col("op") != "delete").select("file_id", "change_id")
-    fresh = change_findings(changes, rules, extras).join(live, ["file_id", "change_id"], "left_semi").select(
-        "file_id", "repo_id", "path", "change_id", *FINDING_COLS, *extras
-    )
-    return kept.unionByName(fresh)
+    """The findings of a snapshot's files after a whole change feed."""
+    start = snapshot_findings.withColumn("change_id", F.lit(None).cast("long"))
+    return merge_findings(start, None, changes, rules, extras)[0]
 
 
 def _inputs(spark, base_dir):
-    files = read_table(spark, base_dir, "source_files")
-    changes = read_table(spark, base_dir, "file_changes").dropDuplicates(["change_id"])
-    return files, changes
+    return read_table(spark, base_dir, "source_files"), read_table(spark, base_dir, "file_changes")
 
 
 def upsert_file_findings_frame(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,11 +92,10 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         "file_id", "repo_id", "path", "content",
         F.lit(None).cast("long").alias("last_change_id"), F.col("committed_at").alias("updated_at"),
     )
-    order = F.struct("changed_at", "change_id")
-    pick = F.max_by(F.struct("change_id", "op", "repo_id", "path", "content", "changed_at"), order)
-    latest = changes.groupBy("file_id").agg(pick.alias("_d")).select("file_id", "_d.*")
+    latest = deciders(changes)
     untouched = snap.join(latest.select("file_id"), "file_id", "left_anti")
-    changed = latest.filter(F.col("op") != "delete").select(
+    live = latest.filter(F.col("op") != "delete").select("change_id")
+    changed = changes.join(live, "change_id", "left_semi").dropDuplicates(["change_id"]).select(
         "file_id", "repo_id", "path", "content", F.col("change_id").alias("last_change_id"),
         F.col("changed_at").alias("updated_at"),
     )
@@ -123,7 +129,7 @@ def versions(files: DataFrame, changes: DataFrame) -> DataFrame:
     ch = changes.select(
         "file_id", F.struct(F.lit(1).alias("k"), F.col("changed_at").alias("t"), F.col("change_id").alias("c")).alias("vkey"),
         F.col("changed_at").alias("vtime"), "change_id", "op", "repo_id",
-    )
+    ).dropDuplicates(["change_id"])
     return snap.unionByName(ch)
 
 
@@ -169,6 +175,18 @@ def _with_neighbours(v: DataFrame, partitions: int | None = None) -> DataFrame:
     return out.select(*v.columns, prev.alias("prev_vkey"), nxt.alias("next_vkey"))
 
 
+def code_leak_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every credential still in the current files, with its line and column
+    and the repository and team that have to remove it."""
+    files, changes = _inputs(spark, base_dir)
+    place = ("line", "column_no")
+    current = upsert_findings(file_findings(files, extras=place), changes, extras=place)
+    repos = read_table(spark, base_dir, "repos").select("repo_id", "org", "name", "owner_team")
+    return current.join(repos, "repo_id", "left").select(
+        "file_id", "path", "repo_id", "org", "name", "owner_team", "rule_id", "start_offset", *place,
+        "match_redacted", "confidence")
+
+
 def leak_lifetimes(files: DataFrame, changes: DataFrame) -> DataFrame:
     """Per (file_id, secret_hash, rule_id) ever held: introduced_at,
     removed_at (first later version not holding it), still_present, and the

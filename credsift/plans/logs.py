@@ -6,9 +6,9 @@ of its first arrival.  Deduplicating the whole table would shuffle every
 message; instead
 
 * ``first_arrivals`` keeps one small row per line_id (no message), and
-* ``log_findings`` scans every stored row in place (narrow) and keeps only
-  findings of the first-arriving copy, so only findings and a few small
-  columns per line ever cross a shuffle.
+* ``log_findings`` scans every stored row in place (narrow), writes the masked
+  findings, and looks for the first copy of those lines only, so clean lines
+  never cross a shuffle.
 
 ``payments-gateway`` holds about a tenth of the rows: every aggregation
 below is keyed on line_id first (uniform) or combines map-side, so the hot
@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 from credsift.operators.report import detectors
 from credsift.operators.scan import scan_secrets
 from credsift.plans.common import REGISTRY_RULES, ratio
+from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
 
 LINE_ATTRS = ["ingested_at", "emitted_at", "service", "host", "level", "trace_id"]
@@ -44,8 +45,10 @@ def log_findings(logs: DataFrame, rules=REGISTRY_RULES, extras: tuple[str, ...]
     Columns: line_id, service, host, emitted_at, ingested_at, level,
     trace_id, rule_id, match_redacted, start_offset, entropy, confidence,
     plus ``extras``."""
-    lines = first_arrivals(logs) if lines is None else lines
     raw = scan_secrets(logs, "message", ["line_id", "ingested_at"], rules, extras=extras)
+    if lines is None:
+        raw = materialize(raw, logs.sparkSession, "log_matches")
+        lines = first_arrivals(logs.join(raw.select("line_id").distinct(), "line_id", "left_semi"))
     raw = raw.withColumnRenamed("ingested_at", "_copy_ingested_at")
     joined = raw.join(lines, "line_id").filter(F.col("_copy_ingested_at") == F.col("ingested_at"))
     out = joined.drop("_copy_ingested_at").dropDuplicates(["line_id", "start_offset", "rule_id"])
@@ -72,11 +75,11 @@ def lines_with_counts(logs: DataFrame, rules=REGISTRY_RULES) -> DataFrame:
 
 
 def scan_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Findings table of the log table, each line scanned once."""
+    """Findings table of the log table, each line counted once, written and read back."""
     logs = read_table(spark, base_dir, "log_lines")
-    f = log_findings(logs)
-    return f.select("line_id", "service", "host", "emitted_at", "ingested_at",
-                    "rule_id", "match_redacted", "start_offset", "entropy", "confidence")
+    f = log_findings(logs).select("line_id", "service", "host", "emitted_at", "ingested_at",
+                                  "rule_id", "match_redacted", "start_offset", "entropy", "confidence")
+    return materialize(f, spark, "log_findings")
 
 
 def flag_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,10 +109,7 @@ def leaking_lines_by_service(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _leaking_line_attrs(spark: SparkSession, base_dir: str) -> DataFrame:
-    logs = read_table(spark, base_dir, "log_lines")
-    lines = first_arrivals(logs)
-    leaking = log_findings(logs, lines=lines).select("line_id").distinct()
-    return lines.join(leaking, "line_id", "left_semi")
+    return log_findings(read_table(spark, base_dir, "log_lines")).dropDuplicates(["line_id"])
 
 
 def top_leaking_services(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:

@@ -32,30 +32,31 @@ PLACE_COLS = ["source", "place_id", "edit_seq", "owner", "place_time", "rule_id"
               "start_offset", "entropy", "confidence"]
 
 
-def place_findings(spark: SparkSession, base_dir: str, extras: tuple[str, ...] = ("secret_hash",)) -> DataFrame:
+def place_findings(spark: SparkSession, base_dir: str, extras: tuple[str, ...] = ("secret_hash",),
+                   rules=REGISTRY_RULES) -> DataFrame:
     """Findings of all four sources in one frame.
 
     Columns: source ('logs', 'files', 'chat', 'config'), place_id, edit_seq
     (chat only), owner ('service:..', 'repo:..', 'channel:..'), place_time,
     then the finding columns and ``extras``."""
     ex = list(extras)
-    logs = log_findings(read_table(spark, base_dir, "log_lines"), extras=extras).select(
+    logs = log_findings(read_table(spark, base_dir, "log_lines"), rules, extras=extras).select(
         F.lit("logs").alias("source"), F.col("line_id").alias("place_id"),
         F.lit(None).cast("int").alias("edit_seq"), F.concat(F.lit("service:"), "service").alias("owner"),
         F.col("emitted_at").alias("place_time"), *PLACE_COLS[5:], *ex,
     )
-    files = file_findings(read_table(spark, base_dir, "source_files"), extras=extras).select(
+    files = file_findings(read_table(spark, base_dir, "source_files"), rules, extras=extras).select(
         F.lit("files").alias("source"), F.col("file_id").alias("place_id"),
         F.lit(None).cast("int").alias("edit_seq"),
         F.concat(F.lit("repo:"), F.col("repo_id").cast("string")).alias("owner"),
         F.col("committed_at").alias("place_time"), *PLACE_COLS[5:], *ex,
     )
-    chat = chat_findings(read_table(spark, base_dir, "chat_messages"), extras=extras).select(
+    chat = chat_findings(read_table(spark, base_dir, "chat_messages"), rules, extras=extras).select(
         F.lit("chat").alias("source"), F.col("msg_id").alias("place_id"), "edit_seq",
         F.concat(F.lit("channel:"), "channel").alias("owner"),
         F.col("sent_at").alias("place_time"), *PLACE_COLS[5:], *ex,
     )
-    config = config_findings(read_table(spark, base_dir, "config_entries"), extras=extras).select(
+    config = config_findings(read_table(spark, base_dir, "config_entries"), rules, extras=extras).select(
         F.lit("config").alias("source"), F.col("entry_id").alias("place_id"),
         F.lit(None).cast("int").alias("edit_seq"), F.concat(F.lit("service:"), "service").alias("owner"),
         F.col("captured_at").alias("place_time"), *PLACE_COLS[5:], *ex,
@@ -284,7 +285,7 @@ def live_credentials(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("config").alias("source"), F.col("entry_id").alias("place_id"),
         F.concat(F.lit("service:"), "service").alias("owner"), "secret_hash", "rule_id", "confidence")
     files = read_table(spark, base_dir, "source_files")
-    changes = read_table(spark, base_dir, "file_changes").dropDuplicates(["change_id"])
+    changes = read_table(spark, base_dir, "file_changes")
     cur_files = upsert_findings(file_findings(files, extras=("secret_hash",)), changes,
                                 extras=("secret_hash",)).select(
         F.lit("files").alias("source"), F.col("file_id").alias("place_id"),

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from credsift.plans.common import REGISTRY_RULES
 from credsift.plans.logs import log_findings
+from credsift.plans.places import place_findings
 from credsift.rules import Rule, capture_groups, to_java
 from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
@@ -90,21 +91,29 @@ def load_ruleset(spark: SparkSession, table: DataFrame) -> LoadedRuleset:
     return LoadedRuleset(tuple(accepted), spark.createDataFrame(report, REPORT_SCHEMA))
 
 
+def publish_ruleset(spark: SparkSession, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the accepted rules' current versions as a table for scans, and the
+    report on every rule, which tells why the others are held back."""
+    loaded = load_ruleset(spark, table)
+    report = materialize(loaded.report, spark, "rule_report")
+    accepted = current_versions(table).join(report.filter("status = 'accepted'").select("rule_id"), "rule_id", "left_semi")
+    return materialize(accepted, spark, "accepted_rules"), report
+
+
 def validate_scan_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report per rule: current version, accepted or rejected, and why."""
-    return load_ruleset(spark, read_table(spark, base_dir, "scan_rules")).report
+    return publish_ruleset(spark, read_table(spark, base_dir, "scan_rules"))[1]
 
 
-def publish_ruleset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the accepted rules' current versions as a table for scans."""
-    loaded = load_ruleset(spark, read_table(spark, base_dir, "scan_rules"))
-    ids = [r.rule_id for r in loaded.rules]
-    table = current_versions(read_table(spark, base_dir, "scan_rules")).filter(F.col("rule_id").isin(ids))
-    return materialize(table, spark, "accepted_rules")
+def full_ruleset_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logs, files, chat and configuration scanned with the whole ``default_rules`` table."""
+    rules = load_ruleset(spark, read_table(spark, base_dir, "default_rules")).rules
+    return place_findings(spark, base_dir, (), rules)
 
 
 def custom_log_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    loaded = load_ruleset(spark, read_table(spark, base_dir, "scan_rules"))
+    published, _ = publish_ruleset(spark, read_table(spark, base_dir, "scan_rules"))
+    loaded = load_ruleset(spark, published)
     if not loaded.rules:
         raise ValueError("the ruleset table has no accepted rules")
     logs = read_table(spark, base_dir, "log_lines")

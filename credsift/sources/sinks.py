@@ -18,8 +18,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared work folder named by the session.
 
     ``spark.checkpoint.dir`` first, then the SparkContext's checkpoint
-    directory, then a folder under the SQL warehouse directory (shared
-    storage on a cluster as well)."""
+    directory.  Without either the job fails: any other folder may be local to
+    one machine, and the rest of the cluster would miss its files."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         try:
@@ -27,10 +27,7 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = f"{warehouse.rstrip('/')}/credsift-work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return base.rstrip("/")
 
 

@@ -102,6 +102,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("updated_at", T.TimestampType()),
     ]),
 }
+SCHEMAS["default_rules"] = SCHEMAS["scan_rules"]
 
 
 def table_path(base_dir: str, name: str) -> str:

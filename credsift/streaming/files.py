@@ -59,10 +59,9 @@ class FileFindingsMerge:
         write_batch(start, f"{self.path}/findings", SNAPSHOT_BATCH)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.dropDuplicates(["change_id"])
-        d = deciders(changes).select(*DECIDER_SCHEMA.fieldNames())
+        d = deciders(batch)
         live = d.filter(F.col("op") != "delete").select("file_id", "change_id")
-        fresh = change_findings(changes, self.rules).join(live, ["file_id", "change_id"], "left_semi")
+        fresh = change_findings(batch, self.rules).join(live, ["file_id", "change_id"], "left_semi")
         write_batch(fresh.select(*TABLE_SCHEMA.fieldNames()), f"{self.path}/findings", batch_id)
         write_batch(d, f"{self.path}/deciders", batch_id)
 

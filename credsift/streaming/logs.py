@@ -1,18 +1,15 @@
 """Streaming jobs over the log stream.
 
 The log stream delivers at least once: a line may arrive twice in one
-micro-batch or again hours later.  Each micro-batch keeps a line's earliest
-copy within the batch and drops lines already seen by earlier batches; the
-seen line ids are kept, per batch, under the sink's state folder.  Lookups
-of seen ids are bounded by ``horizon_days`` of ingestion time through the
-``ingest_day`` partitioning, so state reads stay proportional to the
-redelivery window rather than to the whole history.
+micro-batch or again at any later time.  Each micro-batch keeps a line's
+earliest copy and drops lines that an earlier batch has written.  The sinks
+themselves tell which: a copy of a line without findings has none either, so
+the findings sink needs no other memory, and the quarantine and clean sinks
+hold every line.  Only their ``line_id`` column is read.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +20,6 @@ from credsift.plans.common import REGISTRY_RULES
 from credsift.plans.logs import first_arrivals, log_findings
 from credsift.streaming.scan import earlier_batches, read_batches, write_batch
 
-SEEN_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("ingest_day", T.DateType()),
-])
-
 FINDINGS_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("service", T.StringType()),
@@ -61,49 +53,22 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _utc_day(col):
-    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
-
-
-def new_lines(batch: DataFrame, batch_id: int, seen_path: str, horizon_days: int,
-              lines: DataFrame | None = None) -> DataFrame:
-    """First copies of lines not seen by earlier micro-batches.  ``lines``
-    may pass in the batch's first arrivals when the caller has them."""
-    spark = batch.sparkSession
-    lines = first_arrivals(batch) if lines is None else lines
-    lo = lines.agg(F.min("ingested_at")).first()[0]
-    # Only days within the redelivery horizon are read (partition pruning).
-    where = None if lo is None else F.col("ingest_day") >= F.lit((lo - dt.timedelta(days=horizon_days)).date())
-    seen = earlier_batches(spark, seen_path, batch_id, SEEN_SCHEMA, where)
-    return lines.join(seen.select("line_id"), "line_id", "left_anti")
-
-
-def _remember(lines: DataFrame, seen_path: str, batch_id: int) -> None:
-    write_batch(lines.select("line_id", _utc_day(F.col("ingested_at")).alias("ingest_day")), seen_path, batch_id,
-                partition_by=["ingest_day"])
+def _written(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Ids of the lines that earlier micro-batches have written to a sink."""
+    return earlier_batches(spark, path, batch_id, schema).select("line_id")
 
 
 class LogFindingsSink:
-    """foreachBatch target: append findings of newly seen log lines.
+    """foreachBatch target: append findings of newly seen log lines to ``path/findings``."""
 
-    ``path/findings`` holds the findings, ``path/seen`` the line ids."""
-
-    def __init__(self, path: str, rules=REGISTRY_RULES, horizon_days: int = 7):
+    def __init__(self, path: str, rules=REGISTRY_RULES):
         self.path = path.rstrip("/")
         self.rules = rules
-        self.horizon_days = horizon_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch's lines (ids and attributes, no message) are used three
-        # times: for the horizon, the new lines and their findings.
-        lines = first_arrivals(batch).persist()
-        try:
-            fresh = new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days, lines)
-            f = log_findings(batch, self.rules, lines=fresh).select(*FINDINGS_SCHEMA.fieldNames())
-            write_batch(f, f"{self.path}/findings", batch_id)
-            _remember(fresh, f"{self.path}/seen", batch_id)
-        finally:
-            lines.unpersist()
+        known = _written(batch.sparkSession, f"{self.path}/findings", batch_id, FINDINGS_SCHEMA)
+        f = log_findings(batch, self.rules).join(known, "line_id", "left_anti")
+        write_batch(f.select(*FINDINGS_SCHEMA.fieldNames()), f"{self.path}/findings", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, f"{self.path}/findings", FINDINGS_SCHEMA)
@@ -115,19 +80,15 @@ class QuarantineSink:
     otherwise.  Messages are redacted where they are read, before any
     shuffle, so only masked text leaves the scan."""
 
-    def __init__(self, path: str, rules=REGISTRY_RULES, horizon_days: int = 7):
+    def __init__(self, path: str, rules=REGISTRY_RULES):
         self.path = path.rstrip("/")
         self.rules = rules
-        self.horizon_days = horizon_days
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = first_arrivals(batch).persist()
-        try:
-            self._split(batch, batch_id, new_lines(batch, batch_id, f"{self.path}/seen", self.horizon_days, lines))
-        finally:
-            lines.unpersist()
-
-    def _split(self, batch: DataFrame, batch_id: int, fresh: DataFrame) -> None:
+        fresh = first_arrivals(batch)
+        for sink in ("quarantine", "clean"):
+            known = _written(batch.sparkSession, f"{self.path}/{sink}", batch_id, LINES_SCHEMA)
+            fresh = fresh.join(known, "line_id", "left_anti")
         red = redact_text(batch.select("line_id", "ingested_at", "service", "message"), "message",
                           out="message_redacted", rules=self.rules)
         red = count_secrets(red, "message", rules=self.rules).drop("message")
@@ -144,7 +105,6 @@ class QuarantineSink:
             write_batch(rows.filter(~F.col("quarantined")), f"{self.path}/clean", batch_id)
         finally:
             rows.unpersist()
-        _remember(fresh, f"{self.path}/seen", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         q = read_batches(spark, f"{self.path}/quarantine", LINES_SCHEMA)

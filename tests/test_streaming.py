@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from credsift.plans.changes import upsert_findings
+from credsift.plans.changes import merge_findings, upsert_findings
 from credsift.plans.logs import log_findings
 from credsift.plans.repos import file_findings
 from credsift.sources.tables import SCHEMAS
@@ -176,3 +176,32 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
     merge(spark.createDataFrame([(1, 1, 1, "a", "add", f"k={AWS}", "c" * 40, T0)], SCHEMAS["file_changes"]), 0)
     merge(spark.createDataFrame([(1, 1, 1, "a", "add", f"k={AWS}", "c" * 40, T0)], SCHEMAS["file_changes"]), 0)
     assert merge.result(spark).count() == 1
+
+
+def test_line_redelivered_months_later_adds_nothing(spark, tmp_dir):
+    schema = SCHEMAS["log_lines"]
+    late = [_line(1, 60 * 24 * 60, f"key rotated {AWS}"), _line(2, 60 * 24 * 60, "all good")]
+    for sink in (LogFindingsSink(f"{tmp_dir}/findings"), QuarantineSink(f"{tmp_dir}/lines")):
+        sink(spark.createDataFrame(ARRIVALS[0], schema), 0)
+        before = _rows(sink.result(spark), ["line_id", "ingested_at"])
+        sink(spark.createDataFrame(late, schema), 1)
+        assert _rows(sink.result(spark), ["line_id", "ingested_at"]) == before
+
+
+def test_findings_merge_in_any_batches(spark):
+    t = dt.datetime(2026, 3, 1)
+    # Made-up files and changes: a late change, a delete and a later batch older than it.
+    files = spark.createDataFrame([(i, 10, f"{i}.env", "dotenv", "s" * 40, t, 10, f"K={AWS}") for i in (1, 2, 3)],
+                                  SCHEMAS["source_files"])
+    feed = [(100, 1, 10, "1.env", "modify", f"new {SLACK}", "c" * 40, t + dt.timedelta(hours=5)),
+            (101, 2, 10, "2.env", "delete", None, "c" * 40, t + dt.timedelta(hours=6)),
+            (102, 1, 10, "1.env", "modify", f"old {AWS}", "c" * 40, t + dt.timedelta(hours=2)),
+            (103, 2, 10, "2.env", "modify", f"old {AWS}", "c" * 40, t + dt.timedelta(hours=3))]
+    batch = lambda rows: spark.createDataFrame(rows, SCHEMAS["file_changes"])
+    cols = ["file_id", "rule_id", "start_offset"]
+    want = [(1, "slack-bot-token", 4), (3, "aws-access-token", 2)]
+    assert _rows(upsert_findings(file_findings(files), batch(feed)), cols) == want
+    table, decided = file_findings(files).withColumn("change_id", F.lit(None).cast("long")), None
+    for rows in (feed[:2], feed[2:], feed[:2]):
+        table, decided = merge_findings(table, decided, batch(rows))
+    assert _rows(table, cols) == want
