@@ -18,8 +18,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared work folder named by the session.
 
     ``spark.checkpoint.dir`` first, then the SparkContext's checkpoint
-    directory.  Without either the job fails: any other folder may be local to
-    one machine, and the rest of the cluster would miss its files."""
+    directory.  Without either, a session in local mode uses its SQL warehouse;
+    on a cluster the job fails, as any other folder may be local to one machine
+    and the others would miss its files."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         try:
@@ -27,7 +28,9 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/credsift-work"
     return base.rstrip("/")
 
 
