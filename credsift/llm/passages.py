@@ -147,7 +147,9 @@ def repeated_spans(docs: DataFrame, units: Units, pack: Callable, compare: Calla
     Ranges of text around recurring minimisers travel to their minimiser's
     bucket, packed by ``pack``; there ``compare`` finds what is repeated.
     Equal ranges that a task meets twice are settled on the spot, and one
-    copy stands for them in the bucket with row -1."""
+    copy stands for them in the bucket with row -1.  Texts are joined with all
+    columns of ``docs``: a caller that joins the result to ``docs`` again
+    reads the same shuffle, if ``docs`` is filtered to known rows as here."""
     buckets = task_count(docs.sparkSession)
     schema = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("sizes", pa.list_(pa.int32())), ("anchors", pa.list_(pa.int32())),
                         ("rows", pa.list_(pa.int64())), ("begins", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
@@ -198,7 +200,7 @@ def repeated_spans(docs: DataFrame, units: Units, pack: Callable, compare: Calla
             spans = list(zip(*found)) or [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(spans, (pa.int64(), pa.int32(), pa.int32()))], names=["row", "begin", "end"])
 
-    around = docs.select("row", "text").join(recurring(docs, units), "row")
+    around = docs.join(recurring(docs, units), "row")
     spans = around.mapInArrow(gather, RANGES).groupBy("bucket").applyInArrow(find, "row long, begin int, end int")
     return spans.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
 

@@ -146,7 +146,7 @@ def remove_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str =
     are the removed ranges and ``kept`` the other bytes, which may end inside a
     character.  Null texts count as empty.  A repeated row repeats all of its
     strings, so both copies lose them."""
-    docs, units = keyed(df, id_col, text_col), Units(window, _bytes)
+    docs, units = keyed(df, id_col, text_col).filter("row IS NOT NULL"), Units(window, _bytes)
     spans = repeated_spans(docs, units, front_coded, _repeated(units))
     ranges = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 

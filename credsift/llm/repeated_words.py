@@ -75,7 +75,7 @@ def remove_repeated_words(df: DataFrame, id_col: str = "doc_id", text_col: str =
     Consecutive runs with one minimiser travel as one string to its bucket.
     Null texts have no words.  A repeated row repeats all of its runs, so both
     copies lose them."""
-    docs = keyed(df, id_col, text_col)
+    docs = keyed(df, id_col, text_col).filter("row IS NOT NULL")
     spans = repeated_spans(docs, Units(window, _words), _pack, _repeated(window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
