@@ -2,53 +2,65 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credsift.llm.rows import keyed, task_count
 
 #: Samples in a fingerprint.
-BINS = 128
+SAMPLES = 128
+
+#: Arrivals looked at for each sample of a text, on average: none comes in one of 500 million.
+DEPTH = 20
 
 #: Ranges for each task of an ordinary shuffle: counted words take several times the room of text.
 FINER = 8
 
-
-def _uniform(bits: Column, shift: int) -> Column:
-    """A number in (0, 1) from 21 of a hash's bits."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / F.lit(float(1 << 21))
+#: Of 2**53 equally likely numbers, how many stand for at most 0, 1, 2, ... arrivals where one is expected.
+_AT_MOST = [round(2**53 * sum(1 / math.factorial(i) for i in range(k + 1)) / math.e) for k in range(17)]
 
 
 def signatures(texts: DataFrame, key: list[str], text_cols: list[str]) -> DataFrame:
     """The samples of each text's words, weighted by how often each occurs.
 
-    Consistent weighted sampling: a word's ``r`` and ``c`` are gamma-distributed
-    with shape 2 and its ``b`` is uniform, all three drawn from its hash.
-    ``level`` is the quantised log weight that two texts share when the word's
-    weights in them are close.  The least ``c / e**(r * (level - b + 1))`` wins
-    a word with a probability in proportion to its weight, in each of
-    ``BINS`` bins that words are hashed to.  A sample holds its bin and names
-    the winning word and level.  ``texts`` must be partitioned by the first key
-    column; then nothing here is shuffled."""
-    words = F.explode(F.array(*(F.struct(F.lit(i).alias("which"), F.split(c, r"[\x20\x09-\x0D]+").alias("words"))
+    Every occurrence of a word, told apart by its number, competes in each of
+    ``SAMPLES`` independent samples, and the earliest to arrive wins.  So two
+    texts agree in a sample with the probability of their weighted Jaccard
+    similarity, and a word wins in proportion to its weight.
+
+    Arrivals are a Poisson process drawn from hashes: in each round an
+    occurrence arrives once on average, each time in a random sample.  That is
+    the same as a process of its own in every sample, but late arrivals, which
+    cannot win, need not be drawn: a text gets as many rounds as bring
+    ``DEPTH`` arrivals to a sample.  A sample holds its number and names the
+    winner.  ``texts`` must be partitioned by the first key column; then
+    nothing here is shuffled."""
+    words = F.explode(F.array(*(F.struct(F.lit(i).alias("which"), F.array_remove(F.split(c, r"[\x20\x09-\x0D]+"), "").alias("words"))
                                 for i, c in enumerate(text_cols))))
     each = texts.select(*key, words.alias("t")).select(*key, F.col("t.which").alias("which"), F.col("t.words").alias("words"))
-    words = each.select(*key, "which", F.explode("words").alias("word")).filter("word != ''")
-    counts = words.groupBy(*key, "which", F.xxhash64("word").alias("term")).count()
-    hashes = counts.withColumn("one", F.xxhash64("term", F.lit(1))).withColumn("two", F.xxhash64("term", F.lit(2)))
-    gamma = lambda bits: -F.log(_uniform(F.col(bits), 0) * _uniform(F.col(bits), 21))
-    drawn = hashes.withColumn("r", gamma("one")).withColumn("c", gamma("two")).withColumn("b", _uniform(F.col("one"), 42))
-    levels = drawn.withColumn("level", F.floor(F.log("count") / F.col("r") + F.col("b")))
-    rank = F.log("c") - F.col("r") * (F.col("level") - F.col("b") + 1)
-    winners = levels.groupBy(*key, "which", F.pmod("term", F.lit(BINS)).alias("bin")).agg(F.min_by(
-        F.xxhash64("term", "level").bitwiseAND(F.lit(0xFFFF)), rank).alias("name"))
-    sample = F.shiftleft("bin", 16).bitwiseOR(F.col("name")).cast("int")
+    rounds = F.ceil(F.lit(float(DEPTH * SAMPLES)) / F.size("words"))
+    words = each.select(*key, "which", rounds.alias("rounds"), F.explode("words").alias("word"))
+    counts = words.groupBy(*key, "which", "rounds", F.xxhash64("word").alias("term")).count()
+    turns = counts.select(*key, "which", "rounds", "term", F.explode(F.sequence(F.lit(0), F.col("count") * F.col("rounds") - 1)).alias("turn"))
+    drawn = turns.select(*key, "which", F.pmod("turn", "rounds").alias("round"),
+                         F.xxhash64("term", F.pmod("turn", "rounds"), F.floor(F.col("turn") / F.col("rounds"))).alias("seed"))
+    chance = F.shiftrightunsigned("seed", 11)
+    times = F.lit(len(_AT_MOST))
+    for k, most in reversed(list(enumerate(_AT_MOST))):
+        times = F.when(chance < most, k).otherwise(times)
+    arrivals = drawn.filter(chance >= _AT_MOST[0]).select(*key, "which", "round", "seed", F.explode(F.sequence(F.lit(1), times)).alias("nth"))
+    placed = arrivals.select(*key, "which", "round", F.xxhash64("seed", "nth").alias("bits"))
+    moment = F.shiftleft("round", 51).bitwiseOR(F.shiftrightunsigned("bits", 13))
+    winners = placed.groupBy(*key, "which", F.col("bits").bitwiseAND(F.lit(SAMPLES - 1)).cast("int").alias("sample")).agg(F.min(moment).alias("first"))
+    sample = F.shiftleft("sample", 16).bitwiseOR(F.col("first").bitwiseAND(F.lit(0xFFFF)).cast("int"))
     return winners.groupBy(*key).agg(*(
         F.sort_array(F.collect_list(F.when(F.col("which") == i, sample))).alias(f"{c}_samples") for i, c in enumerate(text_cols)))
 
 
 def likeness(a: str, b: str) -> Column:
-    """The share of bins, of those that either text fills, with the same winner.
+    """The share of samples, of those that either text has, with the same winner.
     Two texts without words are alike."""
     filled = F.array_union(F.transform(a, lambda x: F.shiftright(x, 16)), F.transform(b, lambda x: F.shiftright(x, 16)))
     return F.when(F.size(filled) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(filled))

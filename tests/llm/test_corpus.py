@@ -64,6 +64,15 @@ def test_fingerprints_follow_weighted_similarity(spark):
         assert rows[i].near_edited == pytest.approx(both / either if either else 1, abs=0.16)
 
 
+def test_fingerprints_give_heavy_words_their_share(spark):
+    others = lambda name, n: " " + " ".join(f"{name}{i}" for i in range(n))
+    texts = ["heavy " * 300 + others("a", 300), "heavy " * 300 + others("b", 300), "heavy " * 3 + others("c", 3), "heavy " * 3 + others("d", 3),
+             "heavy " * 3000 + others("e", 3000), "heavy " * 1500 + others("f", 1500)]
+    rows = {r.doc_id: r for r in fingerprint_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(len(r.fingerprint) == 6 * 128 for r in rows.values())
+    assert [rows[i].near_next for i in (1, 3, 5)] == pytest.approx([1 / 3, 1 / 3, 1 / 5], abs=0.16)
+
+
 def test_model_scores_beat_word_counts_on_held_out_text(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     rows = score_texts(df).filter("held_out").collect()
