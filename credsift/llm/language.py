@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ SAMPLE_PER_LANGUAGE = 500
 #: Languages that are modelled: those with the most labelled documents.
 MOST_LANGUAGES = 200
 
+#: Texts in no known language that are expected for each text in one.
+UNKNOWN = 0.01
+
 #: Counts that a wider level of the host hierarchy adds to a narrower one.
 PRIOR_WEIGHT = 20.0
 
@@ -99,6 +103,10 @@ def _best(scores: str) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int") - 1
 
 
+def _total(counts: str) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+
+
 def _shares(scored: DataFrame, by: list[str], n: int, wider: DataFrame | None) -> DataFrame:
     """Per key, each language's share of the documents, drawn towards the next wider key's."""
     counts = scored.groupBy(*by).agg(F.array(*(F.count_if(F.col("best") == i) for i in range(n))).alias("counts"))
@@ -106,8 +114,7 @@ def _shares(scored: DataFrame, by: list[str], n: int, wider: DataFrame | None) -
         base = F.array_repeat(F.lit(1.0 / max(1, n)), n)
     else:
         counts, base = counts.join(wider.withColumnRenamed("share", "wide"), by[:-1]), F.col("wide")
-    total = F.aggregate("counts", F.lit(0.0), lambda a, x: a + x)
-    return counts.select(*by, F.zip_with("counts", base, lambda c, w: (c + w * PRIOR_WEIGHT) / (total + PRIOR_WEIGHT)).alias("share"))
+    return counts.select(*by, F.zip_with("counts", base, lambda c, w: (c + w * PRIOR_WEIGHT) / (_total("counts") + PRIOR_WEIGHT)).alias("share"))
 
 
 def identify(df: DataFrame, id_col: str, text_col: str, declared: Column, host: Column, suffix: Column,
@@ -121,8 +128,10 @@ def identify(df: DataFrame, id_col: str, text_col: str, declared: Column, host:
     documents it has.  Declarations also serve as labels of the sample that
     the text model is learned from.
 
-    A document is rejected when it has no letters or no language reaches the
-    probability ``least``.  Null texts count as empty and are rejected, with a
+    Text in no known language is one more possibility: there every cell is
+    equally likely, whatever the host, and declarations are as common as
+    everywhere.  A document is rejected when it has no letters or no language
+    reaches the probability ``least``.  Null texts count as empty and are rejected, with a
     null language.  A null declaration, host or suffix is a value like others."""
     clean = lambda c: F.coalesce(F.lower(F.trim(c.cast("string"))), F.lit(""))
     primary = F.regexp_extract(clean(declared), "^([a-z]{2,3})(?:[-_].*)?$", 1)
@@ -136,13 +145,16 @@ def identify(df: DataFrame, id_col: str, text_col: str, declared: Column, host:
     by_host = _shares(scored.withColumn("_all", F.lit(0)), ["_all", "_suffix", "_host"], n, by_suffix).drop("_all")
     said = scored.groupBy("_declared").agg(F.array(*(F.count_if(F.col("best") == i) for i in range(n))).alias("said"))
     of = scored.agg(F.array(*(F.count_if(F.col("best") == i) for i in range(n))).alias("of"))
-    reliable = said.join(F.broadcast(of)).select("_declared", F.zip_with("said", "of", lambda s, o: (s + 1) / (o + n + 1)).alias("reliable"))
+    reliable = said.join(F.broadcast(of)).select(
+        "_declared", F.zip_with("said", "of", lambda s, o: (s + 1) / (o + n + 1)).alias("reliable"),
+        ((_total("said") + 1) / (_total("of") + n + 1)).alias("common"))
     joined = scored.join(by_host, ["_suffix", "_host"]).join(reliable, "_declared")
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + F.log(y))
     total = joined.withColumn("score", add(add(F.col("evidence"), F.col("share")), F.col("reliable")))
-    top = total.withColumn("top", F.array_max("score"))
-    sure = top.withColumn("probability", F.when(F.col("letters") > 0, F.try_divide(F.lit(1.0), F.aggregate(
-        "score", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top"))))))
+    unknown = F.log(F.col("common") * UNKNOWN) - F.col("letters") * (math.log(CELLS) / 3)
+    top = total.withColumn("unknown", unknown).withColumn("best_score", F.array_max("score")).withColumn("top", F.greatest("best_score", "unknown"))
+    sure = top.withColumn("probability", F.when(F.col("letters") > 0, F.exp(F.col("best_score") - F.col("top")) / F.aggregate(
+        "score", F.exp(F.col("unknown") - F.col("top")), lambda a, x: a + F.exp(x - F.col("top")))))
     named = lambda i: F.get(F.array(*map(F.lit, languages)).cast("array<string>"), i)
     return sure.select(
         "row", "id", F.when(F.col("letters") > 0, named(_best("score"))).alias("language"), F.coalesce("probability", F.lit(0.0)).alias("probability"),

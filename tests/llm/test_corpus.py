@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 import re
 
 import pytest
@@ -90,6 +91,17 @@ def test_languages_of_documents_not_learned_from(spark, data_dir):
     assert pages.filter("accepted").count() >= 0.99 * pages.count()
 
 
+def test_text_in_no_language_is_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
+    # Made up for the test: random bytes in base64.
+    draw = random.Random(5)
+    noise = spark.createDataFrame([(-1 - i, base64.b64encode(draw.randbytes(750))[:(100, 300, 1000)[i % 3]].decode(), None, "s") for i in range(300)], docs.schema)
+    for clean in (docs, docs.filter("lang = 'en'")):
+        found = document_languages(clean.union(noise))
+        assert found.filter("doc_id < 0 AND accepted").count() <= 3
+        assert found.filter("doc_id >= 0 AND accepted").count() >= 0.99 * clean.count()
+
+
 def test_odd_rows_keep_their_places(spark, odd_documents):
     ids = sorted(str(r.doc_id) for r in odd_documents.collect())
     odd = odd_documents.withColumn("lang", F.lit(None).cast("string")).withColumn("source", F.lit("s"))
