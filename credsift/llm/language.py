@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ CELLS = 1 << 16
 #: At most so many labelled documents of each language are learned from.
 SAMPLE_PER_LANGUAGE = 500
 
-#: Languages that are modelled: those with the most labelled documents.
-MOST_LANGUAGES = 200
+#: Languages that are learned and compared at a time; this bounds a worker's memory, not their number.
+BLOCK = 100
 
 #: Texts in no known language that are expected for each text in one.
 UNKNOWN = 0.01
@@ -49,13 +50,11 @@ def _spaced(text: str) -> Column:
     return F.concat(F.lower(text), F.lit("  "))
 
 
-def learn(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log probability of each cell in each, from ``(row, text, label)``.
+def learn(labelled: DataFrame, labels: list[str], per_language: int = SAMPLE_PER_LANGUAGE) -> np.ndarray:
+    """The log probability of each cell in each language of ``labels``, from ``(row, text, label)``.
 
     Learns from a bounded sample: the ``per_language`` documents of each label
     whose keys have the smallest hashes, read whole."""
-    labels = [r[0] for r in labelled.filter("label IS NOT NULL").groupBy("label").count().orderBy(
-        F.desc("count"), "label").limit(MOST_LANGUAGES).collect()]
     nth = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("row"), "row"))
     keys = labelled.filter(F.col("label").isin(labels)).select("row", "label").withColumn("nth", nth).filter(
         F.col("nth") <= per_language).select("row")
@@ -74,7 +73,7 @@ def learn(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple
     counts = np.full((len(labels), CELLS), 0.1)
     for label, cell, n in sample.mapInArrow(count, "label int, cell int, n long").groupBy("label", "cell").sum("n").collect():
         counts[label, cell] += n
-    return labels, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 def text_evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -99,6 +98,18 @@ def text_evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return docs.withColumn("text", _spaced("text")).mapInArrow(score, ", ".join([*kinds, "evidence array<double>", "letters long"]))
 
 
+def all_evidence(docs: DataFrame, labelled: DataFrame, languages: list[str]) -> DataFrame:
+    """``text_evidence`` for any number of languages, a block of them at a time."""
+    blocks = [languages[i: i + BLOCK] for i in range(0, len(languages), BLOCK)] or [[]]
+    if len(blocks) == 1:
+        return text_evidence(docs, learn(labelled, languages))
+    parts = [stored(text_evidence(docs if i == 0 else docs.select("row", "text"), learn(labelled, block)), "evidence")
+             for i, block in enumerate(blocks)]
+    each = reduce(DataFrame.union, (p.select("row", F.lit(i).alias("block"), "evidence") for i, p in enumerate(parts)))
+    joined = each.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("block", "evidence"))).alias("parts"))
+    return parts[0].drop("evidence").join(joined.select("row", F.flatten("parts.evidence").alias("evidence")), "row")
+
+
 def _best(scores: str) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int") - 1
 
@@ -107,9 +118,17 @@ def _total(counts: str) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
 
 
+def _counts(scored: DataFrame, by: list[str], n: int, name: str) -> DataFrame:
+    """Per key, how many documents each language's text evidence is best for."""
+    found = scored.groupBy(*by, "best").count().groupBy(*by).agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("best").isNotNull(), F.struct("best", "count")))).alias("found"))
+    return found.select(*by, F.transform(F.array_repeat(F.lit(0), n), lambda _, i: F.coalesce(
+        F.try_element_at("found", i), F.lit(0))).alias(name))
+
+
 def _shares(scored: DataFrame, by: list[str], n: int, wider: DataFrame | None) -> DataFrame:
     """Per key, each language's share of the documents, drawn towards the next wider key's."""
-    counts = scored.groupBy(*by).agg(F.array(*(F.count_if(F.col("best") == i) for i in range(n))).alias("counts"))
+    counts = _counts(scored, by, n, "counts")
     if wider is None:
         base = F.array_repeat(F.lit(1.0 / max(1, n)), n)
     else:
@@ -137,14 +156,15 @@ def identify(df: DataFrame, id_col: str, text_col: str, declared: Column, host:
     primary = F.regexp_extract(clean(declared), "^([a-z]{2,3})(?:[-_].*)?$", 1)
     docs = keyed(df.withColumns({"_declared": primary, "_suffix": clean(suffix), "_host": clean(host)}),
                  id_col, text_col, "_declared", "_suffix", "_host")
-    languages, model = learn(docs.select("row", "text", F.nullif("_declared", F.lit("")).alias("label")))
+    labelled = docs.select("row", "text", F.nullif("_declared", F.lit("")).alias("label"))
+    languages = [r[0] for r in labelled.filter("label IS NOT NULL").groupBy("label").count().orderBy(F.desc("count"), "label").collect()]
     n = len(languages)
-    scored = stored(text_evidence(docs, model).withColumn("best", F.when(F.col("letters") > 0, _best("evidence"))), "evidence")
+    scored = stored(all_evidence(docs, labelled, languages).withColumn("best", F.when(F.col("letters") > 0, _best("evidence"))), "evidence")
     everywhere = _shares(scored.withColumn("_all", F.lit(0)), ["_all"], n, None)
     by_suffix = _shares(scored.withColumn("_all", F.lit(0)), ["_all", "_suffix"], n, everywhere)
     by_host = _shares(scored.withColumn("_all", F.lit(0)), ["_all", "_suffix", "_host"], n, by_suffix).drop("_all")
-    said = scored.groupBy("_declared").agg(F.array(*(F.count_if(F.col("best") == i) for i in range(n))).alias("said"))
-    of = scored.agg(F.array(*(F.count_if(F.col("best") == i) for i in range(n))).alias("of"))
+    said = _counts(scored, ["_declared"], n, "said")
+    of = _counts(scored.withColumn("_all", F.lit(0)), ["_all"], n, "of").drop("_all")
     reliable = said.join(F.broadcast(of)).select(
         "_declared", F.zip_with("said", "of", lambda s, o: (s + 1) / (o + n + 1)).alias("reliable"),
         ((_total("said") + 1) / (_total("of") + n + 1)).alias("common"))

@@ -91,6 +91,17 @@ def test_languages_of_documents_not_learned_from(spark, data_dir):
     assert pages.filter("accepted").count() >= 0.99 * pages.count()
 
 
+def test_every_declared_language_is_known(spark):
+    # Made up for the test: 230 languages with words of their own.
+    draw, rows = random.Random(3), []
+    for i in range(230):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)]
+        rows += [(3 * i + k, " ".join(draw.choices(words, k=60)), f"{chr(97 + i // 26)}{chr(97 + i % 26)}x", "s") for k in range(3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: (r.language, r.text_language, r.accepted) for r in document_languages(df).collect()}
+    assert found == {i: (lang, lang, True) for i, _, lang, _ in rows}
+
+
 def test_text_in_no_language_is_rejected(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
     # Made up for the test: random bytes in base64.
