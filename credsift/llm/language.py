@@ -191,7 +191,7 @@ def page_languages(df: DataFrame) -> DataFrame:
     """The language of each web page, from its text without markup, its ``lang``
     attribute, its host and the host's last label."""
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[#\w]{1,9};", " ")
-    declared = F.regexp_extract("html", r"(?i)<html[^>]{0,500}?\blang\s*=\s*[\"']?([\w-]+)", 1)
+    declared = F.regexp_extract("html", r"(?i)<html[^>]*?\blang\s*=\s*[\"']?([\w-]+)", 1)
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     found = identify(df.withColumn("_text", text), "page_id", "_text", declared, host, F.substring_index(host, ".", -1))
     return found.drop("row").withColumnRenamed("id", "page_id")

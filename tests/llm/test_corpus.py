@@ -102,6 +102,12 @@ def test_every_declared_language_is_known(spark):
     assert found == {i: (lang, lang, True) for i, _, lang, _ in rows}
 
 
+def test_declaration_after_long_attributes_counts(spark):
+    html = f'<html class="{"wide " * 300}" lang="en"><p>some words of a page</p></html>'
+    df = spark.createDataFrame([(i, "http://h.example/", html) for i in range(3)], "page_id long, url string, html string")
+    assert [r.language for r in page_languages(df).collect()] == ["en"] * 3
+
+
 def test_text_in_no_language_is_rejected(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang", "source")
     # Made up for the test: random bytes in base64.
