@@ -1,4 +1,4 @@
-"""Near-duplicate documents: candidates from an LSH forest, each verified exactly."""
+"""Near-duplicate documents: candidates from bands of least hashes, each verified exactly."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from credsift.llm.rows import byte_values, flat_bytes, keyed, mix, range_hashes, slices, stored, word_spans
 from credsift.operators.components import connected_components
 
-#: Trees of the forest, and how many values a tree's full path has.
+#: Bands, here called trees, and how many values a band's path has at most.
 TREES, DEEPEST = 32, 8
 
 #: Documents that are compared with one another, or with as many others, in one task.
@@ -20,7 +20,7 @@ BLOCK = 1024
 
 
 def prefix_depth(threshold: float, recall: float, trees: int = TREES, deepest: int = DEEPEST) -> int:
-    """How much of the paths must match: from the full path, shortened until a
+    """How long all paths are, whatever the texts: from the most, shortened until a
     pair at the threshold meets in some tree with probability ``recall``."""
     depth = deepest
     while depth > 1 and 1 - (1 - threshold ** depth) ** trees < recall:
@@ -124,8 +124,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Texts with the same words in the same order are one text, and so are all
     null, empty and blank ones.
 
-    Texts meet where their paths reach the same node in one of the forest's
-    tries.  Nodes with the same members are visited once.  The members of a
+    Texts meet where their whole paths, of one length for all texts, reach the
+    same node in one of the trees.  Nodes with the same members are visited once.  The members of a
     large node are compared in blocks, each pair of blocks in a task of its
     own, which returns counts and classes but no pairs."""
     docs = keyed(df, id_col, text_col)
