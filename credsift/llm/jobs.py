@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from credsift.llm import bpe, exact, fingerprints, language, near_duplicates, ngram_model, packing, repeated_bytes, repeated_words, warc
+from credsift.llm import bpe, exact, fingerprints, language, near_duplicates, ngram_model, packing, repeated_bytes, repeated_words, simhash, vector_codes, warc
 
 
 def vocabulary_file() -> str:
@@ -72,3 +72,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of each web page, from text, markup, address and host."""
     return language.page_languages(_table(spark, base_dir, "pages"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings as eight-part codes, with what each one loses."""
+    return vector_codes.coded_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def near_fingerprint_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents whose fingerprints differ in few bits, directly or through others."""
+    return simhash.linked_documents(_table(spark, base_dir, "documents"))

@@ -45,6 +45,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, df.sparkSession, name)
 
 
+def removed(spark: SparkSession, path: str) -> None:
+    """Deletes a table that this run has written and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is dealt to; groups of keys are sized by it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
