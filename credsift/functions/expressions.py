@@ -477,26 +477,28 @@ def redact_sql(t: str, rules: tuple[Rule, ...], hits: str | None = None) -> str:
     bring out others: a token glued to the end of a secret
     (``...xyzxoxb-...``) only starts at a word boundary once the secret before
     it is masked.  So masked text is scanned and masked again until a scan finds
-    nothing.  Every pass masks at least one secret, so the text's length bounds
-    their number; rules that match masks themselves never end and raise an
-    error, as text that still holds findings is not returned.  The passes are
-    one ``aggregate`` whose body appears once, so the expression does not grow
-    with them; clean rows leave at the code-generated hit test and never enter
-    it."""
-    first = _redact_once_sql(t, rules, hits)
-    f, a, i, h, q = _v("f"), _v("a"), _v("i"), _v("h"), _v("q")
-    again = _redact_once_sql(f"{a}.text", rules, hits=h)
+    nothing, which for nearly every text is the second one.  Every pass masks at
+    least one secret, so the text's length bounds their number; rules that match
+    masks themselves never end and raise an error, as text that still holds
+    findings is not returned.
+
+    The passes are one ``aggregate`` whose body appears once, so the expression
+    does not grow with them.  Its state holds the text as BINARY, which is not
+    copied at the steps that are left over; clean rows leave at the
+    code-generated hit test and never enter it."""
+    a, i, h, q, x = _v("a"), _v("i"), _v("h"), _v("q"), _v("x")
     step = (
-        f"CASE WHEN {a}.last = 0 THEN {a} ELSE element_at(transform(array({hits_sql(a + '.text', rules)}), {h} -> "
+        f"CASE WHEN {a}.last = 0 THEN {a} ELSE element_at(transform(array(CAST({a}.text AS STRING)), {x} -> "
+        f"element_at(transform(array({hits_sql(x, rules)}), {h} -> "
         f"CASE WHEN NOT {any_hit_sql(h)} THEN named_struct('text', {a}.text, 'n', {a}.n, 'last', 0) "
-        f"ELSE element_at(transform(array({again}), {q} -> "
-        f"named_struct('text', {q}.text, 'n', {a}.n + {q}.n, 'last', {q}.n)), 1) END), 1) END"
+        f"ELSE element_at(transform(array({_redact_once_sql(x, rules, hits=h)}), {q} -> "
+        f"named_struct('text', CAST({q}.text AS BINARY), 'n', {a}.n + {q}.n, 'last', {q}.n)), 1) END), 1)), 1) END"
     )
     passes = (
-        f"element_at(transform(array({first}), {f} -> aggregate(sequence(1, char_length({t}) + 1), "
-        f"named_struct('text', {f}.text, 'n', {f}.n, 'last', {f}.n), ({a}, {i}) -> {step}, "
-        f"{a} -> CASE WHEN {a}.last = 0 THEN named_struct('text', {a}.text, 'n', {a}.n) "
-        f"ELSE raise_error('a rule matches the masks of redacted secrets') END)), 1)"
+        f"aggregate(sequence(0, char_length({t}) + 1), "
+        f"named_struct('text', CAST({t} AS BINARY), 'n', 0, 'last', 1), ({a}, {i}) -> {step}, "
+        f"{a} -> CASE WHEN {a}.last = 0 THEN named_struct('text', CAST({a}.text AS STRING), 'n', {a}.n) "
+        f"ELSE raise_error('a rule matches the masks of redacted secrets') END)"
     )
     clean = f"NOT {any_hit_sql(hits)}" if hits else f"NOT {prefilter_sql(t, rules)}"
     return (

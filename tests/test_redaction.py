@@ -19,6 +19,12 @@ def test_tokens_written_back_to_back_all_go(spark):
     assert redacted.endswith(" end") and not any(token(i)[8:-8] in redacted for i in range(50))
 
 
+def test_work_does_not_grow_with_the_square_of_the_length(spark):
+    words = "some words. " * 250_000
+    redacted = redact_text(spark.createDataFrame([(words + token(1) + " " + words,)], "text string"), "text").first()
+    assert redacted.text_redacted == f"{words}xoxb********{token(1)[-4:]} {words}" and redacted.n_redactions == 1
+
+
 def test_only_the_findings_secrets_are_masked(spark):
     text = "API_KEY=AWS_ACCESS_KEY_ID=AKIA" + "Q7RT" * 4
     redacted = redact_text(spark.createDataFrame([(text,)], "text string"), "text").first().text_redacted
