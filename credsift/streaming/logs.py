@@ -1,15 +1,20 @@
 """Streaming jobs over the log stream.
 
 The log stream delivers at least once: a line may arrive twice in one
-micro-batch or again at any later time.  Each micro-batch keeps a line's
-earliest copy and drops lines that an earlier batch has written.  The sinks
-themselves tell which: a copy of a line without findings has none either, so
-the findings sink needs no other memory, and the quarantine and clean sinks
-hold every line.  Only their ``line_id`` column is read.
+micro-batch or again at any later time.  Jobs that need every line take
+``first_copies`` of the stream, which remembers line ids in keyed state on
+disk: a micro-batch looks up its own ids only, however long the stream has
+run.  The findings and alert sinks need no such memory: a copy of a line
+without findings has none either, so what they have written tells what is new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +22,8 @@ from pyspark.sql import types as T
 from credsift.operators.redact import redact_text
 from credsift.operators.scan import count_secrets
 from credsift.plans.common import REGISTRY_RULES
-from credsift.plans.logs import first_arrivals, log_findings
-from credsift.streaming.scan import earlier_batches, read_batches, write_batch
+from credsift.plans.logs import log_findings
+from credsift.streaming.scan import batch_before, earlier_batches, last_batch, read_batches, write_batch
 
 FINDINGS_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -74,32 +79,47 @@ class LogFindingsSink:
         return read_batches(spark, f"{self.path}/findings", FINDINGS_SCHEMA)
 
 
+def first_copies(stream: DataFrame, key: str = "line_id", order: str = "ingested_at") -> DataFrame:
+    """Each line of a stream once: its earliest copy in the first micro-batch that has it.
+
+    Ids are kept for as long as the stream runs, so a copy is recognised
+    however late it comes.  The rows of a micro-batch are dealt out by id, and a
+    task holds its share of them while it looks for the earliest copies."""
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if rows:
+            table = pa.Table.from_batches(rows)
+            by_key = pc.sort_indices(table, sort_keys=[(key, "ascending"), (order, "ascending")]).to_numpy()
+            ids = table.column(key).take(pa.array(by_key)).combine_chunks()
+            changes = pc.fill_null(pc.not_equal(ids.slice(1), ids.slice(0, max(len(ids) - 1, 0))), True).to_numpy(zero_copy_only=False)
+            yield from table.take(pa.array(np.sort(by_key[np.append(True, changes)]))).to_batches(max_chunksize=10_000)
+
+    return stream.repartition(key).mapInArrow(earliest, stream.schema).dropDuplicates([key])
+
+
+def masked_lines(stream: DataFrame, rules=REGISTRY_RULES) -> DataFrame:
+    """Every line of the stream once, with its message redacted and its findings counted.
+
+    Messages are redacted where they are read, before any shuffle, so only
+    masked text leaves the scan."""
+    red = redact_text(stream.select("line_id", "ingested_at", "service", "message"), "message",
+                      out="message_redacted", rules=rules)
+    red = count_secrets(red, "message", rules=rules)
+    return first_copies(red.select(
+        "line_id", "service", "ingested_at", (F.col("n_findings") > 0).alias("quarantined"), "n_findings", "message_redacted"))
+
+
 class QuarantineSink:
-    """foreachBatch target: every newly seen line, redacted, goes to the
-    quarantine sink when it held a credential and to the clean sink
-    otherwise.  Messages are redacted where they are read, before any
-    shuffle, so only masked text leaves the scan."""
+    """foreachBatch target for ``masked_lines``: lines that held a credential go
+    to the quarantine sink, the others to the clean sink."""
 
-    def __init__(self, path: str, rules=REGISTRY_RULES):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.rules = rules
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch)
-        for sink in ("quarantine", "clean"):
-            known = _written(batch.sparkSession, f"{self.path}/{sink}", batch_id, LINES_SCHEMA)
-            fresh = fresh.join(known, "line_id", "left_anti")
-        red = redact_text(batch.select("line_id", "ingested_at", "service", "message"), "message",
-                          out="message_redacted", rules=self.rules)
-        red = count_secrets(red, "message", rules=self.rules).drop("message")
-        keep = fresh.select("line_id", "ingested_at")
-        rows = red.join(keep, ["line_id", "ingested_at"], "left_semi").dropDuplicates(["line_id"])
-        rows = rows.select(
-            "line_id", "service", "ingested_at", (F.col("n_findings") > 0).alias("quarantined"),
-            "n_findings", "message_redacted",
-        )
-        # Both sinks read the same (masked) rows: scan once.
-        rows = rows.persist()
+        # Both sinks read the same (masked) rows: scan and look up once.
+        rows = batch.persist()
         try:
             write_batch(rows.filter("quarantined"), f"{self.path}/quarantine", batch_id)
             write_batch(rows.filter(~F.col("quarantined")), f"{self.path}/clean", batch_id)
@@ -136,12 +156,27 @@ class FirstSeenAlerts:
         return read_batches(spark, f"{self.path}/alerts", ALERT_SCHEMA).drop("start_offset")
 
 
+#: Keeps stream state on disk, with only what a micro-batch touches in memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def run_foreach_batch(stream: DataFrame, target, checkpoint: str, name: str | None = None):
-    """Run a foreachBatch target over everything available, then stop."""
+    """Run a foreachBatch target over everything available, then stop.
+
+    State is kept on disk unless the session names a state store of its own."""
+    conf = stream.sparkSession.conf
     w = stream.writeStream.foreachBatch(target).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    q = w.start()
+    chosen = STATE_STORE[0] in conf.getAll
+    if not chosen:
+        conf.set(*STATE_STORE)
+    try:
+        q = w.start()  # the query keeps a copy of the settings
+    finally:
+        if not chosen:
+            conf.unset(STATE_STORE[0])
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -150,37 +185,83 @@ def run_foreach_batch(stream: DataFrame, target, checkpoint: str, name: str | No
 
 # ------------------------------------------------------------ hourly counts
 
+HOUR = 3600 * 1_000_000
+
+HOURS_SCHEMA = T.StructType([
+    T.StructField("service", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("n_lines", T.LongType()),
+    T.StructField("n_leaking_lines", T.LongType()),
+    T.StructField("n_findings", T.LongType()),
+])
+
+DIVERTED_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("service", T.StringType()),
+    T.StructField("emitted_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("n_findings", T.IntegerType()),
+])
+
+CLOCK_SCHEMA = T.StructType([T.StructField("arrived", T.LongType())])
+
+
+def counted_lines(stream: DataFrame, rules=REGISTRY_RULES) -> DataFrame:
+    """Every line of the stream once, with its number of findings and without its message."""
+    lines = count_secrets(stream.select(*(c for c in DIVERTED_SCHEMA.fieldNames() if c != "n_findings"), "message"), "message", rules=rules)
+    return first_copies(lines.select(*DIVERTED_SCHEMA.fieldNames()))
+
+
+class HourlyLeakCounts:
+    """foreachBatch target for ``counted_lines``: lines, leaking lines and findings
+    per service and hour of emission (UTC).
+
+    Hours are told by the hosts' clocks, but what is final is told by the
+    stream's own time of ingestion, so a host clock that runs fast or slow
+    changes no other line's count.  A line is too late when it was ingested more
+    than ``late_after_hours`` after emission or has no time of emission; once the
+    stream is that far past an hour's end, the hour is final and is written to
+    ``counts``, once.  Too-late lines go to ``too_late``, and so would a line that
+    is not late but arrives out of order, after its hour.
+
+    A micro-batch adds to the hours that the one before it left open, and reads
+    nothing older."""
+
+    def __init__(self, path: str, late_after_hours: float = 2.0):
+        self.path = path.rstrip("/")
+        self.late = int(late_after_hours * HOUR)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = batch_before(spark, f"{self.path}/clock", batch_id, CLOCK_SCHEMA).agg(F.max("arrived")).first()[0]
+        lines = batch.persist()
+        try:
+            now = lines.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+            now = max((t for t in (before, now) if t is not None), default=None)
+            final_at = lambda hour: F.unix_micros(hour) + F.lit(HOUR + self.late)
+            hour = F.timestamp_micros(F.floor(F.unix_micros("emitted_at") / HOUR) * HOUR)
+            late = F.coalesce(F.unix_micros("ingested_at") - F.unix_micros("emitted_at") > self.late, F.lit(True))
+            if before is not None:
+                late |= final_at(hour) <= before
+            write_batch(lines.filter(late), f"{self.path}/too_late", batch_id)
+            counts = lines.filter(~late).groupBy("service", hour.alias("window_start")).agg(
+                F.count("*").alias("n_lines"), F.count_if(F.col("n_findings") > 0).alias("n_leaking_lines"), F.sum("n_findings").alias("n_findings"))
+            hours = batch_before(spark, f"{self.path}/open", batch_id, HOURS_SCHEMA).unionByName(counts).groupBy("service", "window_start").agg(
+                *(F.sum(c).alias(c) for c in HOURS_SCHEMA.fieldNames()[2:])).persist()
+            final = final_at(F.col("window_start")) <= F.lit(now).cast("long") if now is not None else F.lit(False)
+            try:
+                write_batch(hours.filter(final), f"{self.path}/counts", batch_id)
+                write_batch(hours.filter(~final), f"{self.path}/open", batch_id)
+            finally:
+                hours.unpersist()
+            write_batch(spark.createDataFrame([(now,)], CLOCK_SCHEMA), f"{self.path}/clock", batch_id)
+        finally:
+            lines.unpersist()
+
+    def result(self, spark: SparkSession, ended: bool = False) -> DataFrame:
+        """The final hours; all hours once the stream has ended."""
+        counts = read_batches(spark, f"{self.path}/counts", HOURS_SCHEMA)
+        return counts.unionByName(last_batch(spark, f"{self.path}/open", HOURS_SCHEMA)) if ended else counts
 
-def hourly_leak_counts(stream: DataFrame, late_after_hours: float = 2.0, clock_slack_hours: float = 1.0,
-                       rules=REGISTRY_RULES) -> tuple[DataFrame, DataFrame]:
-    """Hourly counts of lines, leaking lines and findings per service by
-    emission hour (UTC), plus the side output of too-late lines.
-
-    A line is too late when it reached the store more than
-    ``late_after_hours`` after emission, or has no emission time.  Counted
-    lines are deduplicated per (line_id, hour) and aggregated with a
-    watermark on the hour: since the stream arrives in ingestion order and
-    counted lines are at most ``late_after_hours`` old, an hour is final once
-    the watermark (latest hour minus the lateness, one window and a clock
-    slack) passes it, and it is emitted exactly once."""
-    lag = F.unix_micros("ingested_at") - F.unix_micros("emitted_at")
-    limit = int(late_after_hours * 3600 * 1_000_000)
-    too_late = F.col("emitted_at").isNull() | (lag > F.lit(limit))
-    lines = count_secrets(stream.select("line_id", "service", "emitted_at", "ingested_at", "message"),
-                          "message", rules=rules).drop("message")
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("emitted_at") / 3600) * 3600)
-    delay_minutes = int(round((late_after_hours + 1.0 + clock_slack_hours) * 60))
-    counted = (
-        lines.filter(~too_late)
-        .withColumn("window_start", hour)
-        .withWatermark("window_start", f"{delay_minutes} minutes")
-        .dropDuplicates(["line_id", "window_start"])
-        .groupBy("service", "window_start")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count(F.when(F.col("n_findings") > 0, 1)).alias("n_leaking_lines"),
-            F.sum("n_findings").cast("long").alias("n_findings"),
-        )
-    )
-    diverted = lines.filter(too_late)
-    return counted, diverted
+    def too_late(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, f"{self.path}/too_late", DIVERTED_SCHEMA)

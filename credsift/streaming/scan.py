@@ -70,12 +70,14 @@ def _with_batch(schema: T.StructType) -> T.StructType:
                                                T.StructField(ATTEMPT_COL, T.StringType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, where=None) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, where=None, only: int | None = None) -> DataFrame:
     """Rows of the latest committed attempt of every batch under ``path``
     (an empty frame before the first batch).  ``where`` filters rows
-    before attempts are compared, so partition filters prune the scan."""
+    before attempts are compared, so partition filters prune the scan.
+    With ``only``, no folder but that batch's is looked at."""
     try:
-        rows = spark.read.schema(_with_batch(schema)).parquet(path)
+        part = path if only is None else f"{path}/{BATCH_COL}={only}"
+        rows = spark.read.schema(_with_batch(schema)).option("basePath", path).parquet(part)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
@@ -98,3 +100,15 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.Str
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by micro-batches, without the batch columns."""
     return _read(spark, path, schema).drop(BATCH_COL, ATTEMPT_COL)
+
+
+def batch_before(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Rows written by the micro-batch right before ``batch_id`` (none at first).
+    The cost does not grow with the number of batches."""
+    return _read(spark, path, schema, only=batch_id - 1).drop(BATCH_COL, ATTEMPT_COL)
+
+
+def last_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by the latest micro-batch."""
+    rows = _read(spark, path, schema)
+    return rows.join(rows.agg(F.max(BATCH_COL).alias(BATCH_COL)), BATCH_COL, "left_semi").drop(BATCH_COL, ATTEMPT_COL)

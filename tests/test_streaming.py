@@ -10,7 +10,7 @@ from credsift.plans.repos import file_findings
 from credsift.sources.tables import SCHEMAS
 from credsift.streaming.files import FileFindingsMerge
 from credsift.streaming.logs import (
-    FirstSeenAlerts, LogFindingsSink, QuarantineSink, hourly_leak_counts, run_foreach_batch,
+    FirstSeenAlerts, HourlyLeakCounts, LogFindingsSink, QuarantineSink, counted_lines, masked_lines, run_foreach_batch,
 )
 from credsift.streaming.scan import findings_stream, start_append
 from tests.tokens import AWS, GENERIC_VALUE, SLACK
@@ -74,7 +74,7 @@ def test_log_findings_stream_equals_batch(spark, tmp_dir):
 def test_quarantine_stream(spark, tmp_dir):
     schema = SCHEMAS["log_lines"]
     sink = QuarantineSink(f"{tmp_dir}/sink")
-    _replay(spark, tmp_dir, ARRIVALS, schema, lambda s: run_foreach_batch(s, sink, f"{tmp_dir}/ckpt"))
+    _replay(spark, tmp_dir, ARRIVALS, schema, lambda s: run_foreach_batch(masked_lines(s), sink, f"{tmp_dir}/ckpt"))
     rows = {r.line_id: r for r in sink.result(spark).collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7]
     assert {k for k, r in rows.items() if r.quarantined} == {1, 3, 4, 6, 7}
@@ -95,25 +95,31 @@ def test_first_seen_alerts_once(spark, tmp_dir):
 
 
 def test_hourly_counts_divert_late_lines_and_emit_final_hours(spark, tmp_dir):
-    schema = SCHEMAS["log_lines"]
-    beat = T0 + dt.timedelta(days=30)
-    arrivals = [ARRIVALS[0], ARRIVALS[1] + [(-1, beat, beat, "heartbeat", "h", None, None, None)]]
+    """One clock runs a day fast, one hours slow; both belong to single hosts."""
+    day = 24 * 60
+    arrivals = [
+        ARRIVALS[0] + [_line(20, 5, f"fast {AWS}", "svc-f", emitted_minutes=day)],
+        ARRIVALS[1] + [_line(21, 195, "on time", "svc-b", emitted_minutes=115), _line(6, 203, f"late {AWS}", emitted_minutes=-300),
+                       _line(22, 204, "slow", "svc-s", emitted_minutes=10), (23, None, T0, "svc-a", "h1", None, None, "x")],
+        [_line(24, 400, "next", "svc-b"), _line(1, 401, f"key rotated {AWS}", emitted_minutes=-1), _line(25, 100, "out of order", "svc-o"),
+         _line(26, 50, "after its hour", "svc-o")],
+    ]
+    sink, seen = HourlyLeakCounts(f"{tmp_dir}/sink"), []
 
     def run(stream):
-        counts, late = hourly_leak_counts(stream)
-        for df, name in ((counts, "counts"), (late, "late")):
-            start_append(df, f"{tmp_dir}/{name}", f"{tmp_dir}/ckpt-{name}").awaitTermination()
-
-    _replay(spark, tmp_dir, arrivals, schema, run)
-    run(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/landing"))
-    counts = {(r.service, r.window_start): (r.n_lines, r.n_leaking_lines, r.n_findings)
-              for r in spark.read.parquet(f"{tmp_dir}/counts").collect()}
-    late = {r.line_id for r in spark.read.parquet(f"{tmp_dir}/late").collect()}
-    assert 6 in late
-    assert "heartbeat" not in {k[0] for k in counts}
-    assert counts[("svc-a", dt.datetime(2026, 3, 1, 9, 0))] == (1, 1, 1)
-    assert counts[("svc-a", dt.datetime(2026, 3, 1, 10, 0))] == (2, 0, 0)
-    assert counts[("svc-b", dt.datetime(2026, 3, 1, 10, 0))] == (1, 1, 1)
+        run_foreach_batch(counted_lines(stream), sink, f"{tmp_dir}/ckpt")
+        seen.append({(r.service, r.window_start.hour) for r in sink.result(spark).collect()})
+
+    _replay(spark, tmp_dir, arrivals, SCHEMAS["log_lines"], run)
+    early = {("svc-a", 9), ("svc-a", 10), ("svc-b", 10)}
+    assert seen == [set(), early, early | {("svc-b", 11), ("svc-o", 11), ("svc-a", 13), ("svc-c", 13)}]
+    counts = {(r.service, r.window_start): (r.n_lines, r.n_leaking_lines, r.n_findings) for r in sink.result(spark, ended=True).collect()}
+    at = lambda hour, days=0: dt.datetime(2026, 3, 1 + days, hour)
+    assert counts == {
+        ("svc-a", at(9)): (1, 1, 1), ("svc-a", at(10)): (2, 0, 0), ("svc-b", at(10)): (1, 1, 1), ("svc-b", at(11)): (1, 0, 0),
+        ("svc-a", at(13)): (1, 1, 1), ("svc-c", at(13)): (1, 1, 1), ("svc-b", at(16)): (1, 0, 0), ("svc-f", at(10, 1)): (1, 1, 1),
+        ("svc-o", at(11)): (1, 0, 0)}
+    assert sorted(r.line_id for r in sink.too_late(spark).collect()) == [6, 22, 23, 26]
 
 
 def test_file_merge_stream_equals_batch_upsert(spark, tmp_dir):
@@ -181,11 +187,15 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
 def test_line_redelivered_months_later_adds_nothing(spark, tmp_dir):
     schema = SCHEMAS["log_lines"]
     late = [_line(1, 60 * 24 * 60, f"key rotated {AWS}"), _line(2, 60 * 24 * 60, "all good")]
-    for sink in (LogFindingsSink(f"{tmp_dir}/findings"), QuarantineSink(f"{tmp_dir}/lines")):
-        sink(spark.createDataFrame(ARRIVALS[0], schema), 0)
-        before = _rows(sink.result(spark), ["line_id", "ingested_at"])
-        sink(spark.createDataFrame(late, schema), 1)
-        assert _rows(sink.result(spark), ["line_id", "ingested_at"]) == before
+    for name, sink, prepare in (("findings", LogFindingsSink, lambda s: s), ("lines", QuarantineSink, masked_lines)):
+        sink, found = sink(f"{tmp_dir}/{name}"), []
+
+        def run(stream):
+            run_foreach_batch(prepare(stream), sink, f"{tmp_dir}/ckpt-{name}")
+            found.append(_rows(sink.result(spark), ["line_id", "ingested_at"]))
+
+        _replay(spark, f"{tmp_dir}/{name}-landing", [ARRIVALS[0], late], schema, run)
+        assert found[0] == found[1] != []
 
 
 def test_findings_merge_in_any_batches(spark):
