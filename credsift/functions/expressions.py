@@ -35,8 +35,6 @@ HIGH_CONFIDENCE_MARKERS = (
 )
 GENERIC_MARKERS = ("generic", "entropy")
 
-RAW_TYPE = "STRUCT<r: INT, m: STRING, s: STRING, c: INT, b: INT, sc: INT>"
-
 
 def _v(prefix: str) -> str:
     """A fresh lambda variable name, so nested lambdas never shadow."""
@@ -220,22 +218,31 @@ def _unpacked(values: str, i: str) -> str:
     return f"CAST(conv(hex(substring({values}, 4 * ({i}) + 1, 4)), 16, 10) AS INT)"
 
 
-def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str, hits: str | None = None) -> str:
-    """All matches of one rule as ARRAY<RAW_TYPE>, with char and byte starts."""
-    p = lit(rule.java_pattern())
-    g, m, x, s, a = _v("g"), _v("m"), _v("x"), _v("s"), _v("a")
+def _matches_sql(rules: tuple[Rule, ...], t: str, hits: str) -> str:
+    """The matches of every rule that hits: rule, match, secret, and where they start (characters and bytes).
+
+    The walk is written once for all rules; only the calls that take a rule's
+    pattern are written for each, so the expression stays small and patterns
+    are compiled once."""
+    r, k, g, m, x, s, a = (_v(n) for n in "rkgmxsa")
     ps, w, i = _v("ps"), _v("w"), _v("i")
-    matches = f"regexp_extract_all({t}, {p}, 0)"
-    if rule.secret_group:
-        # Groups are taken from the whole text, as a pattern may look at what
-        # follows the match.
+    patterns = [lit(rule.java_pattern()) for rule in rules]
+
+    def extracted(of: list[int], groups: list[int]) -> str:
+        return f"CASE {r} " + " ".join(f"WHEN {n} THEN regexp_extract_all({t}, {patterns[n]}, {group})" for n, group in zip(of, groups)) + " END"
+
+    matches = extracted(list(range(len(rules))), [0] * len(rules))
+    grouped = [n for n, rule in enumerate(rules) if rule.secret_group]
+    # Groups are taken from the whole text, as a pattern may look at what
+    # follows the match.
+    found = f"transform({matches}, {m} -> named_struct('m', {m}, 's', {m}))"
+    if grouped:
         found = (
-            f"zip_with({matches}, regexp_extract_all({t}, {p}, {rule.secret_group}), "
-            f"({m}, {s}) -> named_struct('m', {m}, 's', coalesce(nullif({s}, ''), {m})))"
+            f"CASE WHEN NOT {_in(grouped, r)} THEN {found} ELSE zip_with({matches}, "
+            f"{extracted(grouped, [rules[n].secret_group for n in grouped])}, "
+            f"({m}, {s}) -> named_struct('m', {m}, 's', coalesce(nullif({s}, ''), {m}))) END"
         )
-    else:
-        found = f"transform({matches}, {m} -> named_struct('m', {m}, 's', {m}))"
-    pairs = f"zip_with(split({t}, {p}, -1), {found}, ({g}, {s}) -> named_struct('g', {g}, 'm', {s}.m, 's', {s}.s))"
+    pairs = f"zip_with(split({t}, {_by_rule(patterns, r)}, -1), {found}, ({g}, {s}) -> named_struct('g', {g}, 'm', {s}.m, 's', {s}.s))"
     start_c = f"{a}.c + char_length({x}.g)"
     at_c, at_b = _unpacked(w, f"2 * {i}"), _unpacked(w, f"2 * {i} + 1")
     # The secret's start: it ends where the match ends for every shipped
@@ -245,10 +252,9 @@ def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str, hits: str | None =
         f"ELSE greatest(locate({x}.s, {x}.m) - 1, 0) END"
     )
     item = (
-        f"named_struct('r', {idx}, 'm', {x}.m, 's', {x}.s, 'c', {at_c}, "
+        f"named_struct('r', {r}, 'm', {x}.m, 's', {x}.s, 'c', {at_c}, "
         f"'b', {at_b}, 'sc', {at_c} + {inside})"
     )
-    empty = f"CAST(array() AS ARRAY<{RAW_TYPE}>)"
     walk = (
         f"aggregate({ps}, named_struct('c', 0, 'b', 0, 'out', X''), "
         f"({a}, {x}) -> named_struct("
@@ -262,8 +268,9 @@ def _rule_matches_sql(idx: int, rule: Rule, t: str, lt: str, hits: str | None =
         f"element_at(transform(array({pairs}), {ps} -> element_at(transform(array({walk}), {w} -> "
         f"transform(slice({ps}, 1, size({ps}) - 1), ({x}, {i}) -> {item})), 1)), 1)"
     )
-    guard = f"element_at({hits}, {idx + 1})" if hits else f"{gate_sql(rule, t, lt)} AND {t} RLIKE {p}"
-    return f"CASE WHEN {guard} THEN {walk} ELSE {empty} END"
+    return (
+        f"flatten(transform(filter(sequence(0, {len(rules) - 1}), {k} -> coalesce({hits}[{k}], false)), {r} -> {walk}))"
+    )
 
 
 def _by_rule(values: list[str], r: str) -> str:
@@ -335,25 +342,24 @@ def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, h
 
     ARRAY<STRUCT<r, m, s, c, b, sc, sl, h>>: rule index, match, secret,
     match start (chars, bytes), secret start and length (chars), entropy."""
-    lt = _lower(t)
-    per_rule = [_rule_matches_sql(i, r, t, lt, hits) for i, r in enumerate(rules)]
-    raw = per_rule[0] if len(per_rule) == 1 else f"concat({', '.join(per_rule)})"
+    if hits:
+        raw = _matches_sql(rules, t, hits)
+    else:
+        h = _v("h")
+        raw = f"element_at(transform(array({hits_sql(t, rules)}), {h} -> {_matches_sql(rules, t, h)}), 1)"
     f = _v("f")
     scored = (
         f"transform({raw}, {f} -> named_struct('r', {f}.r, 'm', {f}.m, 's', {f}.s, 'c', {f}.c, "
         f"'b', {f}.b, 'sc', {f}.sc, 'sl', char_length({f}.s), 'h', {entropy_sql(f + '.s')}))"
     )
     floors = []
-    for i, r in enumerate(rules):
-        cond = []
-        if r.min_entropy is not None:
-            cond.append(f"{f}.h >= {dbl(r.min_entropy)}")
-        if r.needs_letter_and_digit:
-            cond.append(f"{f}.s RLIKE '[A-Za-z]' AND {f}.s RLIKE '[0-9]'")
-        if cond:
-            floors.append(f"WHEN {f}.r = {i} THEN {' AND '.join(cond)}")
+    if any(r.min_entropy is not None for r in rules):
+        floors.append(f"{f}.h >= {_by_rule([dbl(r.min_entropy or 0) for r in rules], f + '.r')}")
+    both = [i for i, r in enumerate(rules) if r.needs_letter_and_digit]
+    if both:
+        floors.append(f"(NOT {_in(both, f + '.r')} OR ({f}.s RLIKE '[A-Za-z]' AND {f}.s RLIKE '[0-9]'))")
     if floors:
-        scored = f"filter({scored}, {f} -> CASE {' '.join(floors)} ELSE true END)"
+        scored = f"filter({scored}, {f} -> {' AND '.join(floors)})"
     left, right = _v("l"), _v("r")
     scored = f"array_sort({scored}, ({left}, {right}) -> {left}.sc - {right}.sc)"
     generic = [i for i, r in enumerate(rules) if r.is_generic]
