@@ -131,6 +131,11 @@ def _mapped(folder: str, spec: str) -> dict[str, np.ndarray]:
     return found
 
 
+def _wide_enough(counts: np.ndarray) -> type:
+    """Four bytes for each count, or eight where the largest needs them."""
+    return np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64
+
+
 def _of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in range(1, 5)]
 
@@ -152,13 +157,13 @@ def merge_pairs(packed: DataFrame, folder: str) -> DataFrame:
         words, word_counts, _ = summed(col["words"], col["word_counts"].astype(np.int64))
         contexts, place = np.unique(context, return_inverse=True)
         tally = lambda use: np.bincount(place[use], minlength=len(contexts)).astype(np.uint32)
-        spec = _write(folder, words=words, word_counts=word_counts, pairs=keys, pair_counts=counts.astype(np.uint32), contexts=contexts,
+        spec = _write(folder, words=words, word_counts=word_counts, pairs=keys, pair_counts=counts.astype(_wide_enough(counts)), contexts=contexts,
                       totals=np.bincount(place, counts, len(contexts)), ones=tally(counts == 1), twos=tally(counts == 2), more=tally(counts > 2))
         seen, times, _ = summed(follower, np.ones(len(follower), np.uint32))
         homes = seen % np.uint64(buckets)
         order = np.argsort(homes, kind="stable")
         cut = np.searchsorted(homes[order], np.arange(buckets + 1, dtype=np.uint64))
-        parts = [{"home": b, "seen": seen[order[i:j]].tobytes(), "times": times[order[i:j]].tobytes()}
+        parts = [{"home": b, "seen": seen[order[i:j]].tobytes(), "times": times[order[i:j]].astype("<u4").tobytes()}
                  for b, (i, j) in enumerate(zip(cut, cut[1:])) if i < j]
         part = pa.list_(pa.struct([("home", pa.int32()), ("seen", pa.binary()), ("times", pa.binary())]))
         return pa.table({"bucket": group.column("bucket")[:1], "file": [spec], "n_tokens": [int(word_counts.sum())],
