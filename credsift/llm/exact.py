@@ -12,11 +12,30 @@ from credsift.llm.rows import keyed, stored
 #: Bytes that the first split looks at, and how many times wider each later one is.
 FIRST_DIGIT, WIDEN = 32, 16
 
+#: Bits of the map that marks likely copies: 8 MB, whatever the number of documents.
+MARKS = 1 << 26
+
 
 def without_spaces(text: str) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
 
 
+def marked(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``texts`` whose key ``row`` is in ``rows``, and few others.
+
+    A map of ``MARKS`` bits is broadcast, one for each hashed key in ``rows``, so
+    that other texts stay where they are read.  Keys may share a bit: an exact
+    join must follow."""
+    place = F.pmod(F.xxhash64("row"), F.lit(MARKS)) + 1
+    bucket, position = F.call_function("bitmap_bucket_number", place), F.call_function("bitmap_bit_position", place)
+    marks = rows.select(bucket.alias("bucket"), position.alias("position")).groupBy("bucket").agg(
+        F.call_function("bitmap_construct_agg", F.col("position")).alias("marks"))
+    byte = F.conv(F.hex(F.expr("substring(marks, cast(position div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    at = texts.withColumn("bucket", bucket).withColumn("position", position)
+    return at.join(F.broadcast(marks), "bucket").filter(
+        F.call_function("getbit", byte.cast("long"), (F.col("position") % 8).cast("int")) == 1).select(*texts.columns)
+
+
 def exact_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(row, id, keep_id, group_size, kept, text_sha256)`` for every row.
 
@@ -28,8 +47,9 @@ def exact_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     The documents are radix-sorted from the front, as far as needed: first
     split by length and leading bytes, then by the next, ever wider, run of
     bytes.  A group leaves when it has one member or its texts have ended, so
-    unique documents are settled by their first bytes and only likely copies
-    carry their text on.  Splitting counts groups before the shuffle; the join
+    unique documents are settled by their first bytes, and only likely copies
+    carry their text on.  Those are marked in a map of fixed size, so that the
+    other texts are never shuffled.  Splitting counts groups before the shuffle; the join
     that hands a group's number back can be divided where one group is large.
     """
     docs = keyed(df, id_col, text_col)
@@ -45,7 +65,7 @@ def exact_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     likely = stored(split(heads.drop("text_sha256"), ["size", "digit"]).drop("digit"), "split")
     settled, done = [likely.filter(F.col("size") <= FIRST_DIGIT)], FIRST_DIGIT
     rest = likely.filter(F.col("size") > FIRST_DIGIT).withColumn("group", F.col("keep.row")).drop("n", "keep")
-    rest = rest.join(body.select("row", F.expr(f"substring(body, {done + 1})").alias("body")), "row")
+    rest = rest.hint("merge").join(marked(body.select("row", F.expr(f"substring(body, {done + 1})").alias("body")), rest), "row")
     width = FIRST_DIGIT * WIDEN
     while not (settled and likely.filter(F.col("size") > done).isEmpty()):
         digits = stored(rest.withColumn("digit", F.substring("body", 1, width)).withColumn(
