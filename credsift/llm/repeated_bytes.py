@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credsift.llm.passages import Units, merged, repeated_spans
-from credsift.llm.rows import byte_values, flat_bytes, keyed
+from credsift.llm.rows import byte_values, flat_bytes, keyed, slices
 
 
 def _bytes(texts: pa.Array):
@@ -137,24 +137,26 @@ def _repeated(units: Units):
     return compare
 
 
-def remove_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200) -> DataFrame:
+def remove_repeated_bytes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 200,
+                          whole_characters: bool = False) -> DataFrame:
     """``(row, id, n_bytes, spans, kept)``: each text without the bytes that a
     repeated string of ``window`` bytes covers.
 
     A string is repeated when it also begins anywhere else, in the same text
     or another, all texts being taken as they came in, in UTF-8.  ``spans``
-    are the removed ranges and ``kept`` the other bytes, which may end inside a
-    character.  Null texts count as empty.  A repeated row repeats all of its
+    are the removed ranges and ``kept`` the other bytes.  A cut may split a
+    character; with ``whole_characters`` what it leaves of one goes too.  Null texts count as empty.  A repeated row repeats all of its
     strings, so both copies lose them."""
     docs, units = keyed(df, id_col, text_col).filter("row IS NOT NULL"), Units(window, _bytes)
     spans = repeated_spans(docs, units, front_coded, _repeated(units))
     ranges = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (s for b in batches for s in slices(b, "text")):
             removed = [merged(s) for s in b.column("spans").to_pylist()]
             raw = b.column("text").cast(pa.binary()).to_pylist()
-            kept = [b"".join(t[i:j] for i, j in zip([0, *(e for _, e in r)], [*(s for s, _ in r), len(t)], strict=True))
+            part = (lambda x: x.decode("utf-8", "ignore").encode()) if whole_characters else bytes
+            kept = [b"".join(part(t[i:j]) if r else t for i, j in zip([0, *(e for _, e in r)], [*(s for s, _ in r), len(t)], strict=True))
                     for t, r in zip(raw, removed, strict=True)]
             arrays = [pa.array(map(len, raw), pa.int64()), pa.array([[{"begin": i, "end": j} for i, j in r] for r in removed], ranges),
                       pa.array(kept, pa.binary())]

@@ -65,6 +65,8 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         upto = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(at, upto - at)
         at = upto
+    # Workers stay for the next task; what this one no longer uses goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ import corpus_pipeline
 from credsift.llm.exact import exact_groups
 from credsift.llm.fingerprints import fingerprint_pairs
 from credsift.llm.language import document_languages, identify, page_languages
-from credsift.llm.ngram_model import score_texts
+from credsift.llm.ngram_model import BEGIN, score_texts, tokens, train
 from credsift.llm.warc import archive_pages
 
 
@@ -81,6 +83,20 @@ def test_model_scores_beat_word_counts_on_held_out_text(spark, data_dir):
     assert all(r.score < 0 for r in rows)
 
 
+def test_chances_of_all_next_words_add_up_to_one(spark):
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(draw.choices(words, range(1, 41), k=draw.randint(0, 30))) for _ in range(300)]
+    model = train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    model.open()
+    following, first = tokens(pa.array([" ".join([*words, "unknown"])]))
+    assert model.n_words == 41 and first[-1] == 42
+    for context in (*following, BEGIN):
+        counts, chances = model.score(following, np.full(42, context))
+        assert chances.sum() == pytest.approx(1) and chances.min() > 0
+        assert counts.sum() == model.n_tokens == sum(len(t.split()) + 1 for t in texts)
+
+
 def test_languages_of_documents_not_learned_from(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     hidden = F.when(F.col("doc_id") % 2 == 0, F.col("lang"))
@@ -129,6 +145,14 @@ def test_odd_rows_keep_their_places(spark, odd_documents):
     assert languages[6] and languages[7] and not languages[1] and not languages[4]
 
 
+def test_cuts_leave_no_parts_of_characters(spark, data_dir):
+    same = "é" * 150
+    texts = [f"a\ufffd{same}b", f"c\u0129{same[:-1]}\u00eae"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, data_dir).collect()}
+    assert kept == {0: "a\ufffdb", 1: "ce"}
+
+
 def test_pipeline_keeps_one_of_each_and_packs_it(spark, odd_documents, data_dir):
     docs = odd_documents.withColumn("lang", F.lit("en")).withColumn("source", F.lit("s"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
