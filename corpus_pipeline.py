@@ -52,12 +52,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts strings of 200 bytes and more that stand elsewhere too out of the texts.
-
-    Characters that a cut has split go, as do characters that were no valid text."""
+    """Cuts strings of 200 bytes and more that stand elsewhere too out of the texts,
+    with what is left of characters that a cut has split."""
     docs = numbered(docs, "doc_id", ROW)
-    kept = remove_repeated_bytes(docs, ROW).select(
-        F.col("id").alias(ROW), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")).alias("text"))
+    kept = remove_repeated_bytes(docs, ROW, whole_characters=True).select(F.col("id").alias(ROW), F.col("kept").cast("string").alias("text"))
     columns = [F.char_length("text").cast(f.dataType).alias(f.name) if f.name == "n_chars" else F.col(f.name)
                for f in docs.drop(ROW).schema]
     return docs.drop("text").join(kept, ROW).select(*columns)
