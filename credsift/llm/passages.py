@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from credsift.llm.rows import mix, range_hashes, slices, task_count
 
 #: Minimisers, and bytes of text around them, that a task gathers before it passes them on.
-MOST_GRAMS, MOST_BYTES = 1 << 20, 1 << 25
+MOST_GRAMS, MOST_BYTES = 1 << 18, 1 << 24
 
 _PLACE = np.uint64((1 << 28) - 1)
 
