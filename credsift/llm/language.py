@@ -85,10 +85,10 @@ def text_evidence(docs: DataFrame, model: np.ndarray) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b, "text")):
             cells, first = _cells(*flat_bytes(batch.column("text")))
-            sums = np.zeros((len(model), len(cells) + 1))
-            for total, weights in zip(sums, model, strict=True):
-                np.cumsum(weights[cells], dtype=np.float64, out=total[1:])
-            each = (sums[:, first[1:]] - sums[:, first[:-1]]).T / 3
+            each, sums = np.zeros((len(first) - 1, len(model))), np.zeros(len(cells) + 1)
+            for i, weights in enumerate(model):  # one language at a time, so memory does not grow with their number
+                np.cumsum(weights[cells], dtype=np.float64, out=sums[1:])
+                each[:, i] = (sums[first[1:]] - sums[first[:-1]]) / 3
             evidence = pa.ListArray.from_arrays(np.arange(0, each.size + 1, max(1, len(model)), np.int32)
                                                 if len(model) else np.zeros(len(each) + 1, np.int32), each.ravel())
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ from credsift.sources.sinks import materialize
 SPACES = bytes([9, 10, 11, 12, 13, 32])
 
 #: Bytes of text worked on at once; temporary arrays take some fifty times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def numbered(df: DataFrame, id_col: str, name: str) -> DataFrame:
