@@ -235,13 +235,11 @@ def _matches_sql(rules: tuple[Rule, ...], t: str, hits: str) -> str:
     grouped = [n for n, rule in enumerate(rules) if rule.secret_group]
     # Groups are taken from the whole text, as a pattern may look at what
     # follows the match.
-    found = f"transform({matches}, {m} -> named_struct('m', {m}, 's', {m}))"
+    secrets = "CAST(array() AS ARRAY<STRING>)"
     if grouped:
-        found = (
-            f"CASE WHEN NOT {_in(grouped, r)} THEN {found} ELSE zip_with({matches}, "
-            f"{extracted(grouped, [rules[n].secret_group for n in grouped])}, "
-            f"({m}, {s}) -> named_struct('m', {m}, 's', coalesce(nullif({s}, ''), {m}))) END"
-        )
+        secrets = f"coalesce({extracted(grouped, [rules[n].secret_group for n in grouped])}, {secrets})"
+    # Without a group the secrets are missing, and the whole match is the secret.
+    found = f"zip_with({matches}, {secrets}, ({m}, {s}) -> named_struct('m', {m}, 's', coalesce(nullif({s}, ''), {m})))"
     pairs = f"zip_with(split({t}, {_by_rule(patterns, r)}, -1), {found}, ({g}, {s}) -> named_struct('g', {g}, 'm', {s}.m, 's', {s}.s))"
     start_c = f"{a}.c + char_length({x}.g)"
     at_c, at_b = _unpacked(w, f"2 * {i}"), _unpacked(w, f"2 * {i} + 1")
