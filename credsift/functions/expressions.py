@@ -379,7 +379,7 @@ def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, h
 
 
 FINDING_FIELDS = ("rule_id", "description", "match_redacted", "start_offset", "entropy", "confidence")
-EXTRA_FIELDS = ("match_bytes", "secret_hash", "secret_start", "secret_end", "match_char_start",
+EXTRA_FIELDS = ("match_bytes", "secret_hash", "secret_masked", "secret_start", "secret_end", "match_char_start",
                 "match_char_end", "has_end_line", "secret_bytes", "entropy_raw",
                 "secret_has_letter", "secret_has_digit", "line", "column_no")
 
@@ -446,6 +446,7 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
     extra_sql = {
         "match_bytes": f"octet_length({f}.m)",
         "secret_hash": f"sha2({f}.s, 256)",
+        "secret_masked": mask_sql(f + ".s"),
         "secret_start": f"{f}.sc",
         "secret_end": f"{f}.sc + {f}.sl",
         "match_char_start": f"{f}.c",

@@ -16,8 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from credsift.operators.ordered import with_neighbours
 from credsift.operators.scan import scan_secrets
 from credsift.plans.common import REGISTRY_RULES, exact_median
 from credsift.plans.repos import file_findings
@@ -134,45 +134,23 @@ def versions(files: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def holdings(files: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct (file_id, vkey, secret_hash, rule_id) held by each version."""
+    """Distinct (file_id, vkey, repo_id, secret_hash, rule_id) held by each
+    version, written once: the texts are scanned once however often it is read."""
     snap = file_findings(files, extras=("secret_hash",)).select(
         "file_id", F.struct(F.lit(0).alias("k"), F.col("committed_at").alias("t"),
                             F.lit(-1).cast("long").alias("c")).alias("vkey"),
-        "secret_hash", "rule_id",
+        "repo_id", "secret_hash", "rule_id",
     )
     ch = change_findings(changes, extras=("secret_hash",)).select(
         "file_id", F.struct(F.lit(1).alias("k"), F.col("changed_at").alias("t"), F.col("change_id").alias("c")).alias("vkey"),
-        "secret_hash", "rule_id",
+        "repo_id", "secret_hash", "rule_id",
     )
-    return snap.unionByName(ch).dropDuplicates()
+    return materialize(snap.unionByName(ch).dropDuplicates(), files.sparkSession, "file_holdings")
 
 
 def _with_neighbours(v: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each version with the keys of the previous and next version of its
-    file, without putting any one file in a single task.
-
-    Versions are range-partitioned on (file_id, vkey), so a file with very
-    many versions is cut into consecutive chunks over several partitions.
-    Neighbours are found within each chunk, and the ends of a chunk take
-    the last key of the file's previous chunk and the first key of its
-    next one, from a small table of chunk bounds."""
-    spark = v.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The chunk of each row is read twice below; it is written once (small
-    # version rows, no content) so that both reads see the same chunks.
-    parts = materialize(
-        v.repartitionByRange(n, "file_id", "vkey").withColumn("_chunk", F.spark_partition_id()),
-        spark, "file_versions",
-    )
-    w = Window.partitionBy("_chunk", "file_id").orderBy("vkey")
-    local = parts.withColumn("_prev", F.lag("vkey").over(w)).withColumn("_next", F.lead("vkey").over(w))
-    bounds = parts.groupBy("file_id", "_chunk").agg(F.min("vkey").alias("_lo"), F.max("vkey").alias("_hi"))
-    cw = Window.partitionBy("file_id").orderBy("_chunk")
-    bounds = bounds.withColumn("_prev_hi", F.lag("_hi").over(cw)).withColumn("_next_lo", F.lead("_lo").over(cw))
-    out = local.join(bounds, ["file_id", "_chunk"])
-    prev = F.when(F.col("vkey") == F.col("_lo"), F.col("_prev_hi")).otherwise(F.col("_prev"))
-    nxt = F.when(F.col("vkey") == F.col("_hi"), F.col("_next_lo")).otherwise(F.col("_next"))
-    return out.select(*v.columns, prev.alias("prev_vkey"), nxt.alias("next_vkey"))
+    """Each version with the keys of the previous and next version of its file."""
+    return with_neighbours(v, ["file_id"], "vkey", partitions)
 
 
 def code_leak_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,7 +171,7 @@ def leak_lifetimes(files: DataFrame, changes: DataFrame) -> DataFrame:
     repo_id of the introducing version."""
     v = _with_neighbours(versions(files, changes))
     h = holdings(files, changes)
-    intro = h.join(v.select("file_id", "vkey", "vtime", "repo_id"), ["file_id", "vkey"]).groupBy(
+    intro = h.join(v.select("file_id", "vkey", "vtime"), ["file_id", "vkey"]).groupBy(
         "file_id", "secret_hash", "rule_id"
     ).agg(F.min_by(F.struct("vkey", "vtime", "repo_id"), F.col("vkey")).alias("_i"))
     # A gap: a holding version whose next version does not hold the credential.

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from credsift.operators.ordered import running_sum, with_neighbours
 from credsift.operators.report import detectors
 from credsift.operators.scan import scan_secrets
 from credsift.plans.common import REGISTRY_RULES, ratio
@@ -200,3 +201,28 @@ def log_secret_exposure_window(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     secs = F.floor((F.unix_micros("last_emitted_at") - F.unix_micros("first_emitted_at")) / F.lit(1_000_000))
     return agg.withColumn("exposure_seconds", secs.cast("long"))
+
+
+def leak_incidents(findings: DataFrame, quiet_hours: int = 6) -> DataFrame:
+    """Leaking lines of a service, grouped into incidents.
+
+    An incident ends when the service emits no leaking line for more than
+    ``quiet_hours``.  Incidents are numbered over distinct moments, cut into
+    chunks, so a service with most of the lines is spread over many tasks."""
+    f = findings.filter(F.col("emitted_at").isNotNull())
+    moments = with_neighbours(f.select("service", "emitted_at").distinct(), ["service"], "emitted_at")
+    gap = F.unix_micros("emitted_at") - F.unix_micros("prev_emitted_at")
+    starts = F.when(gap <= quiet_hours * 3_600_000_000, 0).otherwise(1)
+    numbered = running_sum(moments, ["service"], "emitted_at", starts, "incident")
+    return f.join(numbered.select("service", "emitted_at", "incident"), ["service", "emitted_at"]).groupBy(
+        "service", "incident").agg(
+        F.min("emitted_at").alias("started_at"), F.max("emitted_at").alias("ended_at"),
+        F.countDistinct("line_id").alias("n_lines"), F.countDistinct("host").alias("n_hosts"),
+        F.countDistinct("secret_hash").alias("n_secrets"),
+        F.array_sort(F.collect_set("rule_id")).alias("rule_ids")).drop("incident")
+
+
+def service_leak_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents of leaking log lines per service, each ended by six quiet hours."""
+    found = log_findings(read_table(spark, base_dir, "log_lines"), extras=("secret_hash",))
+    return leak_incidents(materialize(found, spark, "incident_findings"))

@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from credsift.operators.scan import scan_secrets
 from credsift.plans.common import REGISTRY_RULES
+from credsift.plans.config import config_findings
 from credsift.plans.logs import log_findings
-from credsift.plans.places import place_findings
+from credsift.plans.places import latest_entry_ids, place_findings
 from credsift.rules import Rule, capture_groups, to_java
 from credsift.sources.sinks import materialize
 from credsift.sources.tables import read_table
@@ -141,3 +143,28 @@ def ruleset_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("_b").isNotNull() & F.col("_c").isNull(), 1)).alias("n_only_builtin"),
         F.count(F.when(F.col("_b").isNull() & F.col("_c").isNotNull(), 1)).alias("n_only_custom"),
     )
+
+
+def takedowns(pastes: DataFrame, config: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Pastes with findings of ``rules``: how many, of which rules and providers,
+    and how many of their credentials the current configuration still uses."""
+    spark = pastes.sparkSession
+    providers = spark.createDataFrame([(r.rule_id, r.provider) for r in rules], "rule_id string, provider string")
+    paste = ["paste_id", "author_id", "created_at"]
+    found = materialize(scan_secrets(pastes, "body", paste, rules, extras=("secret_hash",)).select(
+        *paste, "rule_id", "secret_hash", "confidence"), spark, "paste_findings")
+    deployed = config_findings(config, rules, extras=("secret_hash",)).join(
+        latest_entry_ids(config), "entry_id", "left_semi").select("secret_hash").distinct()
+    used = found.select("paste_id", "secret_hash").distinct().join(deployed, "secret_hash", "left_semi").groupBy(
+        "paste_id").agg(F.count("*").alias("n_deployed"))
+    out = found.join(providers, "rule_id").groupBy(*paste).agg(
+        F.count("*").alias("n_findings"), F.countDistinct("secret_hash").alias("n_secrets"),
+        F.array_sort(F.collect_set("rule_id")).alias("rule_ids"),
+        F.array_sort(F.collect_set("provider")).alias("providers"), F.max("confidence").alias("max_confidence"))
+    return out.join(used, "paste_id", "left").fillna(0, ["n_deployed"])
+
+
+def paste_takedown_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pastes to take down, found with the whole ``default_rules`` table."""
+    rules = load_ruleset(spark, read_table(spark, base_dir, "default_rules")).rules
+    return takedowns(read_table(spark, base_dir, "pastes"), read_table(spark, base_dir, "config_entries"), rules)

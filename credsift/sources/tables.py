@@ -88,6 +88,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("source", T.StringType()),
         T.StructField("captured_at", T.TimestampType()),
     ]),
+    "pastes": T.StructType([
+        T.StructField("paste_id", T.LongType()),
+        T.StructField("author_id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("syntax", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "scan_rules": T.StructType([
         T.StructField("rule_id", T.StringType()),
         T.StructField("version", T.IntegerType()),
