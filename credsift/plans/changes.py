@@ -85,32 +85,55 @@ def upsert_file_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(upsert_file_findings_frame(spark, base_dir), spark, "file_findings_current")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Current files after a change feed: file_id, repo_id, path, content,
-    last_change_id, updated_at.  Deleted files are gone."""
-    snap = snapshot.dropDuplicates(["file_id"]).select(
-        "file_id", "repo_id", "path", "content",
-        F.lit(None).cast("long").alias("last_change_id"), F.col("committed_at").alias("updated_at"),
-    )
-    latest = deciders(changes)
-    untouched = snap.join(latest.select("file_id"), "file_id", "left_anti")
-    live = latest.filter(F.col("op") != "delete").select("change_id")
-    changed = changes.join(live, "change_id", "left_semi").dropDuplicates(["change_id"]).select(
-        "file_id", "repo_id", "path", "content", F.col("change_id").alias("last_change_id"),
-        F.col("changed_at").alias("updated_at"),
-    )
-    return untouched.unionByName(changed)
+CURRENT = ["file_id", "repo_id", "path", "content", "last_change_id", "updated_at"]
 
 
-def current_file_snapshot_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    files, changes = _inputs(spark, base_dir)
-    return apply_changes(files, changes)
+def files_table(snapshot: DataFrame) -> DataFrame:
+    """A current-files table that starts from a snapshot, to merge changes into.
+
+    Rows of a file are copies.  Only files with several rows are reduced to
+    one, so that other contents need no shuffle."""
+    rows = snapshot.select("file_id", "repo_id", "path", "content", F.lit(None).cast("long").alias("last_change_id"),
+                           F.col("committed_at").alias("updated_at"), F.lit(False).alias("deleted"))
+    repeated = snapshot.groupBy("file_id").count().filter("count > 1").select("file_id")
+    once = rows.join(repeated, "file_id", "left_anti")
+    return once.unionByName(rows.join(repeated, "file_id", "left_semi").dropDuplicates(["file_id"]))
+
+
+def merge_files(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """A current-files table after a batch of changes.
 
+    The table keeps deleted files as markers without content, so a change that
+    arrives after a later delete does not bring the file back.  Per file the
+    greatest (changed_at, change_id) decides, whatever batch it comes in.  Rows
+    are chosen without their contents."""
+    known = table.filter("last_change_id IS NOT NULL").select(
+        "file_id", F.col("last_change_id").alias("change_id"), F.lit("known").alias("op"), F.col("updated_at").alias("changed_at"))
+    latest = deciders(changes.select(*DECIDED).unionByName(known)).select("file_id", "change_id")
+    stays = table.join(latest, "file_id", "left").filter("change_id IS NULL OR change_id <=> last_change_id").drop("change_id")
+    have = known.select("file_id", "change_id")
+    fresh = changes.join(latest.join(have, ["file_id", "change_id"], "left_anti"), ["file_id", "change_id"], "left_semi")
+    gone = F.col("op") == "delete"
+    fresh = fresh.dropDuplicates(["change_id"]).select(
+        "file_id", "repo_id", "path", F.when(~gone, F.col("content")).alias("content"),
+        F.col("change_id").alias("last_change_id"), F.col("changed_at").alias("updated_at"), gone.alias("deleted"))
+    return stays.unionByName(fresh)
 
-def current_file_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each file's current path and content after the feed, written and
-    read back."""
-    return materialize(current_file_snapshot_frame(spark, base_dir), spark, "current_files")
+
+def current_files(table: DataFrame) -> DataFrame:
+    """The files of a current-files table that have not been deleted."""
+    return table.filter("NOT deleted").select(*CURRENT)
+
+
+def current_file_snapshot(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """Each file's current path and content: the change feed merged into a
+    current-files table, which is written and read back.
+
+    ``table`` is the table of an earlier run; without one, it starts from the
+    file snapshot."""
+    files, changes = _inputs(spark, base_dir)
+    merged = merge_files(files_table(files) if table is None else table, changes)
+    return current_files(materialize(merged, spark, "current_files"))
 
 
 # ------------------------------------------------------- version history

@@ -136,10 +136,12 @@ def latest_config_values_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_latest(None, masked_entries(_config(spark, base_dir)))
 
 
-def latest_config_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest masked value per (service, environment, key), written and
-    read back."""
-    return materialize(latest_config_values_frame(spark, base_dir), spark, "config_latest")
+def latest_config_values(spark: SparkSession, base_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Latest masked value per (service, environment, key), written and read back.
+
+    ``current`` is the result of an earlier run, which the entries are merged into."""
+    latest = upsert_latest(current, masked_entries(_config(spark, base_dir)))
+    return materialize(latest, spark, "config_latest")
 
 
 def config_exposure_by_env(spark: SparkSession, base_dir: str) -> DataFrame:

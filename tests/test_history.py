@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from credsift.operators.ordered import running_sum
-from credsift.plans import history, logs, reach, rulesets, warehouse
+from credsift.plans import changes, config, history, logs, reach, rulesets, warehouse
 from credsift.rules import CURATED_RULES
+from credsift.sources.sinks import materialize
 from credsift.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.tokens import AWS, GCP, GHP, SLACK, STRIPE
@@ -191,3 +192,25 @@ def test_running_sum_splits_a_hot_group(spark):
     df = spark.createDataFrame(rows, "k string, v int")
     got = {(r.k, r.v): r.s for r in running_sum(df, ["k"], "v", F.col("v"), "s", partitions=7).collect()}
     assert got == {("hot", i): i * (i + 1) // 2 for i in range(500)} | {("b", 3): 3, ("c", 1): 1, ("c", 2): 3}
+
+
+def test_current_files_merge_any_batches(spark):
+    # Made-up feed: a file is changed, deleted and then hit by a late change; another is added.
+    hour = dt.timedelta(hours=1)
+    snapshot = spark.createDataFrame([(i, 1, f"p{i}", "py", "c", T0, 1, f"text {i}") for i in (1, 1, 2, 3)], SCHEMAS["source_files"])
+    feed = [(10, 1, 1, "q1", "modify", "new", "c", T0 + hour), (12, 1, 1, "q1", "delete", None, "c", T0 + 3 * hour),
+            (11, 1, 1, "q1", "modify", "late", "c", T0 + 2 * hour), (13, 4, 2, "p4", "add", "text 4", "c", T0 + hour),
+            (14, 2, 2, "p2", "modify", None, "c", T0 + hour), (14, 2, 2, "p2", "modify", None, "c", T0 + hour)]
+    want = {(2, 2, "p2", None, 14, T0 + hour), (3, 1, "p3", "text 3", None, T0), (4, 2, "p4", "text 4", 13, T0 + hour)}
+    for batches in ([feed], [feed[:2], feed[2:]], [feed[1:2], feed[:1] + feed[2:], feed]):
+        table = changes.files_table(snapshot)
+        for batch in batches:
+            merged = changes.merge_files(table, spark.createDataFrame(batch, SCHEMAS["file_changes"]))
+            table = materialize(merged, spark, "files")
+        got = changes.current_files(table).collect()
+        assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_stored_tables_take_the_same_run_again(spark, base):
+    latest = config.latest_config_values(spark, base)
+    assert sorted(map(str, config.latest_config_values(spark, base, latest).collect())) == sorted(map(str, latest.collect()))

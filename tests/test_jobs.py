@@ -134,7 +134,7 @@ def test_ruleset_table(spark, sf):
 
 
 def test_change_feed_jobs(spark, sf):
-    cur = changes.current_file_snapshot_frame(spark, sf)
+    cur = changes.current_file_snapshot(spark, sf)
     assert cur.groupBy("file_id").count().filter("count > 1").count() == 0
     delta = changes.findings_delta_per_change(spark, sf)
     n_changes = read_table(spark, sf, "file_changes").select("change_id").distinct().count()
