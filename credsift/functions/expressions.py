@@ -218,9 +218,24 @@ def _unpacked(values: str, i: str) -> str:
     return f"CAST(conv(hex(substring({values}, 4 * ({i}) + 1, 4)), 16, 10) AS INT)"
 
 
-def _matches_sql(rules: tuple[Rule, ...], t: str, hits: str) -> str:
+def _line_steps_sql(a: str, x: str) -> tuple[str, str, str, str]:
+    """For a walk at ``a`` over gap and match ``x``: the line feeds before the
+    match and where its line begins (characters), then both after the match."""
+    feeds = lambda part: f"char_length({part}) - char_length(replace({part}, '\\n', ''))"
+    tail = lambda part: f"char_length(substring_index({part}, '\\n', -1))"
+    at = f"{a}.c + char_length({x}.g)"
+    line = f"{a}.l + {feeds(x + '.g')}"
+    begins = f"CASE WHEN contains({x}.g, '\\n') THEN {at} - {tail(x + '.g')} ELSE {a}.f END"
+    return (line, begins, f"{line} + coalesce({feeds(x + '.m')}, 0)",
+            f"CASE WHEN contains({x}.m, '\\n') THEN {at} + char_length({x}.m) - {tail(x + '.m')} ELSE {begins} END")
+
+
+def _matches_sql(rules: tuple[Rule, ...], t: str, hits: str, lines: bool = False) -> str:
     """The matches of every rule that hits: rule, match, secret, and where they start (characters and bytes).
 
+    With ``lines``, also how many line feeds come before (``l``) and where the
+    match's line begins (``f``), both counted along the walk.
+
     The walk is written once for all rules; only the calls that take a rule's
     pattern are written for each, so the expression stays small and patterns
     are compiled once."""
@@ -242,7 +257,14 @@ def _matches_sql(rules: tuple[Rule, ...], t: str, hits: str) -> str:
     found = f"zip_with({matches}, {secrets}, ({m}, {s}) -> named_struct('m', {m}, 's', coalesce(nullif({s}, ''), {m})))"
     pairs = f"zip_with(split({t}, {_by_rule(patterns, r)}, -1), {found}, ({g}, {s}) -> named_struct('g', {g}, 'm', {s}.m, 's', {s}.s))"
     start_c = f"{a}.c + char_length({x}.g)"
-    at_c, at_b = _unpacked(w, f"2 * {i}"), _unpacked(w, f"2 * {i} + 1")
+    kept = [start_c, f"{a}.b + octet_length({x}.g)"]
+    more_state = more_start = more_item = ""
+    if lines:
+        line, begins, next_line, next_begins = _line_steps_sql(a, x)
+        kept += [line, begins]
+        more_start, more_state = "'l', 0, 'f', 0, ", f"'l', {next_line}, 'f', {next_begins}, "
+        more_item = f", 'l', {_unpacked(w, f'4 * {i} + 2')}, 'f', {_unpacked(w, f'4 * {i} + 3')}"
+    at_c, at_b = _unpacked(w, f"{len(kept)} * {i}"), _unpacked(w, f"{len(kept)} * {i} + 1")
     # The secret's start: it ends where the match ends for every shipped
     # rule; other rules fall back to its first occurrence in the match.
     inside = (
@@ -251,14 +273,14 @@ def _matches_sql(rules: tuple[Rule, ...], t: str, hits: str) -> str:
     )
     item = (
         f"named_struct('r', {r}, 'm', {x}.m, 's', {x}.s, 'c', {at_c}, "
-        f"'b', {at_b}, 'sc', {at_c} + {inside})"
+        f"'b', {at_b}, 'sc', {at_c} + {inside}{more_item})"
     )
     walk = (
-        f"aggregate({ps}, named_struct('c', 0, 'b', 0, 'out', X''), "
+        f"aggregate({ps}, named_struct('c', 0, 'b', 0, {more_start}'out', X''), "
         f"({a}, {x}) -> named_struct("
         f"'c', {a}.c + char_length({x}.g) + coalesce(char_length({x}.m), 0), "
         f"'b', {a}.b + octet_length({x}.g) + coalesce(octet_length({x}.m), 0), "
-        f"'out', concat({a}.out, {_packed(start_c)}, {_packed(f'{a}.b + octet_length({x}.g)')})), "
+        f"{more_state}'out', concat({a}.out, {', '.join(map(_packed, kept))})), "
         f"{a} -> {a}.out)"
     )
     # The last gap has no match after it.
@@ -330,7 +352,7 @@ def redact_runs_sql(text: str, spans: str) -> str:
     )
 
 
-def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, hits: str | None = None) -> str:
+def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, hits: str | None = None, lines: bool = False) -> str:
     """Matches of every rule that pass their floors and are not suppressed,
     in the order of their secrets.
 
@@ -339,16 +361,18 @@ def _valid_matches_sql(t: str, rules: tuple[Rule, ...], suppress: bool = True, h
     compared pair by pair.
 
     ARRAY<STRUCT<r, m, s, c, b, sc, sl, h>>: rule index, match, secret,
-    match start (chars, bytes), secret start and length (chars), entropy."""
+    match start (chars, bytes), secret start and length (chars), entropy;
+    with ``lines`` also l and f, as in ``_matches_sql``."""
     if hits:
-        raw = _matches_sql(rules, t, hits)
+        raw = _matches_sql(rules, t, hits, lines)
     else:
         h = _v("h")
-        raw = f"element_at(transform(array({hits_sql(t, rules)}), {h} -> {_matches_sql(rules, t, h)}), 1)"
+        raw = f"element_at(transform(array({hits_sql(t, rules)}), {h} -> {_matches_sql(rules, t, h, lines)}), 1)"
     f = _v("f")
+    line_fields = f", 'l', {f}.l, 'f', {f}.f" if lines else ""
     scored = (
         f"transform({raw}, {f} -> named_struct('r', {f}.r, 'm', {f}.m, 's', {f}.s, 'c', {f}.c, "
-        f"'b', {f}.b, 'sc', {f}.sc, 'sl', char_length({f}.s), 'h', {entropy_sql(f + '.s')}))"
+        f"'b', {f}.b, 'sc', {f}.sc, 'sl', char_length({f}.s), 'h', {entropy_sql(f + '.s')}{line_fields}))"
     )
     floors = []
     if any(r.min_entropy is not None for r in rules):
@@ -398,7 +422,7 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
         raise ValueError(f"unknown extra fields: {sorted(unknown)}")
     if offsets not in ("true", "first"):
         raise ValueError("offsets must be 'true' or 'first'")
-    valid = _valid_matches_sql(t, rules, hits=hits)
+    valid = _valid_matches_sql(t, rules, hits=hits, lines=bool({"line", "column_no"} & set(extras)))
     vs, f, o, i, ends = _v("vs"), _v("f"), _v("o"), _v("i"), _v("ends")
     rid = _by_rule([lit(r.rule_id) for r in rules], f + ".r")
     desc = _by_rule([lit(r.description) for r in rules], f + ".r")
@@ -456,8 +480,8 @@ def findings_sql(t: str, rules: tuple[Rule, ...], *, extras: tuple[str, ...] = (
         "entropy_raw": f"{f}.h",
         "secret_has_letter": f"{f}.s RLIKE '[A-Za-z]'",
         "secret_has_digit": f"{f}.s RLIKE '[0-9]'",
-        "line": f"char_length(left({t}, {f}.c)) - char_length(replace(left({t}, {f}.c), '\\n', '')) + 1",
-        "column_no": f"char_length(substring_index(left({t}, {f}.c), '\\n', -1)) + 1",
+        "line": f"{f}.l + 1",
+        "column_no": f"{f}.c - {f}.f + 1",
     }
     fields += [f"'{e}', {extra_sql[e]}" for e in extras]
     return (

@@ -1,11 +1,14 @@
 """Find credentials hidden inside encoded payloads of log messages.
 
 Candidate payloads are long base64 runs and runs holding percent-escapes.
-Each is decoded inside the scanning projection (``try_to_binary`` for
-base64, keeping only valid UTF-8; ``try_url_decode`` for percent-escapes)
-and the decoded text is scanned with the same rules.  Decoded text and raw
-secrets never leave that projection; findings carry the payload's byte
-offset in the message and the match's byte offset in the decoded text.
+Each becomes a row of its own, is decoded and scanned with the same rules, all
+in one narrow pass: decoded text and raw secrets never cross a shuffle.
+
+A base64 payload may be glued to a path or a name (``/v1/<payload>``), as ``/``,
+``-`` and ``_`` are letters of its alphabets too.  What stands before it only
+shifts the groups of four characters that are decoded together, so a run with
+such separators is read in all four alignments, one of which is the payload's.
+What surrounds the payload decodes to noise around the clear text.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credsift.functions.expressions import _v, findings_sql, lit
-from credsift.operators.scan import TEXT_ALIAS, _text
+from credsift.functions.expressions import _packed, _unpacked, _v, lit
+from credsift.operators.scan import scan_secrets
 from credsift.plans.common import REGISTRY_RULES
-from credsift.plans.logs import first_arrivals
+from credsift.plans.logs import at_first_copies
 from credsift.sources.tables import read_table
 
 # Payload shapes: base64 (standard or URL-safe alphabet) of at least 24
@@ -25,66 +28,75 @@ from credsift.sources.tables import read_table
 # characters, so a long run without '%' is rejected in linear time.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{24,}={0,2}"
 URL_RUN = r"(?<![A-Za-z0-9._~+%-])[A-Za-z0-9._~+-]*+%[0-9A-Fa-f]{2}[A-Za-z0-9._~+%-]*"
-GATES = {"base64": None, "url": "%"}
 
 
-def _payloads_sql(t: str, pattern: str) -> str:
-    """ARRAY<STRUCT<b: INT, m: STRING>>: every match of ``pattern`` in ``t``
-    with its byte offset (gaps from split, matches from extract)."""
+def _runs_sql(t: str, pattern: str) -> str:
+    """ARRAY<STRUCT<run_offset: INT, run: STRING>>: every match of ``pattern``
+    in ``t`` with its byte offset."""
     p = lit(pattern)
-    g, m, a, x = _v("g"), _v("m"), _v("a"), _v("x")
-    empty = "CAST(array() AS ARRAY<STRUCT<b: INT, m: STRING>>)"
+    g, m, a, x, i, ps, w = (_v(n) for n in ("g", "m", "a", "x", "i", "ps", "w"))
+    pairs = f"zip_with(split({t}, {p}, -1), regexp_extract_all({t}, {p}, 0), ({g}, {m}) -> named_struct('g', {g}, 'm', {m}))"
+    starts = (
+        f"aggregate({ps}, named_struct('b', 0, 'out', X''), ({a}, {x}) -> named_struct("
+        f"'b', {a}.b + octet_length({x}.g) + coalesce(octet_length({x}.m), 0), "
+        f"'out', concat({a}.out, {_packed(f'{a}.b + octet_length({x}.g)')})), {a} -> {a}.out)"
+    )
+    # The last gap has no match after it.
     return (
-        f"aggregate(zip_with(split({t}, {p}, -1), regexp_extract_all({t}, {p}, 0), "
-        f"({g}, {m}) -> named_struct('g', {g}, 'm', {m})), named_struct('b', 0, 'out', {empty}), "
-        f"({a}, {x}) -> named_struct('b', {a}.b + octet_length({x}.g) + coalesce(octet_length({x}.m), 0), "
-        f"'out', CASE WHEN {x}.m IS NULL THEN {a}.out ELSE concat({a}.out, "
-        f"array(named_struct('b', {a}.b + octet_length({x}.g), 'm', {x}.m))) END), {a} -> {a}.out)"
+        f"element_at(transform(array({pairs}), {ps} -> element_at(transform(array({starts}), {w} -> "
+        f"transform(slice({ps}, 1, size({ps}) - 1), ({x}, {i}) -> "
+        f"named_struct('run_offset', {_unpacked(w, i)}, 'run', {x}.m))), 1)), 1)"
     )
 
 
-def _decoded_findings_sql(t: str, rules) -> str:
-    parts = []
-    for encoding, pattern, decode in (
-        ("base64", BASE64_RUN,
-         lambda v: f"CAST(try_to_binary(translate({v}, '-_', '+/'), 'base64') AS STRING)"),
-        ("url", URL_RUN, lambda v: f"try_url_decode({v})"),
-    ):
-        pl, d, f, v = _v("pl"), _v("d"), _v("f"), _v("v")
-        valid = (
-            f"element_at(transform(array({decode(pl + '.m')}), {v} -> "
-            f"CASE WHEN {v} IS NOT NULL AND is_valid_utf8({v}) THEN {v} END), 1)"
-        )
-        inner = findings_sql(f"{d}.text", rules)
-        per = (
-            f"flatten(transform(transform({_payloads_sql(t, pattern)}, {pl} -> named_struct('b', {pl}.b, 'text', {valid})), "
-            f"{d} -> transform(coalesce({inner}, array()), {f} -> named_struct("
-            f"'encoding', {lit(encoding)}, 'payload_offset', {d}.b, 'rule_id', {f}.rule_id, "
-            f"'match_redacted', {f}.match_redacted, 'start_offset', {f}.start_offset, "
-            f"'entropy', {f}.entropy, 'confidence', {f}.confidence))))"
-        )
-        gate = f"contains({t}, {lit(GATES[encoding])}) AND " if GATES[encoding] else ""
-        parts.append(f"CASE WHEN {gate}{t} RLIKE {lit(pattern)} THEN {per} END")
-    return f"filter(concat({', '.join(f'coalesce({p}, array())' for p in parts)}), z -> z IS NOT NULL)"
+def _base64_payloads(runs: DataFrame) -> DataFrame:
+    """Each run's bytes in every alignment that a payload in it may have.
+
+    Bytes that are not UTF-8 text as a whole are read as ASCII, with a space
+    for every other byte, so that offsets still count decoded bytes."""
+    shifts = F.expr("sequence(0, CASE WHEN run RLIKE '[/_-]' THEN 3 ELSE 0 END)")
+    shifted = runs.withColumn("shift", F.explode(shifts)).withColumn(
+        "letters", F.expr("translate(substring(rtrim('=', run), shift + 1), '-_', '+/')"))
+    # A single letter left over at the end holds no whole byte.
+    whole = "left(letters, char_length(letters) - CASE WHEN char_length(letters) % 4 = 1 THEN 1 ELSE 0 END)"
+    decoded = shifted.withColumn("data", F.explode(F.array(F.expr(f"unbase64({whole})"))))
+    text = (
+        "CASE WHEN is_valid_utf8(CAST(data AS STRING)) THEN CAST(data AS STRING) "
+        r"ELSE regexp_replace(decode(data, 'ISO-8859-1'), '[^\\x00-\\x7F]', ' ') END"
+    )
+    return decoded.withColumn("payload_offset", F.expr("run_offset + shift")).withColumn("decoded", F.expr(text))
+
+
+def _url_payloads(runs: DataFrame) -> DataFrame:
+    text = F.expr("try_url_decode(run)")
+    return runs.withColumn("payload_offset", F.col("run_offset")).withColumn(
+        "decoded", F.when(F.is_valid_utf8(text), text))
 
 
 def decode_findings(df: DataFrame, col: str, id_cols, rules=REGISTRY_RULES) -> DataFrame:
     """Findings inside encoded payloads of ``col``: id columns, encoding,
-    payload_offset, rule_id, match_redacted, start_offset (in the decoded
-    text), entropy, confidence."""
-    df2, t = _text(df, col)
-    return df2.select(*id_cols, F.inline(F.expr(_decoded_findings_sql(t, rules)))).drop(TEXT_ALIAS)
+    payload_offset, rule_id, match_redacted, start_offset, entropy, confidence.
+
+    ``payload_offset`` is the byte of ``col`` from which the run is decoded,
+    up to three after its start, and ``start_offset`` the match's byte in what
+    that gives.  NULL and text without payloads give no rows."""
+    found = []
+    for encoding, pattern, payloads in (("base64", BASE64_RUN, _base64_payloads), ("url", URL_RUN, _url_payloads)):
+        holding = df.filter(F.col(col).rlike(pattern))
+        if encoding == "url":
+            holding = holding.filter(F.col(col).contains("%"))
+        runs = holding.select(*id_cols, F.inline(F.expr(_runs_sql(f"`{col}`", pattern))))
+        found.append(scan_secrets(payloads(runs), "decoded", [*id_cols, "payload_offset"], rules).select(
+            *id_cols, F.lit(encoding).alias("encoding"), "payload_offset", "rule_id", "match_redacted",
+            "start_offset", "entropy", "confidence"))
+    return found[0].unionByName(found[1])
 
 
 def decode_and_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credentials inside base64 or URL-encoded payloads of log messages,
     one line per line_id (its first copy)."""
     logs = read_table(spark, base_dir, "log_lines")
-    lines = first_arrivals(logs)
-    raw = decode_findings(logs, "message", ["line_id", "ingested_at"])
-    raw = raw.withColumnRenamed("ingested_at", "_copy")
-    found = raw.join(lines.select("line_id", "service", "ingested_at"), "line_id").filter(
-        F.col("_copy") == F.col("ingested_at")).drop("_copy")
+    found = at_first_copies(decode_findings(logs, "message", ["line_id", "ingested_at"]), logs)
     found = found.dropDuplicates(["line_id", "encoding", "payload_offset", "start_offset", "rule_id"])
     return found.select("line_id", "service", "ingested_at", "encoding", "payload_offset", "rule_id",
                         "match_redacted", "start_offset", "entropy", "confidence")

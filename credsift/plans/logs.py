@@ -39,6 +39,20 @@ def first_arrivals(logs: DataFrame) -> DataFrame:
     return logs.groupBy("line_id").agg(first.alias("_a")).select("line_id", "_a.*")
 
 
+def at_first_copies(raw: DataFrame, logs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Of findings with a line's id and ``ingested_at``, those of each line's
+    first copy, with the line's attributes.
+
+    Without ``lines`` the findings are written first, and first copies are
+    looked for among their lines only."""
+    if lines is None:
+        raw = materialize(raw, logs.sparkSession, "log_matches")
+        lines = first_arrivals(logs.join(raw.select("line_id").distinct(), "line_id", "left_semi"))
+    raw = raw.withColumnRenamed("ingested_at", "_copy_ingested_at")
+    joined = raw.join(lines, "line_id").filter(F.col("_copy_ingested_at") == F.col("ingested_at"))
+    return joined.drop("_copy_ingested_at")
+
+
 def log_findings(logs: DataFrame, rules=REGISTRY_RULES, extras: tuple[str, ...] = (),
                  lines: DataFrame | None = None) -> DataFrame:
     """Findings of every line's first copy, with the line's attributes.
@@ -47,12 +61,7 @@ def log_findings(logs: DataFrame, rules=REGISTRY_RULES, extras: tuple[str, ...]
     trace_id, rule_id, match_redacted, start_offset, entropy, confidence,
     plus ``extras``."""
     raw = scan_secrets(logs, "message", ["line_id", "ingested_at"], rules, extras=extras)
-    if lines is None:
-        raw = materialize(raw, logs.sparkSession, "log_matches")
-        lines = first_arrivals(logs.join(raw.select("line_id").distinct(), "line_id", "left_semi"))
-    raw = raw.withColumnRenamed("ingested_at", "_copy_ingested_at")
-    joined = raw.join(lines, "line_id").filter(F.col("_copy_ingested_at") == F.col("ingested_at"))
-    out = joined.drop("_copy_ingested_at").dropDuplicates(["line_id", "start_offset", "rule_id"])
+    out = at_first_copies(raw, logs, lines).dropDuplicates(["line_id", "start_offset", "rule_id"])
     cols = ["line_id", "service", "host", "emitted_at", "ingested_at", "level", "trace_id",
             "rule_id", "match_redacted", "start_offset", "entropy", "confidence", *extras]
     return out.select(*cols)

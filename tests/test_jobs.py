@@ -212,6 +212,41 @@ def test_decode_finds_encoded_credentials(spark):
     assert first.payload_offset == len("payload=") and first.start_offset == len("aws_key=")
 
 
+def test_decode_finds_payloads_glued_to_other_text(spark):
+    import base64
+
+    from credsift.plans.decode import decode_findings
+    from tests.tokens import AWS
+    # Made-up messages: what stands before and after a payload shifts its alignment.
+    rows, want = [], {}
+    for ahead in ("", "/v1/", "/api/v2/", "job_", "a-", "x/y/z-"):
+        for behind in ("", "/next", "_1"):
+            for padding in range(3):
+                clear = "k=" + "é" * (padding % 2) + AWS + " " * padding
+                for encode in (base64.b64encode, base64.urlsafe_b64encode):
+                    payload = encode(clear.encode()).decode()
+                    rows.append((len(rows), f"é GET {ahead}{payload if not behind else payload.rstrip('=')}{behind} done"))
+                    want[len(rows) - 1] = len("é GET ".encode()) + len(ahead) + clear.encode().index(AWS.encode()) * 4 / 3
+    df = spark.createDataFrame(rows, "id bigint, message string")
+    got = decode_findings(df, "message", ["id"]).collect()
+    assert sorted(r.id for r in got) == sorted(want)
+    for r in got:
+        assert r.rule_id == "aws-access-token" and AWS not in r.match_redacted
+        assert abs(r.payload_offset + r.start_offset * 4 / 3 - want[r.id]) < 1e-6
+
+
+def test_many_payloads_in_one_message(spark):
+    import base64
+
+    from credsift.plans.decode import decode_findings
+    from tests.tokens import AWS
+    # A made-up message with 2,000 payloads.
+    payload = base64.b64encode(f"aws_key={AWS}".encode()).decode()
+    df = spark.createDataFrame([(1, f"/v1/{payload} " * 2000)], "id bigint, message string")
+    got = decode_findings(df, "message", ["id"]).collect()
+    assert sorted(r.payload_offset for r in got) == [n * (len(payload) + 5) for n in range(2000)]
+
+
 def test_rotation_queue(spark, sf):
     q = places.secret_rotation_queue(spark, sf).collect()
     assert q and all(r.n_live_places >= 1 and r.n_places_ever >= 1 for r in q)
