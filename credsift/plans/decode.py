@@ -13,14 +13,13 @@ What surrounds the payload decodes to noise around the clear text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credsift.functions.expressions import _packed, _unpacked, _v, lit
 from credsift.operators.scan import scan_secrets
 from credsift.plans.common import REGISTRY_RULES
 from credsift.plans.logs import at_first_copies
-from credsift.sources.tables import read_table
 
 # Payload shapes: base64 (standard or URL-safe alphabet) of at least 24
 # characters, and a run of URL characters carrying a percent-escape.  The
@@ -92,10 +91,9 @@ def decode_findings(df: DataFrame, col: str, id_cols, rules=REGISTRY_RULES) -> D
     return found[0].unionByName(found[1])
 
 
-def decode_and_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+def encoded_log_findings(logs: DataFrame) -> DataFrame:
     """Credentials inside base64 or URL-encoded payloads of log messages,
     one line per line_id (its first copy)."""
-    logs = read_table(spark, base_dir, "log_lines")
     found = at_first_copies(decode_findings(logs, "message", ["line_id", "ingested_at"]), logs)
     found = found.dropDuplicates(["line_id", "encoding", "payload_offset", "start_offset", "rule_id"])
     return found.select("line_id", "service", "ingested_at", "encoding", "payload_offset", "rule_id",
