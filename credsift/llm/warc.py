@@ -187,7 +187,9 @@ def archive_pages(df: DataFrame, id_col: str = "page_id", url_col: str = "url",
         F.min(order).alias("first"), F.count("*").alias("n")).filter("n > 1")
     revisits = written.join(first, ["digest", "bytes"], "left").select("archive", "nth", F.when(
         F.col("first.row") != F.col("row"), F.concat_ws(":", "first.row", "first.id")).alias("refers"))
-    archives = stored(give_members(revisits, whole, members), "members").repartition("archive")
+    # The lists are tiny beside the archives that they stand for, so the number of tasks is named.
+    tasks = written.select("archive").distinct().count() or 1
+    archives = stored(give_members(revisits.repartition(tasks, "archive"), whole, members), "members").repartition(tasks, "archive")
     return read_archives(archives, members).select(
         F.col("id").cast(kind).alias(id_col), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
