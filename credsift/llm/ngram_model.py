@@ -1,4 +1,8 @@
-"""A word bigram model with modified Kneser-Ney smoothing, counted on the whole corpus."""
+"""A word n-gram model with interpolated modified Kneser-Ney smoothing, counted on the whole corpus.
+
+An n-gram is counted in the bucket of the word before its last one.  All
+shorter grams with the same end are in that bucket too, so how many different
+words precede them is counted there, without another shuffle."""
 
 from __future__ import annotations
 
@@ -17,8 +21,11 @@ from credsift.sources.sinks import new_location
 #: What stands before a text's first word and after its last.
 BEGIN, END = np.uint64(0x5EED0000000001), np.uint64(0x5EED0000000002)
 
-#: Pairs that a task counts before it passes its counts on.
-MOST_PAIRS = 1 << 22
+#: Words in the longest counted grams.
+ORDER = 3
+
+#: N-grams that a task counts before it passes its counts on.
+MOST_GRAMS = 1 << 22
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _SHORT = np.uint64((1 << 40) - 1)
@@ -33,12 +40,15 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The token that each token follows."""
-    previous = np.empty_like(words)
-    previous[1:] = words[:-1]
-    previous[first[:-1]] = BEGIN
-    return previous
+def histories(words: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray]:
+    """What each token follows: the token before it, then a hash of the two
+    before it, and so on up to ``order`` - 1; texts begin with as many begins."""
+    found, previous = [], words
+    for _ in range(order - 1):
+        previous = np.concatenate([[BEGIN], previous[:-1]]).astype(np.uint64)[: len(words)]
+        previous[first[:-1]] = BEGIN
+        found.append(pair_keys(found[-1], previous) if found else previous)
+    return found
 
 
 def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -54,19 +64,20 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[at], np.add.reduceat(counts[order], at) if len(at) else counts[:0], order[at]
 
 
-_PACKED = ["contexts", "runs", "low", "high", "pair_counts", "words", "word_counts"]
-_TYPES = dict(zip(_PACKED, ["<u8", "<u4", "<u4", "u1", "<u4", "<u8", "<u4"], strict=True))
+_PACKED = ["contexts", "runs", "longer", "low", "high", "gram_counts", "words", "word_counts"]
+_TYPES = dict(zip(_PACKED, ["<u8", "<u4", "<u8", "<u4", "u1", "<u4", "<u8", "<u4"], strict=True))
 
 
-def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Counts of words and word pairs of ``text``, packed by the bucket of the word or context."""
+def count_grams(docs: DataFrame, buckets: int, order: int) -> DataFrame:
+    """Counts of words and n-grams of ``text``, packed by the bucket of the word or of the one before it."""
 
     def flush(words: list[np.ndarray], contexts: list[np.ndarray]) -> pa.RecordBatch:
-        word, context = np.concatenate(words), np.concatenate(contexts)
+        word, history = np.concatenate(words), np.concatenate(contexts, axis=1)
         ones = np.ones(len(word), np.uint32)
-        _, pair_counts, at = summed(pair_keys(context, word), ones)
-        order = np.lexsort((context[at], (context[at] & _SHORT) % np.uint64(buckets)))
-        pair_counts, context, followers = pair_counts[order], context[at][order], word[at][order] & _SHORT
+        _, gram_counts, at = summed(pair_keys(history[-1], word), ones)
+        at_home = np.lexsort((history[0][at], (history[0][at] & _SHORT) % np.uint64(buckets)))
+        gram_counts, at = gram_counts[at_home], at[at_home]
+        context, longer, followers = history[0][at], history[1:, at].T, word[at] & _SHORT
         distinct, word_counts, _ = summed(word, ones)
         homes = (distinct & _SHORT) % np.uint64(buckets)
         order = np.argsort(homes, kind="stable")
@@ -77,8 +88,8 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
             p, w = slice(*pairs_at[b: b + 2]), slice(*words_at[b: b + 2])
             if p.start < p.stop or w.start < w.stop:
                 begins = np.flatnonzero(np.concatenate([[True], context[p][1:] != context[p][:-1]])[: p.stop - p.start])
-                arrays = (context[p][begins], np.diff(np.append(begins, p.stop - p.start)), followers[p], followers[p] >> np.uint64(32),
-                          pair_counts[p], distinct[w], word_counts[w])
+                arrays = (context[p][begins], np.diff(np.append(begins, p.stop - p.start)), longer[p], followers[p],
+                          followers[p] >> np.uint64(32), gram_counts[p], distinct[w], word_counts[w])
                 rows.append({"bucket": b} | {n: (a & np.uint64(0xFFFFFFFF) if n == "low" else a).astype(_TYPES[n]).tobytes()
                                              for n, a in zip(_PACKED, arrays, strict=True)})
         return pa.RecordBatch.from_pylist(rows, pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in _PACKED)]))
@@ -88,9 +99,9 @@ def count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in (s for b in batches for s in slices(b, "text")):
             word, first = tokens(batch.column("text"))
             words.append(word)
-            contexts.append(before(word, first))
+            contexts.append(np.array(histories(word, first, order)))
             held += len(word)
-            if held >= MOST_PAIRS:
+            if held >= MOST_GRAMS:
                 yield flush(words, contexts)
                 words, contexts, held = [], [], 0
         if held:
@@ -140,37 +151,45 @@ def _of_counts(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in range(1, 5)]
 
 
-def merge_pairs(packed: DataFrame, folder: str) -> DataFrame:
-    """Adds up each bucket and writes its sorted arrays.
+def merge_grams(packed: DataFrame, folder: str, order: int) -> DataFrame:
+    """Adds up each bucket and writes its sorted arrays, numbered by the length of the history.
 
-    Returns ``(bucket, file, n_tokens, n_words, pairs_of)`` and, for the
-    continuation counts, the distinct contexts that each word follows in the
-    bucket as ``(word, counts)`` packed by the word's own bucket in ``parts``."""
+    The longest grams have their counts in the text, shorter ones the number
+    of different words before them.  Returns ``(bucket, file, n_tokens,
+    n_words, grams_of)`` and, for single words, the distinct words that each
+    one follows in the bucket as ``(word, counts)`` packed by the word's own
+    bucket in ``parts``."""
     buckets = task_count(packed.sparkSession)
 
     def merge(group: pa.Table) -> pa.Table:
         col = {n: np.frombuffer(b"".join(group.column(n).to_pylist()), t) for n, t in _TYPES.items()}
-        context = np.repeat(col["contexts"], col["runs"])
+        history = np.column_stack([np.repeat(col["contexts"], col["runs"]), col["longer"].reshape(len(col["low"]), order - 2)])
         follower = col["low"].astype(np.uint64) | col["high"].astype(np.uint64) << np.uint64(32)
-        keys, counts, at = summed(pair_keys(context, follower), col["pair_counts"].astype(np.int64))
-        context, follower = context[at], follower[at]
         words, word_counts, _ = summed(col["words"], col["word_counts"].astype(np.int64))
-        contexts, place = np.unique(context, return_inverse=True)
-        tally = lambda use: np.bincount(place[use], minlength=len(contexts)).astype(np.uint32)
-        spec = _write(folder, words=words, word_counts=word_counts, pairs=keys, pair_counts=counts.astype(_wide_enough(counts)), contexts=contexts,
-                      totals=np.bincount(place, counts, len(contexts)), ones=tally(counts == 1), twos=tally(counts == 2), more=tally(counts > 2))
+        arrays, grams_of, counts = {"words": words, "word_counts": word_counts}, [], col["gram_counts"].astype(np.int64)
+        for n in range(order - 1, 0, -1):
+            keys, counts, at = summed(pair_keys(history[:, n - 1], follower), counts)
+            history, follower = history[at], follower[at]
+            contexts, place = np.unique(history[:, n - 1], return_inverse=True)
+            tally = lambda use: np.bincount(place[use], minlength=len(contexts)).astype(np.uint32)
+            arrays |= {f"grams{n}": keys, f"counts{n}": counts.astype(_wide_enough(counts)), f"contexts{n}": contexts,
+                       f"totals{n}": np.bincount(place, counts, len(contexts)), f"ones{n}": tally(counts == 1),
+                       f"twos{n}": tally(counts == 2), f"more{n}": tally(counts > 2)}
+            grams_of += _of_counts(counts)
+            counts = np.ones(len(counts), np.int64)
+        spec = _write(folder, **arrays)
         seen, times, _ = summed(follower, np.ones(len(follower), np.uint32))
         homes = seen % np.uint64(buckets)
-        order = np.argsort(homes, kind="stable")
-        cut = np.searchsorted(homes[order], np.arange(buckets + 1, dtype=np.uint64))
-        parts = [{"home": b, "seen": seen[order[i:j]].tobytes(), "times": times[order[i:j]].astype("<u4").tobytes()}
+        at_home = np.argsort(homes, kind="stable")
+        cut = np.searchsorted(homes[at_home], np.arange(buckets + 1, dtype=np.uint64))
+        parts = [{"home": b, "seen": seen[at_home[i:j]].tobytes(), "times": times[at_home[i:j]].astype("<u4").tobytes()}
                  for b, (i, j) in enumerate(zip(cut, cut[1:])) if i < j]
         part = pa.list_(pa.struct([("home", pa.int32()), ("seen", pa.binary()), ("times", pa.binary())]))
         return pa.table({"bucket": group.column("bucket")[:1], "file": [spec], "n_tokens": [int(word_counts.sum())],
-                         "n_words": [len(words)], "pairs_of": [_of_counts(counts)], "parts": pa.array([parts], part)})
+                         "n_words": [len(words)], "grams_of": [grams_of], "parts": pa.array([parts], part)})
 
     return packed.groupBy("bucket").applyInArrow(
-        merge, "bucket int, file string, n_tokens long, n_words long, pairs_of array<long>, "
+        merge, "bucket int, file string, n_tokens long, n_words long, grams_of array<long>, "
                "parts array<struct<home: int, seen: binary, times: binary>>")
 
 
@@ -194,17 +213,19 @@ def discounts(of: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.95, 1.9, 2.9])
 
 
-class BigramModel:
+class NgramModel:
     """Looks up the model's arrays; only names, totals and discounts are sent to workers."""
 
-    def __init__(self, folder: str, merged: list, continued: list, buckets: int):
-        self.folder, self.buckets = folder, buckets
+    def __init__(self, folder: str, merged: list, continued: list, buckets: int, order: int):
+        self.folder, self.buckets, self.order = folder, buckets, order
         self.files = {r.bucket: r.file for r in merged}
         self.continued = {r.bucket: r.file for r in continued}
         self.n_tokens, self.n_words = sum(r.n_tokens for r in merged), sum(r.n_words for r in merged)
         self.followed = max(1, sum(r.total for r in continued))
-        add = lambda rows: np.sum([list(r) for r in rows] or [[0] * 4], axis=0)
-        self.taken, words_of = discounts(add([r.pairs_of for r in merged])), add([r.words_of for r in continued])
+        add = lambda rows, n: np.sum([list(r) for r in rows] or [[0] * 4 * n], axis=0)
+        # The longest grams were counted first.
+        self.taken = [discounts(of) for of in add([r.grams_of for r in merged], order - 1).reshape(-1, 4)][::-1]
+        words_of = add([r.words_of for r in continued], 1)
         self.word_taken = discounts(words_of)
         known = sum(len_of(r.file, "seen") for r in continued)
         self.left = float(self.word_taken[1:] @ [words_of[0], words_of[1], known - words_of[0] - words_of[1]]) / self.followed if known else 1.0
@@ -226,38 +247,44 @@ class BigramModel:
                     out[rows[hit]] = arrays[b][value][at[hit]]
         return found
 
-    def score(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count in the training text and its probability after its context."""
+    def score(self, words: np.ndarray, history: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's count in the training text and its probability after its ``histories``."""
         distinct, back = np.unique(words, return_inverse=True)
         homes = ((distinct & _SHORT) % np.uint64(self.buckets)).astype(np.int32)
         counts, = self._look_up(self.arrays, homes, distinct, "words", ["word_counts"])
         times, = self._look_up(self.seen, homes, distinct & _SHORT, "seen", ["times"])
         lower = (times - self.word_taken[np.minimum(times, 3).astype(int)]) / self.followed + self.left / (self.n_words + 1)
-        before, place = np.unique(contexts, return_inverse=True)
-        homes = ((before & _SHORT) % np.uint64(self.buckets)).astype(np.int32)
-        total, *kinds = self._look_up(self.arrays, homes, before, "contexts", ["totals", "ones", "twos", "more"])
-        some = np.maximum(total, 1)
-        backoff = np.where(total > 0, (self.taken[1:] @ np.array(kinds)) / some, 1.0)
-        pairs, = self._look_up(self.arrays, homes[place], pair_keys(contexts, words), "pairs", ["pair_counts"])
-        higher = (pairs - self.taken[np.minimum(pairs, 3).astype(int)]) / some[place]
-        return counts[back], higher + backoff[place] * lower[back]
+        chances, homes = lower[back], ((history[0] & _SHORT) % np.uint64(self.buckets)).astype(np.int32)
+        for n, (contexts, taken) in enumerate(zip(history, self.taken, strict=True), 1):
+            before, at, place = np.unique(contexts, return_index=True, return_inverse=True)
+            total, *kinds = self._look_up(self.arrays, homes[at], before, f"contexts{n}", [f"{k}{n}" for k in ("totals", "ones", "twos", "more")])
+            some = np.maximum(total, 1)
+            backoff = np.where(total > 0, (taken[1:] @ np.array(kinds)) / some, 1.0)
+            times, = self._look_up(self.arrays, homes, pair_keys(contexts, words), f"grams{n}", [f"counts{n}"])
+            chances = (times - taken[np.minimum(times, 3).astype(int)]) / some[place] + backoff[place] * chances
+        return counts[back], chances
 
 
 def len_of(spec: str, name: str) -> int:
     return next(int(p.split(":")[2]) for p in spec.split(" ")[1:] if p.startswith(f"{name}:"))
 
 
-def train(docs: DataFrame) -> BigramModel:
+def train(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Counts all of ``text`` and leaves the model under the shared work folder."""
-    folder, buckets = new_location(docs.sparkSession, "bigrams"), task_count(docs.sparkSession)
-    merged = stored(merge_pairs(count_pairs(docs, buckets), folder), "pairs")
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    folder, buckets = new_location(docs.sparkSession, "ngrams"), task_count(docs.sparkSession)
+    merged = stored(merge_grams(count_grams(docs, buckets, order), folder, order), "grams")
     continued = stored(merge_continuations(merged, folder), "continuations")
-    return BigramModel(folder, merged.drop("parts").collect(), continued.collect(), buckets)
+    return NgramModel(folder, merged.drop("parts").collect(), continued.collect(), buckets, order)
 
 
-def score_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out: int = 2) -> DataFrame:
+def score_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out: int = 2,
+                order: int = ORDER) -> DataFrame:
     """Every text's log10 probability, beside that of a smoothed word count.
 
+    A word's probability depends on the ``order`` - 1 words before it.
+
     Learns from the rows whose id's CRC-32 has another remainder by ``folds``
     than ``held_out`` and scores all.  ``perplexity`` is per token, an end
     after the last word being one.  Null texts count as empty: an end alone.
@@ -265,13 +292,13 @@ def score_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", f
     time."""
     remainder = F.crc32(F.coalesce(F.col("id").cast("string"), F.lit("")).cast("binary")) % folds
     docs = keyed(df, id_col, text_col).withColumn("held_out", remainder == held_out)
-    model = train(docs.filter(~F.col("held_out")))
+    model = train(docs.filter(~F.col("held_out")), order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model.open()
         for batch in (s for b in batches for s in slices(b, "text")):
             words, first = tokens(batch.column("text"))
-            counts, chances = model.score(words, before(words, first))
+            counts, chances = model.score(words, histories(words, first, order))
             each = lambda x: np.add.reduceat(x, first[:-1])
             base = np.log10((counts + 1) / (model.n_tokens + model.n_words + 1))
             n, total = np.diff(first), each(np.log10(chances))

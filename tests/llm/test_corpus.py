@@ -1,7 +1,11 @@
 import base64
+import functools
 import hashlib
+import math
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +16,7 @@ import corpus_pipeline
 from credsift.llm.exact import exact_groups
 from credsift.llm.fingerprints import fingerprint_pairs
 from credsift.llm.language import document_languages, identify, page_languages
-from credsift.llm.ngram_model import BEGIN, score_texts, tokens, train
+from credsift.llm.ngram_model import ORDER, discounts, histories, score_texts, tokens, train
 from credsift.llm.warc import archive_pages
 
 
@@ -91,12 +95,52 @@ def test_chances_of_all_next_words_add_up_to_one(spark):
     model.open()
     following, first = tokens(pa.array([" ".join([*words, "unknown"])]))
     assert model.n_words == 41 and first[-1] == 42
-    for context in (*following, BEGIN):
-        counts, chances = model.score(following, np.full(42, context))
+    after = histories(following, first, ORDER)
+    for history in ([h[i] for h in after] for i in range(42)):
+        counts, chances = model.score(following, [np.full(42, h) for h in history])
         assert chances.sum() == pytest.approx(1) and chances.min() > 0
         assert counts.sum() == model.n_tokens == sum(len(t.split()) + 1 for t in texts)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_those_of_plain_dictionaries(spark, order):
+    draw = random.Random(order)
+    texts = [" ".join(draw.choices("a b c d e f g".split(), range(1, 8), k=draw.randint(0, 25))) for _ in range(200)] + ["new words", None, "É é A"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))}
+    lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split()
+    padded = [["<"] * (order - 1) + lower(t) + [">"] for t in texts]
+    grams = [Counter() for _ in range(order)]
+    for i, t in enumerate(padded):
+        if not held_out[i]:
+            grams[-1].update(tuple(t[j - order + 1: j + 1]) for j in range(order - 1, len(t)))
+    for n in range(order - 1, 0, -1):
+        grams[n - 1].update(g[1:] for g in grams[n])
+    taken = [discounts([sum(c == k for c in g.values()) for k in range(1, 5)]) for g in grams]
+    seen = Counter(w for i, t in enumerate(padded) if not held_out[i] for w in t[order - 1:])
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(seen) + 1)
+        counts, d = grams[len(gram) - 1], taken[len(gram) - 1]
+        beside = [c for g, c in counts.items() if g[:-1] == gram[:-1]]
+        if not beside:
+            return chance(gram[1:])
+        c = counts[gram]
+        return (c - d[min(c, 3)] + sum(d[min(x, 3)] for x in beside) * chance(gram[1:])) / sum(beside)
+
+    chance = functools.cache(chance)
+    rows = score_texts(df, order=order).collect()
+    assert len(rows) == len(texts)
+    total = sum(seen.values())
+    for r in rows:
+        t = padded[r.doc_id]
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (held_out[r.doc_id], len(t) - order + 1, total)
+        assert r.n_known == sum(w in seen for w in t[order - 1:])
+        assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in t[order - 1:]))
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(t[j - order + 1: j + 1]))) for j in range(order - 1, len(t))))
+
+
 def test_languages_of_documents_not_learned_from(spark, data_dir):
     df = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     hidden = F.when(F.col("doc_id") % 2 == 0, F.col("lang"))
