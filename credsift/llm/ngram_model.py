@@ -21,7 +21,7 @@ from credsift.sources.sinks import new_location
 #: What stands before a text's first word and after its last.
 BEGIN, END = np.uint64(0x5EED0000000001), np.uint64(0x5EED0000000002)
 
-#: Words in the longest counted grams.  With three, a corpus takes more than twice the disk that it takes with two.
+#: Words in the longest counted grams.  Three take far more disk.
 ORDER = 2
 
 #: N-grams that a task counts before it passes its counts on.
