@@ -84,8 +84,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, where=None, only
         return spark.createDataFrame([], _with_batch(schema))
     if where is not None:
         rows = rows.filter(where)
+    # One row per batch: broadcast, as a shuffle would send all rows of a batch to one task.
     latest = rows.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias(ATTEMPT_COL))
-    return rows.join(latest, [BATCH_COL, ATTEMPT_COL], "left_semi")
+    return rows.join(F.broadcast(latest), [BATCH_COL, ATTEMPT_COL], "left_semi")
 
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: T.StructType,
@@ -111,4 +112,4 @@ def batch_before(spark: SparkSession, path: str, batch_id: int, schema: T.Struct
 def last_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows written by the latest micro-batch."""
     rows = _read(spark, path, schema)
-    return rows.join(rows.agg(F.max(BATCH_COL).alias(BATCH_COL)), BATCH_COL, "left_semi").drop(BATCH_COL, ATTEMPT_COL)
+    return rows.join(F.broadcast(rows.agg(F.max(BATCH_COL).alias(BATCH_COL))), BATCH_COL, "left_semi").drop(BATCH_COL, ATTEMPT_COL)

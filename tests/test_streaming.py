@@ -12,7 +12,7 @@ from credsift.streaming.files import FileFindingsMerge
 from credsift.streaming.logs import (
     FirstSeenAlerts, HourlyLeakCounts, LogFindingsSink, QuarantineSink, counted_lines, masked_lines, run_foreach_batch,
 )
-from credsift.streaming.scan import findings_stream, start_append
+from credsift.streaming.scan import findings_stream, last_batch, read_batches, start_append, write_batch
 from tests.tokens import AWS, GENERIC_VALUE, SLACK
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
@@ -184,6 +184,25 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
     assert merge.result(spark).count() == 1
 
 
+def test_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_dir):
+    rows = spark.range(400, numPartitions=4)
+    write_batch(rows, f"{tmp_dir}/sink", 0)
+    write_batch(rows, f"{tmp_dir}/sink", 0)  # the same batch replayed after a failure
+    # Each file is a task of its own, and no table counts as small enough to be broadcast unasked.
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for read in (read_batches, last_batch):
+            found = read(spark, f"{tmp_dir}/sink", rows.schema).groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in found) == 400
+            assert max(r["count"] for r in found) <= 100
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_line_redelivered_months_later_adds_nothing(spark, tmp_dir):
     schema = SCHEMAS["log_lines"]
     late = [_line(1, 60 * 24 * 60, f"key rotated {AWS}"), _line(2, 60 * 24 * 60, "all good")]
